@@ -15,7 +15,7 @@ from bgmart import config
 # which Python's str.split() also treats as white space.
 WHITESPACE_RUN = r"(?U)[\s\x{1C}-\x{1F}]+"
 TRAILING_GROUP = r"\s*\([^)]*\)\s*$"
-TRAILING_CODE = r"\(([^()]*)\)\s*$"
+LEGAL_FORM = r"^(.*?)\s*\([^)]*?\(?([^()]*)\)\s*$"
 
 
 def _col(c) -> Column:
@@ -29,8 +29,7 @@ def collapse_whitespace(c) -> Column:
 
 def normalize_text(c) -> Column:
     """Collapsed white space; the literal text 'nan' becomes null."""
-    v = collapse_whitespace(c)
-    return F.when(v != F.lit("nan"), v)
+    return F.nullif(collapse_whitespace(c), F.lit("nan"))
 
 
 def normalize_label(c) -> Column:
@@ -40,19 +39,16 @@ def normalize_label(c) -> Column:
 
 def strip_trailing_code(c) -> Column:
     """Drops one final '(...)' group with its surrounding spaces; empty gives null."""
-    v = F.regexp_replace(normalize_text(c), TRAILING_GROUP, "")
-    return F.when(v != F.lit(""), v)
+    return F.nullif(F.regexp_replace(normalize_text(c), TRAILING_GROUP, ""), F.lit(""))
 
 
 def normalize_legal_form(c) -> Column:
-    """Respaces a final '(code)' group as 'name (code)'; empty gives null."""
-    v = normalize_text(c)
-    code = F.regexp_extract_all(v, F.lit(TRAILING_CODE), 1)
-    base = F.trim(F.regexp_replace(v, TRAILING_GROUP, ""))
-    out = F.when(F.size(code) > 0, F.concat(base, F.lit(" ("), F.get(code, 0), F.lit(")"))).otherwise(
-        F.trim(v)
-    )
-    return F.when(out != F.lit(""), out)
+    """Respaces a final '(code)' group as 'name (code)'; empty gives null.
+
+    The name is the text before the earliest '(' from which no ')' occurs until
+    the final one; the code is the innermost final group.
+    """
+    return F.nullif(F.regexp_replace(normalize_text(c), LEGAL_FORM, "$1 ($2)"), F.lit(""))
 
 
 def blank_to_null(c) -> Column:
@@ -110,5 +106,4 @@ def warnings_json(c) -> Column:
 
 def store_relative_path(c) -> Column:
     """The part of a path after its first 'attachments/', or null without one."""
-    v = F.regexp_extract(_col(c), r"attachments/(.*)$", 1)
-    return F.when(v != F.lit(""), v)
+    return F.nullif(F.regexp_extract(_col(c), r"attachments/(.*)$", 1), F.lit(""))

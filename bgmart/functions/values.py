@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from bgmart.functions.text import _col, normalize_text
 
 FIRST_NUMBER = r"-?\d[\d ]*(?:[.,]\d+)*"
-DAY_FIRST = r"^\d{1,2}\.\d{1,2}\.\d{4}( \d{1,2}:\d{2}(:\d{2})?)?$"
-ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 DAY_FIRST_PATTERN = "d.M.yyyy[ H:mm[:ss]]"
 CURRENCY_SYMBOL = r"([A-Za-zА-Яа-я₽$€]+)$"
 CURRENCY_CODE = r"ОКВ\s*(\d+)"
@@ -33,7 +31,7 @@ def parse_amount(c, mode: str = "first_number") -> Column:
         text = F.translate(F.regexp_replace(v, r"[^0-9,.\-]", ""), ",", ".")
     else:
         raise ValueError(f"unknown amount mode: {mode}")
-    return F.when(text != F.lit(""), text.try_cast("double"))
+    return text.try_cast("double")
 
 
 def _date_text(c) -> Column:
@@ -42,10 +40,8 @@ def _date_text(c) -> Column:
 
 
 def _local_timestamp(v: Column) -> Column:
-    return (
-        F.when(v.rlike(DAY_FIRST), F.try_to_timestamp(v, F.lit(DAY_FIRST_PATTERN)))
-        .when(v.rlike(ISO_DATE), F.try_to_timestamp(v, F.lit("yyyy-MM-dd")))
-    )
+    """Day-first text with optional time, else ISO date; both patterns are strict."""
+    return F.coalesce(F.try_to_timestamp(v, F.lit(DAY_FIRST_PATTERN)), F.try_to_timestamp(v, F.lit("yyyy-MM-dd")))
 
 
 def parse_date(c) -> Column:
@@ -61,14 +57,12 @@ def parse_local_timestamp(c, zone: str = REGISTRY_ZONE) -> Column:
 
 def currency_symbol(summary) -> Column:
     """Final run of letters or a currency sign at the end of the summary amount."""
-    v = F.regexp_extract(normalize_text(summary), CURRENCY_SYMBOL, 1)
-    return F.when(v != F.lit(""), v)
+    return F.nullif(F.regexp_extract(normalize_text(summary), CURRENCY_SYMBOL, 1), F.lit(""))
 
 
 def currency_code(lower) -> Column:
     """Digits after 'ОКВ' in the table amount, or null."""
-    v = F.regexp_extract(normalize_text(lower), CURRENCY_CODE, 1)
-    return F.when(v != F.lit(""), v)
+    return F.nullif(F.regexp_extract(normalize_text(lower), CURRENCY_CODE, 1), F.lit(""))
 
 
 def currency_name(code) -> Column:
