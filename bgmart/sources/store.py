@@ -83,19 +83,24 @@ def fingerprint_files(blobs: DataFrame) -> DataFrame:
 PDF_PAGE = r"/Type\s*/Page(?![A-Za-z0-9])"
 
 
-def count_pdf_pages(blobs: DataFrame) -> DataFrame:
-    """Pages of stored '.pdf' files (any case) by counting page objects.
+def pdf_page_objects(content) -> "F.Column":
+    """Page objects counted in the bytes read as Latin-1, or null when uncountable.
 
-    The bytes are read as Latin-1. Files with object streams or incremental
-    updates (more than one '%%EOF') cannot be counted this way and, like files
-    with no page object or other extensions, get null.
+    Files with object streams or incremental updates (more than one '%%EOF')
+    hide or repeat page objects, so they, and files with no page object, get
+    null.
     """
-    is_pdf = F.lower(F.col("path")).endswith(".pdf")
-    text = F.decode("content", "ISO-8859-1")
+    text = F.decode(content, "ISO-8859-1")
     pages = F.regexp_count(text, F.lit(PDF_PAGE))
     readable = ~text.contains("/ObjStm") & (F.regexp_count(text, F.lit("%%EOF")) <= 1) & (pages > 0)
+    return F.when(readable, pages.cast("int"))
+
+
+def count_pdf_pages(blobs: DataFrame) -> DataFrame:
+    """Pages of every non-empty stored '.pdf' file (any case); other or uncountable files get null."""
+    is_pdf = F.lower(F.col("path")).endswith(".pdf")
     return blobs.filter(F.col("length") > 0).select(
-        "path", F.when(is_pdf & readable, pages.cast("int")).alias("page_count")
+        "path", F.when(is_pdf, pdf_page_objects(F.col("content"))).alias("page_count")
     )
 
 
