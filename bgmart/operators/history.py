@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bgmart import config
 from bgmart.functions.text import collapse_whitespace, record_url, warnings_json
+from bgmart.session import checkpoint_root
 
 
 def status_per_run(guarantees: DataFrame) -> DataFrame:
@@ -79,16 +80,19 @@ def number_rows(df: DataFrame, order: list[str], name: str = "position", partiti
     """Dense 1-based positions in `order`, computed without gathering rows into one task.
 
     Rows are range-partitioned on the order, numbered within each partition,
-    and shifted by the row count of all earlier partitions. The offset table
-    has one row per partition, a bound known before the job runs, so it is
-    broadcast.
+    and shifted by the row count of all earlier partitions. The numbered rows
+    are checkpointed once (range boundaries come from sampling, so both uses
+    must read the same materialised rows). The offset table has one row per
+    partition, a bound known before the job runs, so it is broadcast.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     parted = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
     local = parted.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
-    )
-    sizes = parted.groupBy("_part").agg(F.count("*").alias("_size"))
+    ).checkpoint(eager=True)
+    sizes = local.groupBy("_part").agg(F.count("*").alias("_size"))
     offsets = sizes.select(
         "_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset")
     )

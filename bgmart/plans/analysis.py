@@ -188,3 +188,27 @@ def describe_numeric(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
         F.percentile("x", F.lit(0.75)).alias("p75"),
         F.max("x").alias("max"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the analysis queries over the collection tables return.
+
+VALUE_COUNTS_SQL = """
+WITH k AS (SELECT id, max(run_id) AS run_id FROM guarantees GROUP BY id),
+lf AS (SELECT DISTINCT f.* FROM guarantee_files f JOIN k ON f.id = k.id AND f.run_id = k.run_id)
+SELECT CAST(download_status AS VARCHAR) AS value, count(*) AS count FROM lf
+WHERE download_status IS NOT NULL GROUP BY 1
+"""
+
+TOP_BANKS_BY_LABEL_SQL = r"""
+WITH v AS (
+  SELECT regexp_replace(field_value, '^[\s\x{0B}\x{85}\p{Z}\x{1C}-\x{1F}]+|[\s\x{0B}\x{85}\p{Z}\x{1C}-\x{1F}]+$', '', 'g')
+         AS label
+  FROM attributes WHERE field_name = 'Сокращенное наименование банка'),
+c AS (SELECT label, count(*) AS count FROM v WHERE label <> '' GROUP BY label),
+r AS (SELECT row_number() OVER (ORDER BY count DESC, label) AS rank, label, count FROM c)
+SELECT CAST(rank AS INTEGER) AS rank, label, count FROM r WHERE rank <= 9
+UNION ALL
+SELECT CAST((SELECT count(*) FROM r WHERE rank <= 9) + 1 AS INTEGER), 'Other', CAST(sum(count) AS BIGINT)
+FROM r WHERE rank > 9 HAVING sum(count) > 0
+"""

@@ -334,3 +334,148 @@ def export_table(spark: SparkSession, root: str) -> DataFrame:
     for r in reports[1:]:
         result = result.unionByName(r)
     return result
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the collection queries return; the tests compare each query with it.
+
+WHITESPACE_CLASS_SQL = r"[\s\x{0B}\x{85}\p{Z}\x{1C}-\x{1F}]+"
+NORMALIZED_VALUE_SQL = f"nullif(trim(regexp_replace(field_value, '{WHITESPACE_CLASS_SQL}', ' ', 'g')), 'nan')"
+
+READ_RUN_SQL = "SELECT * FROM guarantees WHERE run_id = (SELECT max(run_id) FROM guarantees)"
+
+RUN_SUMMARY_SQL = """
+WITH f AS (SELECT run_id, count(*) AS files FROM (SELECT DISTINCT * FROM guarantee_files) GROUP BY run_id)
+SELECT g.run_id,
+  count(DISTINCT id) FILTER (WHERE status = 'OK') AS ok,
+  count(DISTINCT id) FILTER (WHERE status = 'PARTIAL') AS partial,
+  count(DISTINCT id) FILTER (WHERE status = 'ERROR') AS error,
+  count(DISTINCT id) FILTER (WHERE status = 'TIMEOUT') AS timeout,
+  count(DISTINCT id) FILTER (WHERE status = 'MISSING') AS missing,
+  coalesce(any_value(f.files), 0) AS files
+FROM guarantees g LEFT JOIN f ON f.run_id = g.run_id
+GROUP BY g.run_id
+"""
+
+RETRY_CANDIDATES_SQL = """
+WITH pr AS (
+  SELECT id, run_id, status FROM (
+    SELECT id, run_id, status, row_number() OVER (PARTITION BY id, run_id ORDER BY fetched_at DESC, status DESC) AS rn
+    FROM guarantees) WHERE rn = 1),
+lr AS (SELECT id, max(run_id) FILTER (WHERE status IN ('OK', 'MISSING')) AS last_reset FROM pr GROUP BY id),
+s AS (
+  SELECT pr.id, count(*) AS streak FROM pr JOIN lr ON pr.id = lr.id
+  WHERE pr.status IN ('ERROR', 'PARTIAL', 'TIMEOUT') AND pr.run_id > coalesce(lr.last_reset, -1)
+  GROUP BY pr.id)
+SELECT id, CAST(streak % 3 AS INTEGER) AS attempts FROM s WHERE streak % 3 > 0
+"""
+
+ID_RANGE_SQL = (
+    "SELECT r.range AS id FROM (SELECT min(id) AS lo, max(id) AS hi FROM guarantees) b, range(b.lo, b.hi + 1) r"
+)
+
+PENDING_IDS_SQL = f"""
+SELECT id FROM ({ID_RANGE_SQL}) WHERE id NOT IN (SELECT id FROM guarantees)
+UNION SELECT id FROM ({RETRY_CANDIDATES_SQL})
+"""
+
+BUILD_WORKLIST_SQL = f"""
+WITH rt AS (SELECT id FROM ({RETRY_CANDIDATES_SQL})),
+base AS (SELECT id FROM ({ID_RANGE_SQL}) WHERE id NOT IN (SELECT id FROM rt) ORDER BY id LIMIT 1000)
+SELECT id, true AS is_retry, CAST(row_number() OVER (ORDER BY id) AS INTEGER) AS position FROM rt
+UNION ALL
+SELECT id, false, CAST(row_number() OVER (ORDER BY id) + (SELECT count(*) FROM rt) AS INTEGER) FROM base
+"""
+
+RECOLLECT_WORKLIST_SQL = f"""
+WITH rt AS (SELECT id FROM ({RETRY_CANDIDATES_SQL})),
+fresh AS (
+  SELECT id FROM ({ID_RANGE_SQL})
+  WHERE id NOT IN (SELECT id FROM rt) AND id NOT IN (SELECT id FROM guarantees) ORDER BY id LIMIT 1000)
+SELECT id, true AS is_retry, CAST(row_number() OVER (ORDER BY id) AS INTEGER) AS position FROM rt
+UNION ALL
+SELECT id, false, CAST(row_number() OVER (ORDER BY id) + (SELECT count(*) FROM rt) AS INTEGER) FROM fresh
+"""
+
+FIELD_CATALOGUE_SQL = f"""
+SELECT section, list_sort(list(DISTINCT field_name)) AS fields FROM attributes
+WHERE trim(regexp_replace(section, '{WHITESPACE_CLASS_SQL}', ' ', 'g')) <> ''
+  AND trim(regexp_replace(field_name, '{WHITESPACE_CLASS_SQL}', ' ', 'g')) <> ''
+GROUP BY section
+"""
+
+LOOKUP_RECORDS_SQL = """
+SELECT * FROM attributes
+WHERE id IN ((SELECT min(id) FROM attributes), (SELECT max(id) FROM attributes))
+  AND section = 'Документы: Информация о банковской гарантии'
+"""
+
+RECORD_URLS_SQL = """
+SELECT id, 'https://registry.example.org/bg/card/general?recordId=' || id AS general_url,
+       'https://registry.example.org/bg/card/documents?recordId=' || id AS documents_url
+FROM (SELECT DISTINCT id FROM guarantees)
+"""
+
+NORMALIZE_TEXT_SQL = f"SELECT run_id, id, ordinal, {NORMALIZED_VALUE_SQL} AS value FROM attributes"
+
+NORMALIZE_LABEL_SQL = f"""
+SELECT run_id, id, ordinal,
+  trim(regexp_replace(trim(regexp_replace(field_name, '{WHITESPACE_CLASS_SQL}', ' ', 'g')), ':+$', '')) AS label
+FROM attributes
+"""
+
+STRIP_TRAILING_CODE_SQL = rf"""
+SELECT run_id, id, ordinal, nullif(regexp_replace({NORMALIZED_VALUE_SQL}, '\s*\([^)]*\)\s*$', ''), '') AS value
+FROM attributes
+WHERE field_name IN ('Наименование субъекта РФ (код)', 'Наименование населенного пункта местонахождения (код по ОКТМО)')
+"""
+
+PARSE_AMOUNT_SQL = rf"""
+SELECT run_id, id, ordinal,
+  TRY_CAST(replace(replace(regexp_extract({NORMALIZED_VALUE_SQL}, '-?\d[\d ]*(?:[.,]\d+)*', 0), ' ', ''), ',', '.')
+           AS DOUBLE) AS value
+FROM attributes
+WHERE field_name = 'Размер банковской гарантии' OR starts_with(field_name, 'Денежная сумма,')
+"""
+
+PARSE_DATE_SQL = rf"""
+WITH t AS (
+  SELECT run_id, id, ordinal, trim(regexp_replace({NORMALIZED_VALUE_SQL}, '\(.*?\)', '', 'g')) AS v
+  FROM attributes
+  WHERE field_name IN ('Выдача банковской гарантии', 'Дата вступления в силу', 'Дата окончания срока действия',
+                       'Окончание срока действия'))
+SELECT run_id, id, ordinal,
+  CASE WHEN regexp_full_match(v, '\d{{1,2}}\.\d{{1,2}}\.\d{{4}}( \d{{1,2}}:\d{{2}}(:\d{{2}})?)?')
+         THEN CAST(try_strptime(v, ['%d.%m.%Y %H:%M:%S', '%d.%m.%Y %H:%M', '%d.%m.%Y']) AS DATE)
+       WHEN regexp_full_match(v, '\d{{4}}-\d{{2}}-\d{{2}}') THEN CAST(try_strptime(v, '%Y-%m-%d') AS DATE)
+  END AS value
+FROM t
+"""
+
+FILE_EXTENSION_SQL = r"""
+SELECT run_id, id, file_index,
+  coalesce(nullif(regexp_extract(stored_filename, '^.+(\.[^.]*)$', 1), ''), '') AS suffix,
+  regexp_extract(stored_filename, '(\.[^.]+)$', 1) AS dotted,
+  lower(nullif(regexp_extract(stored_filename, '\.([A-Za-z0-9]+)$', 1), '')) AS alnum,
+  coalesce(lower(nullif(regexp_extract(stored_filename, '\.([^.]+)$', 1), '')), '(no_ext)') AS census
+FROM guarantee_files
+"""
+
+CLASSIFY_DOWNLOADS_SQL = """
+WITH st AS (
+  SELECT DISTINCT nullif(regexp_extract(path, 'attachments/(.*)$', 1), '') AS rel FROM attachment_blobs WHERE length > 0),
+ex AS (
+  SELECT DISTINCT f.id, f.file_index FROM guarantee_files f
+  JOIN st ON st.rel = nullif(regexp_extract(CASE WHEN f.stored_path <> '' THEN f.stored_path END, 'attachments/(.*)$', 1), ''))
+SELECT r.id, r.file_index,
+  CASE WHEN ex.id IS NOT NULL THEN 'SKIPPED_EXISTS'
+       WHEN (contains(coalesce(r.body, ''), 'File with uid') AND contains(coalesce(r.body, ''), 'not found'))
+         OR (contains(coalesce(r.body, ''), 'Файл с uid') AND contains(coalesce(r.body, ''), 'не найден'))
+         THEN 'FAILED_NOT_FOUND'
+       WHEN contains(coalesce(r.body, ''), 'status":"ERROR') THEN 'FAILED_ERROR_PAGE'
+       WHEN r.fetch_status = 'STALLED' THEN 'FAILED_STALLED'
+       WHEN r.fetch_status = 'TIMEOUT' THEN 'FAILED_TIMEOUT'
+       WHEN r.content IS NULL OR octet_length(r.content) = 0 THEN 'FAILED_MISSING'
+       ELSE 'DOWNLOADED' END AS download_status
+FROM download_responses r LEFT JOIN ex ON ex.id = r.id AND ex.file_index = r.file_index
+"""

@@ -182,3 +182,152 @@ def record_ids(spark: SparkSession, root: str) -> DataFrame:
     """Distinct record ids of the collection history."""
     (g,) = _tables(spark, root, "guarantees")
     return g.select("id").distinct().select(F.col("id"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the consolidation queries return; the tests compare each query with it.
+
+LATEST_KEYS_SQL = "SELECT id, max(run_id) AS run_id FROM guarantees GROUP BY id"
+STORE_INDEX_SQL = (
+    "SELECT nullif(regexp_extract(path, 'attachments/(.*)$', 1), '') AS rel, arg_min(length, path) AS size "
+    "FROM attachment_blobs WHERE length > 0 GROUP BY 1 HAVING rel IS NOT NULL"
+)
+LATEST_FILES_SQL = (
+    f"SELECT DISTINCT f.* FROM guarantee_files f JOIN ({LATEST_KEYS_SQL}) k ON f.id = k.id AND f.run_id = k.run_id"
+)
+FILE_STATS_SQL = f"""
+SELECT lf.*, st.rel IS NOT NULL AS file_exists, st.size AS size_bytes
+FROM ({LATEST_FILES_SQL}) lf
+LEFT JOIN ({STORE_INDEX_SQL}) st
+  ON st.rel = nullif(regexp_extract(CASE WHEN lf.stored_path <> '' THEN lf.stored_path END, 'attachments/(.*)$', 1), '')
+"""
+
+LATEST_PER_ID_SQL = """
+SELECT id, run_id, status FROM (
+  SELECT id, run_id, status, row_number() OVER (
+    PARTITION BY id ORDER BY run_id DESC, fetched_at DESC, status ASC NULLS LAST, error ASC NULLS LAST) AS rn
+  FROM guarantees)
+WHERE rn = 1
+"""
+
+ALIGN_TO_LATEST_SQL = f"""
+SELECT a.run_id, a.id, a.section, a.field_name, a.field_value, a.document_index, a.ordinal
+FROM attributes a JOIN ({LATEST_KEYS_SQL}) k ON a.id = k.id AND a.run_id = k.run_id
+"""
+
+ATTACH_FILE_STATS_SQL = f"SELECT run_id, id, file_index, stored_path, file_exists, size_bytes FROM ({FILE_STATS_SQL})"
+
+MISSING_FILES_SQL = (
+    f"SELECT run_id, id, file_index, stored_path, download_status FROM ({FILE_STATS_SQL}) WHERE NOT file_exists"
+)
+
+DUPLICATE_FILES_SQL = f"""
+WITH h AS (SELECT * FROM ({LATEST_FILES_SQL}) WHERE sha256 IS NOT NULL AND sha256 <> ''),
+c AS (SELECT sha256, count(*) AS copies FROM h GROUP BY sha256 HAVING count(*) > 1)
+SELECT h.sha256, h.id, h.file_index, h.stored_path, c.copies FROM h JOIN c ON h.sha256 = c.sha256
+"""
+
+STORE_HASH_SQL = (
+    "SELECT nullif(regexp_extract(path, 'attachments/(.*)$', 1), '') AS rel, arg_min(sha256(content), path) AS h "
+    "FROM attachment_blobs WHERE length > 0 GROUP BY 1 HAVING rel IS NOT NULL"
+)
+EFFECTIVE_HASH_SQL = f"""
+SELECT s.*, CASE WHEN s.sha256 IS NULL OR s.sha256 = '' THEN sh.h ELSE s.sha256 END AS eff
+FROM ({FILE_STATS_SQL}) s
+LEFT JOIN ({STORE_HASH_SQL}) sh ON sh.rel = nullif(regexp_extract(s.stored_path, 'attachments/(.*)$', 1), '')
+WHERE s.file_exists
+"""
+
+UNIQUE_CONTENT_SQL = f"SELECT count(*) AS existing, count(DISTINCT eff) AS distinct_hashes FROM ({EFFECTIVE_HASH_SQL})"
+
+STORAGE_TOTALS_SQL = f"""
+SELECT CAST(coalesce(sum(size_bytes), 0) AS BIGINT) AS total_bytes,
+       CAST(coalesce(sum(size_bytes) FILTER (WHERE download_status = 'DOWNLOADED'), 0) AS BIGINT) AS downloaded_bytes,
+       count(*) FILTER (WHERE size_bytes > 0) AS nonzero_files
+FROM ({FILE_STATS_SQL})
+"""
+
+ATTACHMENT_AUDIT_SQL = f"""
+WITH s AS ({FILE_STATS_SQL}), e AS ({EFFECTIVE_HASH_SQL}),
+hc AS (SELECT eff, count(*) AS n FROM e WHERE eff IS NOT NULL AND eff <> '' GROUP BY eff)
+SELECT 'files' AS metric, CAST(count(*) AS BIGINT) AS value FROM s
+UNION ALL SELECT 'existing', count(*) FILTER (WHERE file_exists) FROM s
+UNION ALL SELECT 'missing', count(*) FILTER (WHERE NOT file_exists) FROM s
+UNION ALL SELECT 'total_bytes', CAST(coalesce(sum(size_bytes) FILTER (WHERE file_exists), 0) AS BIGINT) FROM s
+UNION ALL SELECT 'downloaded_bytes',
+  CAST(coalesce(sum(size_bytes) FILTER (WHERE file_exists AND download_status = 'DOWNLOADED'), 0) AS BIGINT) FROM s
+UNION ALL SELECT 'nonzero_files', count(*) FILTER (WHERE file_exists AND size_bytes > 0) FROM s
+UNION ALL SELECT 'distinct_hashes', count(*) FROM hc
+UNION ALL SELECT 'duplicate_rows', CAST(coalesce(sum(n) FILTER (WHERE n > 1), 0) AS BIGINT) FROM hc
+"""
+
+ATTACHMENT_CENSUS_SQL = r"""
+WITH f AS (
+  SELECT coalesce(lower(nullif(regexp_extract(regexp_extract(path, '([^/]*)$', 1), '\.([^.]+)$', 1), '')), '(no_ext)')
+           AS extension, sha256(content) AS h
+  FROM attachment_blobs WHERE length > 0)
+SELECT extension, count(*) AS files, count(DISTINCT h) AS distinct_contents FROM f GROUP BY extension
+UNION ALL SELECT '*', count(*), count(DISTINCT h) FROM f
+"""
+
+SCAN_ATTACHMENTS_SQL = r"""
+SELECT path, nullif(regexp_extract(path, 'attachments/(.*)$', 1), '') AS rel_path,
+  CASE WHEN regexp_matches(regexp_extract(nullif(regexp_extract(path, 'attachments/(.*)$', 1), ''), '^([^/]*)/', 1), '^\d+$')
+       THEN TRY_CAST(regexp_extract(nullif(regexp_extract(path, 'attachments/(.*)$', 1), ''), '^([^/]*)/', 1) AS BIGINT)
+  END AS id,
+  regexp_extract(path, '([^/]*)$', 1) AS file_name, length
+FROM attachment_blobs WHERE length > 0 AND NOT regexp_matches(path, '/[_.]')
+"""
+
+FINGERPRINT_FILES_SQL = "SELECT path, sha256(content) AS sha256 FROM attachment_blobs WHERE length > 0"
+
+LATEST_ATTRIBUTES_SQL = (
+    f"SELECT a.* FROM attributes a JOIN ({LATEST_KEYS_SQL}) k ON a.id = k.id AND a.run_id = k.run_id"
+)
+PIVOT_DOCUMENT_META_SQL = f"""
+SELECT id, document_index,
+  arg_min(field_value, ordinal) FILTER (WHERE field_name = 'Размещено' AND field_value <> '') AS published,
+  arg_min(field_value, ordinal) FILTER (WHERE field_name = 'Редакция' AND field_value <> '') AS redaction,
+  arg_min(field_value, ordinal) FILTER (WHERE field_name = 'Номер банковской гарантии' AND field_value <> '') AS number
+FROM ({LATEST_ATTRIBUTES_SQL})
+WHERE section = 'Документы: Информация о банковской гарантии' AND document_index IS NOT NULL
+GROUP BY id, document_index
+"""
+
+CURRENT_DOCUMENTS_SQL = (
+    f"SELECT id, document_index FROM ({PIVOT_DOCUMENT_META_SQL}) WHERE contains(redaction, 'Действующая')"
+)
+
+CHOOSE_FILE_SQL = f"""
+WITH cand AS (
+  SELECT s.*, cd.id IS NOT NULL AS is_cur, (s.sha256 IS NOT NULL AND s.sha256 <> '') AS has_hash
+  FROM ({FILE_STATS_SQL}) s
+  LEFT JOIN ({CURRENT_DOCUMENTS_SQL}) cd ON cd.id = s.id AND cd.document_index = s.document_index
+  WHERE s.file_exists),
+g AS (SELECT id, bool_or(is_cur) AS any_cur FROM cand GROUP BY id),
+s1 AS (SELECT cand.* FROM cand JOIN g ON cand.id = g.id WHERE NOT g.any_cur OR cand.is_cur),
+h AS (SELECT id, count(DISTINCT sha256) FILTER (WHERE has_hash) AS nh FROM s1 GROUP BY id),
+s2 AS (SELECT s1.* FROM s1 JOIN h ON s1.id = h.id WHERE h.nh <> 1 OR s1.has_hash),
+r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY size_bytes, file_index, run_id, document_index,
+        stored_filename, stored_path, sha256) AS rn FROM s2)
+SELECT id, file_index, document_index, stored_filename, stored_path, sha256 FROM r WHERE rn = 1
+"""
+
+RESTRICT_TO_SELECTED_SQL = f"""
+SELECT l.id, l.run_id, l.status FROM ({LATEST_PER_ID_SQL}) l WHERE l.id IN (SELECT id FROM ({CHOOSE_FILE_SQL}))
+"""
+
+PICK_ATTRIBUTES_SQL = f"""
+SELECT id, field_name AS label, field_value AS value FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY ordinal, field_value) AS rn
+  FROM ({LATEST_ATTRIBUTES_SQL}) WHERE section = 'Информация о банке-гаранте' AND field_name = 'ИНН')
+WHERE rn = 1
+"""
+
+PICK_BY_PREFIX_SQL = f"""
+SELECT id, field_name AS label, field_value AS value FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY ordinal, field_name, field_value) AS rn
+  FROM ({LATEST_ATTRIBUTES_SQL})
+  WHERE section = 'Сроки и сумма (нижний блок)' AND starts_with(field_name, 'Денежная сумма,'))
+WHERE rn = 1
+"""
