@@ -54,13 +54,12 @@ def iqr_bounds(df: DataFrame, col: str = "duration_days", k: float = 1.5) -> Dat
 def filter_iqr(df: DataFrame, col: str = "duration_days", k: float = 1.5):
     """Drops interquartile-range outliers, keeping nulls; an all-null column keeps every row.
 
-    The bounds enter the filter as scalar subqueries, so the filter is a plain
-    predicate with no join. Returns (kept rows, one-row report of bounds and
+    The bounds enter the filter as one scalar subquery, so the filter is a
+    plain predicate with no join. Returns (kept rows, one-row report of bounds and
     rows removed).
     """
-    bounds = iqr_bounds(df, col, k)
-    lower = bounds.select("lower").scalar()
-    upper = bounds.select("upper").scalar()
+    bounds = iqr_bounds(df, col, k).select(F.struct("lower", "upper")).scalar()
+    lower, upper = bounds["lower"], bounds["upper"]
     keep = F.col(col).isNull() | lower.isNull() | F.col(col).between(lower, upper)
     report = df.agg(
         lower.alias("lower"), upper.alias("upper"), F.count_if(~keep).cast("long").alias("removed")

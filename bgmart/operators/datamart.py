@@ -57,6 +57,7 @@ def current_documents(doc_meta: DataFrame) -> DataFrame:
 
 
 CHOSEN_COLUMNS = ["id", "run_id", "file_index", "document_index", "stored_filename", "stored_path", "sha256", "size_bytes"]
+META_COLUMNS = ["published", "redaction", "number"]
 
 
 def _single(lo: str, hi: str):
@@ -64,26 +65,30 @@ def _single(lo: str, hi: str):
     return F.coalesce(F.col(lo) == F.col(hi), F.lit(False))
 
 
-def choose_file(file_stats: DataFrame, current: DataFrame) -> DataFrame:
-    """One authoritative existing file per record, in three stages.
+def choose_file(file_stats: DataFrame, doc_meta: DataFrame) -> DataFrame:
+    """One authoritative existing file per record, in three stages, with its document's metadata.
 
     (1) if any candidate belongs to a document in force, only those compete;
     (2) if the competitors hold exactly one distinct non-empty sha256, the
     hashless ones drop out; (3) the smallest file wins, then the lowest
-    file_index. All four possible competitor sets are reduced in a single
+    file_index. Candidates are joined once to the revision metadata on
+    (id, document_index), which spreads a record with many revisions over
+    many keys; all four possible competitor sets are then reduced in a single
     aggregation by id, which is partial (map-side) and so safe for records
-    with very many files.
+    with very many files. The winner carries its revision's publication,
+    state and number.
     """
     cand = (
         file_stats.filter("file_exists")
-        .join(current.withColumn("is_current", F.lit(True)), ["id", "document_index"], "left")
-        .withColumn("is_current", F.coalesce("is_current", F.lit(False)))
+        .join(doc_meta.select("id", "document_index", *META_COLUMNS), ["id", "document_index"], "left")
+        .withColumn("is_current", F.coalesce(F.col("redaction").contains(config.IN_FORCE_MARK), F.lit(False)))
         .withColumn("has_hash", F.col("sha256").isNotNull() & (F.col("sha256") != F.lit("")))
     )
+    carried = [c for c in CHOSEN_COLUMNS if c != "id"] + META_COLUMNS
     order_key = F.struct(
         F.coalesce("size_bytes", F.lit(2**62)).alias("k_size"),
         F.col("file_index").alias("k_index"),
-        *[F.col(c) for c in CHOSEN_COLUMNS if c != "id"],
+        *[F.col(c) for c in carried],
     )
     cur, hashed = F.col("is_current"), F.col("has_hash")
     agg = cand.groupBy("id").agg(
@@ -101,7 +106,7 @@ def choose_file(file_stats: DataFrame, current: DataFrame) -> DataFrame:
         F.col("any_current"),
         F.when(_single("cur_lo", "cur_hi"), F.col("win_cur_hashed")).otherwise(F.col("win_cur")),
     ).otherwise(F.when(_single("all_lo", "all_hi"), F.col("win_all_hashed")).otherwise(F.col("win_all")))
-    return agg.select("id", winner.alias("w")).select("id", *[F.col(f"w.{c}").alias(c) for c in CHOSEN_COLUMNS if c != "id"])
+    return agg.select("id", winner.alias("w")).select("id", *[F.col(f"w.{c}").alias(c) for c in carried])
 
 
 def restrict_to_selected(latest: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -109,10 +114,9 @@ def restrict_to_selected(latest: DataFrame, chosen: DataFrame) -> DataFrame:
     return latest.join(chosen.select("id"), "id", "left_semi")
 
 
-def selected_document_meta(chosen: DataFrame, doc_meta: DataFrame) -> DataFrame:
+def selected_document_meta(chosen: DataFrame) -> DataFrame:
     """Publication time (Moscow local read as UTC), revision state and number of each chosen file's document."""
-    joined = chosen.select("id", "document_index").join(doc_meta, ["id", "document_index"], "left")
-    return joined.select(
+    return chosen.select(
         "id",
         V.parse_local_timestamp("published").alias("published_time"),
         F.col("redaction").alias("redaction_type"),
@@ -155,31 +159,44 @@ def pick_by_prefix(latest_attrs: DataFrame, section: str = config.SECTION_TERMS,
     return picked.filter(F.col("pick").isNotNull()).select("id", "pick.label", "pick.value")
 
 
-def pick_fields(latest_attrs: DataFrame, field_map: dict | None = None) -> DataFrame:
-    """All datamart fields of each record in one aggregation by id.
+def revision_and_field_picks(latest_attrs: DataFrame, field_map: dict | None = None) -> DataFrame:
+    """One aggregation over a record's latest attributes, grouped by (id, document_index).
 
-    One shuffle with partial aggregation, instead of one scan and one join per
-    field: a record's rows are reduced map-side to one struct per field.
+    Groups with a document_index hold a revision's metadata (first non-empty
+    publication, state and number); the group with a null document_index
+    holds the record's other fields, picked by label priority. One shuffle
+    serves both, and a record with thousands of revisions spreads over
+    thousands of keys.
     """
     field_map = field_map or config.FIELD_MAP
-    aggs = [_priority_pick(section, labels)["value"].alias(name) for name, (section, labels) in field_map.items()]
-    lower = _prefix_pick(config.SECTION_TERMS, config.AMOUNT_PREFIX)
-    return latest_attrs.groupBy("id").agg(*aggs, lower.alias("_lower")).select(
-        "*", F.col("_lower.value").alias("sum_lower"), F.col("_lower.label").alias("currency_from_label")
-    ).drop("_lower")
+    filled = F.col("field_value").isNotNull() & (F.col("field_value") != F.lit(""))
+    docs = (F.col("section") == config.SECTION_DOCS) & F.col("document_index").isNotNull()
+    meta = [_first_by_ordinal(docs & filled & (F.col("field_name") == lbl)).alias(name)
+            for name, lbl in DOC_META_LABELS.items()]
+    picks = [_priority_pick(section, labels)["value"].alias(name) for name, (section, labels) in field_map.items()]
+    lower = _prefix_pick(config.SECTION_TERMS, config.AMOUNT_PREFIX).alias("_lower")
+    return latest_attrs.groupBy("id", "document_index").agg(*meta, *picks, lower)
 
 
 def build_wide_table(guarantees: DataFrame, attributes: DataFrame, files: DataFrame, store_idx: DataFrame) -> DataFrame:
-    """The 31-column datamart, typed and cleaned."""
-    latest = snapshot.latest_per_id(guarantees)
-    attrs = latest_attributes(attributes, guarantees)
-    doc_meta = pivot_document_meta(attrs)
-    stats = snapshot.attach_file_stats(files, guarantees, store_idx)
-    chosen = choose_file(stats, current_documents(doc_meta))
-    meta = chosen.select("id", "document_index").join(doc_meta, ["id", "document_index"], "left")
-    fields = pick_fields(attrs)
-    base = chosen.drop("run_id").join(latest.select("id", "run_id"), "id")
-    raw = base.join(fields, "id", "left").join(meta.drop("document_index"), "id", "left")
+    """The 31-column datamart, typed and cleaned.
+
+    Every step derives from one latest-version frame, so the plan scans each
+    table once per use and reuses the same exchanges.
+    """
+    latest = snapshot.latest_per_id(guarantees).select("id", "run_id")
+    attrs = attributes.join(latest, ["id", "run_id"], "left_semi").withColumn(
+        "field_value", TX.blank_to_null("field_value"))
+    grouped = revision_and_field_picks(attrs)
+    doc_meta = grouped.filter(F.col("document_index").isNotNull()).select("id", "document_index", *META_COLUMNS)
+    fields = grouped.filter(F.col("document_index").isNull()).select(
+        "id", *config.FIELD_MAP.keys(),
+        F.col("_lower.value").alias("sum_lower"), F.col("_lower.label").alias("currency_from_label"),
+    )
+    file_rows = files.join(latest, ["id", "run_id"], "left_semi").dropDuplicates()
+    stats = snapshot.with_store_match(file_rows, store_idx)
+    chosen = choose_file(stats, doc_meta)
+    raw = chosen.join(fields, "id", "left")
     return clean_wide(raw)
 
 

@@ -68,7 +68,7 @@ def histogram(df: DataFrame, col: str = "sum", bins: int = 50, log10: bool = Fal
     """Equal-width histogram over [min, max], last bin closed, empty bins kept.
 
     When all values are equal the range is widened to [v - 0.5, v + 0.5]. The
-    bounds are scalar subqueries; counts are a partial aggregation by bin,
+    bounds are one scalar subquery; counts are a partial aggregation by bin,
     then left-joined from the `bins`-row list of bins.
     """
     v = F.col(col).cast("double")
@@ -77,8 +77,8 @@ def histogram(df: DataFrame, col: str = "sum", bins: int = 50, log10: bool = Fal
         values = values.filter(v > 0).select(F.log10(v).alias("v"))
     else:
         values = values.select(v.alias("v"))
-    stats = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-    lo0, hi0 = stats.select("lo").scalar(), stats.select("hi").scalar()
+    stats = values.agg(F.struct(F.min("v").alias("lo"), F.max("v").alias("hi"))).scalar()
+    lo0, hi0 = stats["lo"], stats["hi"]
     lo = F.when(lo0 == hi0, lo0 - F.lit(0.5)).otherwise(lo0)
     hi = F.when(lo0 == hi0, hi0 + F.lit(0.5)).otherwise(hi0)
     width = (hi - lo) / F.lit(bins)
@@ -194,3 +194,23 @@ def banks_without_extension(df: DataFrame) -> DataFrame:
     """Distinct (bank_inn, bank_name) of rows whose stored file name has no extension."""
     no_ext = ~F.coalesce(F.col("stored_filename"), F.lit("")).rlike(r"\.[^.]+$")
     return df.filter(no_ext).select("bank_inn", "bank_name").distinct()
+
+
+def capped_counts(df: DataFrame, col: str = "page_count", cap: int = 10) -> DataFrame:
+    """Rounded values in zero-filled buckets '1' ... str(cap) and f'{cap}+' (above cap).
+
+    Nulls and values that round below 1 drop out. Counts are a partial
+    aggregation by bucket, then left-joined from the fixed bucket list.
+    """
+    v = F.bround(F.col(col).cast("double"), 0).cast("long")
+    bucket = F.when(v > cap, F.lit(f"{cap}+")).otherwise(v.cast("string"))
+    counts = df.filter(F.col(col).isNotNull() & (v >= 1)).groupBy(bucket.alias("bucket")).agg(
+        F.count("*").alias("count")
+    )
+    spark = df.sparkSession
+    buckets = spark.createDataFrame(
+        [(str(i), i) for i in range(1, cap + 1)] + [(f"{cap}+", cap + 1)], "bucket string, position int"
+    )
+    return buckets.join(counts, "bucket", "left").select(
+        "position", "bucket", F.coalesce("count", F.lit(0)).cast("long").alias("count")
+    ).orderBy("position")

@@ -15,13 +15,13 @@ from bgmart.operators import profiling as PR
 from bgmart.operators import snapshot as SN
 from bgmart.operators.datamart import wide_columns
 from bgmart.plans.consolidate import datamart
-from bgmart.session import scratch_dir
+from bgmart.session import materialize, scratch_dir
 from bgmart.sources.tables import read_table
 
 
 def features(spark: SparkSession, root: str) -> DataFrame:
-    """Datamart rows with duration, years and file size."""
-    return CU.derive_features(datamart(spark, root))
+    """Datamart rows with duration, years and file size, materialised once for the steps that reuse them."""
+    return materialize(CU.derive_features(datamart(spark, root)), "features")
 
 
 def filtered(spark: SparkSession, root: str) -> DataFrame:
@@ -119,6 +119,37 @@ def distinct_values(spark: SparkSession, root: str) -> DataFrame:
     return PR.banks_without_extension(filtered(spark, root))
 
 
+def chosen_pdf_pages(spark: SparkSession, root: str, rows: DataFrame | None = None) -> DataFrame:
+    """Page count of every filtered row whose chosen file is a PDF; null when uncountable.
+
+    Pages are counted in the scan of the store, so only (name, count) pairs
+    reach the join with the chosen files.
+    """
+    from bgmart.functions.text import file_extension, store_relative_path
+    from bgmart.sources.store import pdf_page_objects
+
+    rows = rows if rows is not None else filtered(spark, root)
+    pdfs = rows.filter(file_extension("stored_filename", "alnum") == "pdf").select(
+        "id", store_relative_path("stored_path").alias("rel_path"))
+    blobs = read_table(spark, root, "attachment_blobs")
+    pages = blobs.filter(F.col("length") > 0).select(
+        store_relative_path("path").alias("rel_path"), "path", pdf_page_objects("content").alias("page_count")
+    ).groupBy("rel_path").agg(F.min_by("page_count", "path").alias("page_count"))
+    return pdfs.join(pages, "rel_path", "left").select("id", "page_count")
+
+
+def capped_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distribution of chosen PDFs' page counts in buckets 1 to 10 and '10+'."""
+    return PR.capped_counts(chosen_pdf_pages(spark, root), "page_count", 10)
+
+
+def describe_numeric(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, std, min, quartiles and max of amount, duration, file size and PDF pages."""
+    rows = filtered(spark, root)
+    with_pages = rows.join(chosen_pdf_pages(spark, root, rows), "id", "left")
+    return describe_columns(with_pages, ["sum", "duration_days", "file_size_mb", "page_count"])
+
+
 def _as_report(step: str, df: DataFrame, name_col: str, value_cols: list[str]) -> DataFrame:
     """Rows of a partial report as (step, item, value) text triples."""
     cells = F.array(*[F.struct(F.lit(v).alias("k"), F.col(v).cast("string").alias("v")) for v in value_cols])
@@ -133,16 +164,15 @@ def _as_report(step: str, df: DataFrame, name_col: str, value_cols: list[str]) -
 def analysis_report(spark: SparkSession, root: str) -> DataFrame:
     """Runs the whole analysis in order and returns it as one (step, item, value) table.
 
-    The datamart is built once and written to the shared checkpoint folder,
-    so every step reads a materialised table instead of re-running the
-    consolidation plan.
+    The datamart and the outlier-filtered rows are each written once to the
+    shared checkpoint folder, so every step reads a materialised table
+    instead of re-running the consolidation plan.
     """
-    path = scratch_dir(spark, "datamart") + "/wide.parquet"
-    datamart(spark, root).write.mode("overwrite").parquet(path)
-    wide = spark.read.parquet(path)
-    feats = CU.derive_features(wide)
+    feats = features(spark, root)
+    wide = feats
     ranged, range_report = CU.filter_range(feats)
     kept, iqr_report = CU.filter_iqr(ranged)
+    kept = materialize(kept, "filtered")
     dataset = CU.build_dataset(feats, drop_outliers=True)
     parts = [
         _as_report("overview", PR.dataset_overview(wide), "metric", ["value"]),
@@ -162,7 +192,9 @@ def analysis_report(spark: SparkSession, root: str) -> DataFrame:
         _as_report("top_coverage", PR.top_n_with_other(kept, "coverage_type", 12), "label", ["rank", "count"]),
         _as_report("top_regions", PR.top_n_with_other(kept, "bene_region", 15), "label", ["rank", "count"]),
         _as_report("top_extensions", PR.top_k_extensions(kept, 15), "extension", ["rank", "count"]),
-        _as_report("describe", describe_numeric(kept), "column_name",
+        _as_report("page_counts", PR.capped_counts(chosen_pdf_pages(spark, root, kept), "page_count", 10),
+                   "bucket", ["count"]),
+        _as_report("describe", describe_columns(kept), "column_name",
                    ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]),
         _as_report("dataset", dataset.agg(F.count("*").alias("rows")), "", ["rows"]),
         _as_report("dataset_empty_strings", PR.empty_string_audit(dataset), "column_name", ["count"]),
@@ -173,7 +205,7 @@ def analysis_report(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def describe_numeric(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+def describe_columns(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Count, mean, sample std, min, exact quartiles and max per numeric column."""
     cols = cols or ["sum", "duration_days", "file_size_mb"]
     cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in cols])

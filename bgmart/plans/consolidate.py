@@ -126,25 +126,25 @@ def _chosen(spark: SparkSession, root: str):
     g, a, f, b = _tables(spark, root, "guarantees", "attributes", "guarantee_files", "attachment_blobs")
     doc_meta = DM.pivot_document_meta(DM.latest_attributes(a, g))
     stats = SN.attach_file_stats(f, g, ST.store_index(b))
-    return g, doc_meta, DM.choose_file(stats, DM.current_documents(doc_meta))
+    return g, DM.choose_file(stats, doc_meta)
 
 
 def choose_file(spark: SparkSession, root: str) -> DataFrame:
     """One authoritative existing file per latest record."""
-    _, _, chosen = _chosen(spark, root)
+    _, chosen = _chosen(spark, root)
     return chosen.select("id", "file_index", "document_index", "stored_filename", "stored_path", "sha256")
 
 
 def restrict_to_selected(spark: SparkSession, root: str) -> DataFrame:
     """Latest guarantees rows of records with a chosen file."""
-    g, _, chosen = _chosen(spark, root)
+    g, chosen = _chosen(spark, root)
     return DM.restrict_to_selected(SN.latest_per_id(g), chosen).select("id", "run_id", "status")
 
 
 def selected_document_meta(spark: SparkSession, root: str) -> DataFrame:
     """Publication time, revision state and number of each chosen file's document."""
-    _, doc_meta, chosen = _chosen(spark, root)
-    return DM.selected_document_meta(chosen, doc_meta)
+    _, chosen = _chosen(spark, root)
+    return DM.selected_document_meta(chosen)
 
 
 def pick_attributes(spark: SparkSession, root: str) -> DataFrame:

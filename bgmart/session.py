@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session time, adaptive execution with
 # skew-join splitting (one record can hold a large share of the attribute rows).
@@ -57,3 +57,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, tag: str) -> str:
     """A fresh folder under the shared checkpoint root for one job's outputs."""
     return f"{checkpoint_root(spark).rstrip('/')}/{tag}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, tag: str) -> DataFrame:
+    """Writes a DataFrame to a fresh folder under the shared checkpoint root and reads it back.
+
+    Cuts the lineage of a result that several later steps reuse, so each
+    step scans a written table instead of re-running the plan that made it.
+    """
+    path = scratch_dir(df.sparkSession, tag)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
