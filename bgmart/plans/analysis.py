@@ -14,7 +14,7 @@ from bgmart.operators import curation as CU
 from bgmart.operators import profiling as PR
 from bgmart.operators import snapshot as SN
 from bgmart.operators.datamart import wide_columns
-from bgmart.plans.consolidate import datamart
+from bgmart.plans.consolidate import DATAMART_SQL, datamart
 from bgmart.session import materialize, scratch_dir
 from bgmart.sources.tables import read_table
 
@@ -225,6 +225,42 @@ def describe_columns(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
 # Reference SQL (DuckDB, tables registered as views under their names) stating
 # what the analysis queries over the collection tables return.
 
+FEATURES_SQL = f"""
+SELECT *, CAST(end_date - start_date AS INTEGER) AS duration_days, year(issue_date) AS issue_year,
+  year(start_date) AS start_year, year(end_date) AS end_year, _size_bytes / 1048576.0 AS file_size_mb
+FROM ({DATAMART_SQL})
+"""
+
+DERIVE_FEATURES_SQL = f"""
+SELECT id, duration_days, CAST(issue_year AS INTEGER) AS issue_year, CAST(start_year AS INTEGER) AS start_year,
+  CAST(end_year AS INTEGER) AS end_year, file_size_mb
+FROM ({FEATURES_SQL})
+"""
+
+RANGED_SQL = f"SELECT * FROM ({FEATURES_SQL}) WHERE duration_days IS NULL OR duration_days BETWEEN 0 AND 10000"
+
+FILTER_RANGE_SQL = f"SELECT id, duration_days FROM ({RANGED_SQL})"
+
+IQR_KEPT_SQL = f"""
+WITH r AS ({RANGED_SQL}),
+q AS (SELECT quantile_cont(CAST(duration_days AS DOUBLE), 0.25) AS q1,
+             quantile_cont(CAST(duration_days AS DOUBLE), 0.75) AS q3 FROM r WHERE duration_days IS NOT NULL)
+SELECT r.* FROM r, q
+WHERE r.duration_days IS NULL OR q.q1 IS NULL
+   OR r.duration_days BETWEEN q.q1 - 1.5 * (q.q3 - q.q1) AND q.q3 + 1.5 * (q.q3 - q.q1)
+"""
+
+FILTER_IQR_SQL = f"SELECT id, duration_days FROM ({IQR_KEPT_SQL})"
+
+BUILD_DATASET_SQL = f"""
+SELECT * FROM (
+  SELECT id, bank_inn, bank_name, pcpl_inn, bene_inn, issue_date, start_date, end_date, sum,
+    CASE WHEN TRY_CAST(currency_from_value AS BIGINT) = 643 THEN 'RUB' END AS currency,
+    ikz, stored_filename, stored_path
+  FROM ({IQR_KEPT_SQL}) WHERE pcpl_type = 'Юридическое лицо РФ')
+WHERE COLUMNS(*) IS NOT NULL
+"""
+
 VALUE_COUNTS_SQL = """
 WITH k AS (SELECT id, max(run_id) AS run_id FROM guarantees GROUP BY id),
 lf AS (SELECT DISTINCT f.* FROM guarantee_files f JOIN k ON f.id = k.id AND f.run_id = k.run_id)

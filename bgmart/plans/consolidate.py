@@ -331,3 +331,91 @@ SELECT id, field_name AS label, field_value AS value FROM (
   WHERE section = 'Сроки и сумма (нижний блок)' AND starts_with(field_name, 'Денежная сумма,'))
 WHERE rn = 1
 """
+
+
+def _norm_sql(x: str) -> str:
+    """SQL text of the white-space collapse with 'nan' as null, applied to expression `x`."""
+    return f"nullif(trim(regexp_replace({x}, '[\\s\\x{{0B}}\\x{{85}}\\p{{Z}}\\x{{1C}}-\\x{{1F}}]+', ' ', 'g')), 'nan')"
+
+
+def _date_sql(x: str, as_timestamp: bool = False) -> str:
+    """SQL text of the day-first-or-ISO parse of expression `x`."""
+    d = f"trim(regexp_replace({_norm_sql(x)}, '\\(.*?\\)', '', 'g'))"
+    ts = (
+        f"CASE WHEN regexp_full_match({d}, '\\d{{1,2}}\\.\\d{{1,2}}\\.\\d{{4}}( \\d{{1,2}}:\\d{{2}}(:\\d{{2}})?)?') "
+        f"THEN try_strptime({d}, ['%d.%m.%Y %H:%M:%S', '%d.%m.%Y %H:%M', '%d.%m.%Y']) "
+        f"WHEN regexp_full_match({d}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN try_strptime({d}, '%Y-%m-%d') END"
+    )
+    return f"timezone('Europe/Moscow', {ts})" if as_timestamp else f"CAST({ts} AS DATE)"
+
+
+def _amount_sql(x: str) -> str:
+    n = _norm_sql(x)
+    return f"TRY_CAST(replace(replace(regexp_extract({n}, '-?\\d[\\d ]*(?:[.,]\\d+)*', 0), ' ', ''), ',', '.') AS DOUBLE)"
+
+
+def _pick_sql(name: str, section: str, labels: list[str]) -> str:
+    prio = " ".join(f"WHEN '{lbl}' THEN {i}" for i, lbl in enumerate(labels, start=1))
+    names = ", ".join(f"'{lbl}'" for lbl in labels)
+    return (f"min({{'p': CASE field_name {prio} END, 'o': ordinal, 'v': v}}) "
+            f"FILTER (WHERE section = '{section}' AND field_name IN ({names})).v AS {name}")
+
+
+DATAMART_SQL = f"""
+WITH k AS ({LATEST_KEYS_SQL}),
+la AS (
+  SELECT a.*, CASE WHEN trim(regexp_replace(a.field_value, '[\\s\\x{{0B}}\\x{{85}}\\p{{Z}}\\x{{1C}}-\\x{{1F}}]+', ' ', 'g')) = ''
+                   THEN NULL ELSE a.field_value END AS v
+  FROM attributes a JOIN k ON a.id = k.id AND a.run_id = k.run_id),
+meta AS (
+  SELECT id, document_index,
+    min({{'o': ordinal, 'v': v}}) FILTER (WHERE field_name = 'Размещено' AND v <> '').v AS published,
+    min({{'o': ordinal, 'v': v}}) FILTER (WHERE field_name = 'Редакция' AND v <> '').v AS redaction,
+    min({{'o': ordinal, 'v': v}}) FILTER (WHERE field_name = 'Номер банковской гарантии' AND v <> '').v AS number
+  FROM la WHERE section = 'Документы: Информация о банковской гарантии' AND document_index IS NOT NULL
+  GROUP BY id, document_index),
+fields AS (
+  SELECT id,
+    {", ".join(_pick_sql(n, s, ls) for n, (s, ls) in config.FIELD_MAP.items())},
+    min({{'o': ordinal, 'l': field_name, 'v': v}})
+      FILTER (WHERE section = 'Сроки и сумма (нижний блок)' AND starts_with(field_name, 'Денежная сумма,')) AS lower_pick
+  FROM la WHERE document_index IS NULL GROUP BY id),
+cand AS (
+  SELECT s.*, coalesce(contains(m.redaction, 'Действующая'), false) AS is_cur,
+         (s.sha256 IS NOT NULL AND s.sha256 <> '') AS has_hash, m.published, m.redaction, m.number
+  FROM ({FILE_STATS_SQL}) s
+  LEFT JOIN meta m ON m.id = s.id AND m.document_index = s.document_index
+  WHERE s.file_exists),
+g AS (SELECT id, bool_or(is_cur) AS any_cur FROM cand GROUP BY id),
+s1 AS (SELECT cand.* FROM cand JOIN g ON cand.id = g.id WHERE NOT g.any_cur OR cand.is_cur),
+h AS (SELECT id, count(DISTINCT sha256) FILTER (WHERE has_hash) AS nh FROM s1 GROUP BY id),
+s2 AS (SELECT s1.* FROM s1 JOIN h ON s1.id = h.id WHERE h.nh <> 1 OR s1.has_hash),
+chosen AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY size_bytes, file_index, run_id, document_index,
+      stored_filename, stored_path, sha256) AS rn FROM s2)
+  WHERE rn = 1),
+raw AS (
+  SELECT c.id, c.run_id, c.stored_filename, c.stored_path, c.sha256, c.size_bytes, c.published, c.redaction,
+    c.number, f.*
+    EXCLUDE (id), f.lower_pick.v AS sum_lower, f.lower_pick.l AS currency_label
+  FROM chosen c LEFT JOIN fields f ON f.id = c.id)
+SELECT id, run_id, bank_inn, {_norm_sql("bank_name")} AS bank_name, pcpl_inn, {_norm_sql("pcpl_name")} AS pcpl_name,
+  nullif(regexp_replace({_norm_sql("pcpl_region")}, '\\s*\\([^)]*\\)\\s*$', ''), '') AS pcpl_region,
+  nullif(regexp_replace({_norm_sql("pcpl_city")}, '\\s*\\([^)]*\\)\\s*$', ''), '') AS pcpl_city,
+  pcpl_type, bene_inn, {_norm_sql("bene_name")} AS bene_name,
+  nullif(regexp_replace({_norm_sql("bene_region")}, '\\s*\\([^)]*\\)\\s*$', ''), '') AS bene_region,
+  nullif(regexp_replace({_norm_sql("bene_city")}, '\\s*\\([^)]*\\)\\s*$', ''), '') AS bene_city,
+  nullif(regexp_replace({_norm_sql("bene_type")}, '^(.*?)\\s*\\([^)]*?\\(?([^()]*)\\)\\s*$', '\\1 (\\2)'), '') AS bene_type,
+  {_date_sql("issue_date")} AS issue_date, {_date_sql("start_date")} AS start_date,
+  coalesce({_date_sql("end_date")}, {_date_sql("end_date_fallback")}) AS end_date,
+  sum_summary, sum_lower, {_norm_sql("currency_label")} AS currency_from_label, ikz, coverage_type,
+  coalesce(guarantee_number, number) AS guarantee_number, {_date_sql("published", True)} AS published_time,
+  redaction AS redaction_type, stored_filename, stored_path, sha256,
+  nullif(regexp_extract({_norm_sql("sum_summary")}, '([A-Za-zА-Яа-я₽$€]+)$', 1), '') AS currency_symbol,
+  nullif(regexp_extract({_norm_sql("sum_lower")}, 'ОКВ\\s*(\\d+)', 1), '') AS currency_from_value,
+  coalesce({_amount_sql("sum_summary")}, {_amount_sql("sum_lower")}) AS sum, size_bytes AS _size_bytes
+FROM raw
+"""
+
+BUILD_WIDE_TABLE_SQL = f"SELECT * EXCLUDE (_size_bytes) FROM ({DATAMART_SQL})"

@@ -29,6 +29,7 @@ CASES = {
     "restrict_to_selected": (CO.restrict_to_selected, CO.RESTRICT_TO_SELECTED_SQL),
     "pick_attributes": (CO.pick_attributes, CO.PICK_ATTRIBUTES_SQL),
     "pick_by_prefix": (CO.pick_by_prefix, CO.PICK_BY_PREFIX_SQL),
+    "build_wide_table": (CO.build_wide_table, CO.BUILD_WIDE_TABLE_SQL),
     "read_run": (CL.read_run, CL.READ_RUN_SQL),
     "run_summary": (CL.run_summary, CL.RUN_SUMMARY_SQL),
     "retry_candidates": (CL.retry_candidates, CL.RETRY_CANDIDATES_SQL),
@@ -47,6 +48,10 @@ CASES = {
     "classify_downloads": (CL.classify_downloads, CL.CLASSIFY_DOWNLOADS_SQL),
     "value_counts": (AN.value_counts, AN.VALUE_COUNTS_SQL),
     "top_banks_by_label": (AN.top_banks_by_label, AN.TOP_BANKS_BY_LABEL_SQL),
+    "derive_features": (AN.derive_features, AN.DERIVE_FEATURES_SQL),
+    "filter_range": (AN.filter_range, AN.FILTER_RANGE_SQL),
+    "filter_iqr": (AN.filter_iqr, AN.FILTER_IQR_SQL),
+    "build_dataset": (AN.build_dataset, AN.BUILD_DATASET_SQL),
 }
 
 
