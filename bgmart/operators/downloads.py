@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bgmart import config
 from bgmart.functions.text import file_suffix, mime_type, store_relative_path
-from bgmart.sources.store import pdf_page_objects
+from bgmart.sources.store import hashes_of, pdf_page_objects
 
 
 def _outcome(exists, body, fetch_status, has_bytes, force: bool):
@@ -57,21 +57,12 @@ def finalize_downloads(manifest: DataFrame, responses: DataFrame, blobs: DataFra
     suffix is taken from the delivered file name; failures blank the stored
     name, path, MIME type and hash. Stored and delivered bytes are reduced to
     a hash and a page count in their scan stages, so no file bytes cross a
-    shuffle; only store files named by the manifest survive the semi join.
+    shuffle; only store files named by the manifest are hashed while their
+    names fit a checked broadcast (`hashes_of`).
     """
     m = manifest.withColumn("_rel", store_relative_path("stored_path"))
-    wanted = m.select(F.col("_rel").alias("rel_path")).distinct()
-    stored = (
-        blobs.filter(F.col("length") > 0)
-        .select(
-            store_relative_path("path").alias("rel_path"),
-            "path",
-            F.struct(F.sha2("content", 256).alias("h"), pdf_page_objects("content").alias("p")).alias("s"),
-        )
-        .join(wanted, "rel_path", "left_semi")
-        .groupBy("rel_path")
-        .agg(F.min_by("s", "path").alias("s"))
-    )
+    stored = hashes_of(blobs, m.select(F.col("_rel").alias("rel_path"))).select(
+        "rel_path", F.struct(F.col("content_sha256").alias("h"), F.col("pdf_pages").alias("p")).alias("s"))
     resp = responses.select(
         "id", "file_index", "body", "delivered_name", "fetch_status",
         F.sha2("content", 256).alias("_resp_sha"), (F.octet_length("content") > 0).alias("_has_bytes"),

@@ -101,6 +101,33 @@ def number_rows(df: DataFrame, order: list[str], name: str = "position", partiti
     ).drop("_part", "_local", "_offset")
 
 
+def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> DataFrame:
+    """Exact, linearly interpolated quantiles of a column's non-null values, as one row q_<p>.
+
+    The values are ranked by `number_rows` (range partitions, no single-task
+    gather), then only the two ranks around each quantile are read. Unlike a
+    global `percentile`, nothing holds one counter per distinct value in a
+    single buffer.
+    """
+    values = df.select(F.col(col).cast("double").alias("x")).filter(F.col("x").isNotNull())
+    ranked = number_rows(values, ["x"], "pos")
+    n = ranked.count()
+    spark = df.sparkSession
+    names = [f"q_{str(p).replace('.', '_')}" for p in probs]
+    if n == 0:
+        return spark.createDataFrame([tuple(None for _ in probs)], ", ".join(f"{nm} double" for nm in names))
+    needed, exprs = set(), []
+    for p, name in zip(probs, names):
+        h = (n - 1) * p
+        lo, frac = int(h), h - int(h)
+        hi = min(lo + 1, n - 1)
+        needed.update({lo + 1, hi + 1})
+        x_lo = F.max(F.when(F.col("pos") == lo + 1, F.col("x")))
+        x_hi = F.max(F.when(F.col("pos") == hi + 1, F.col("x")))
+        exprs.append((x_lo + F.lit(frac) * (x_hi - x_lo)).alias(name))
+    return ranked.filter(F.col("pos").isin(sorted(needed))).agg(*exprs)
+
+
 def recollect_worklist(spark: SparkSession, guarantees: DataFrame, start: int, end: int, max_ids: int,
                        max_retries: int = 3) -> DataFrame:
     """Next collection worklist: retries first, then the lowest `max_ids` unprocessed ids of the range."""

@@ -23,9 +23,11 @@ def _unpivot_as_text(df: DataFrame, columns: list[str]) -> DataFrame:
 def dataset_overview(wide: DataFrame, size_col: str = "_size_bytes", columns: list[str] | None = None) -> DataFrame:
     """Rows, distinct ids, columns, mean missing %, files present %, total GB, mean and median MB.
 
-    All values rounded half-even to two decimals, in one aggregation. The
-    median is exact (`median` keeps one counter per distinct size).
+    All values rounded half-even to two decimals. The median is exact and
+    distributed (ranked sizes, see `exact_quantiles`), joined as a scalar.
     """
+    from bgmart.operators.history import exact_quantiles
+
     columns = columns or [c for c in wide.columns if not c.startswith("_")]
     n = F.count(F.lit(1))
     missing = sum((F.count_if(F.col(f"`{c}`").isNull()) for c in columns), F.lit(0))
@@ -38,8 +40,9 @@ def dataset_overview(wide: DataFrame, size_col: str = "_size_bytes", columns: li
         (F.lit(100.0) * F.count_if(size.isNotNull()) / n).alias("files_present_pct"),
         (F.coalesce(F.sum(size), F.lit(0)) / F.lit(GB)).alias("total_gb"),
         (F.avg(size) / F.lit(MB)).alias("mean_mb"),
-        (F.median(size) / F.lit(MB)).alias("median_mb"),
     )
+    median = exact_quantiles(wide, size_col, [0.5]).select("q_0_5").scalar()
+    agg = agg.withColumn("median_mb", median / F.lit(MB))
     rows = metric_rows(agg, ["rows", "distinct_ids", "columns", "mean_missing_pct", "files_present_pct",
                              "total_gb", "mean_mb", "median_mb"], "double")
     return rows.select("metric", F.bround("value", 2).alias("value"))

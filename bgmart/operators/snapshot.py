@@ -89,22 +89,28 @@ def duplicate_files(files: DataFrame, guarantees: DataFrame) -> DataFrame:
     return hashed.join(copies, "sha256").select("sha256", "id", "file_index", "stored_path", "copies")
 
 
-def unique_content(files: DataFrame, guarantees: DataFrame, store_idx: DataFrame, store_hash: DataFrame) -> DataFrame:
+def unique_content(files: DataFrame, guarantees: DataFrame, store_idx: DataFrame, blobs: DataFrame) -> DataFrame:
     """Existing latest files and their distinct contents, hashing files whose recorded hash is blank."""
     existing = with_store_match(latest_files(files, guarantees), store_idx).filter("file_exists")
-    return _with_effective_hash(existing, store_hash).agg(
+    return _with_effective_hash(existing, blobs).agg(
         F.count("*").alias("existing"), F.count_distinct("effective_sha256").alias("distinct_hashes")
     )
 
 
-def _with_effective_hash(existing: DataFrame, store_hash: DataFrame) -> DataFrame:
-    """effective_sha256: the recorded hash, or the content hash of the stored file when blank."""
+def _with_effective_hash(existing: DataFrame, blobs: DataFrame) -> DataFrame:
+    """effective_sha256: the recorded hash, or the content hash of the stored file when blank.
+
+    Only the stored files of blank-hash rows are hashed (see `hashes_of`).
+    """
+    from bgmart.sources.store import hashes_of
+
     blank = F.col("sha256").isNull() | (F.col("sha256") == F.lit(""))
     keyed = existing.withColumn("_rel", F.when(blank, store_relative_path("stored_path")))
+    store_hash = hashes_of(blobs, keyed.select(F.col("_rel").alias("rel_path")))
     joined = keyed.join(store_hash, keyed["_rel"] == store_hash["rel_path"], "left")
     return joined.withColumn(
         "effective_sha256", F.when(blank, F.col("content_sha256")).otherwise(F.col("sha256"))
-    ).drop("_rel", "rel_path", "content_sha256")
+    ).drop("_rel", "rel_path", "content_sha256", "pdf_pages")
 
 
 def storage_totals(file_stats: DataFrame) -> DataFrame:
@@ -118,7 +124,7 @@ def storage_totals(file_stats: DataFrame) -> DataFrame:
     )
 
 
-def attachment_audit(files: DataFrame, guarantees: DataFrame, store_idx: DataFrame, store_hash: DataFrame) -> DataFrame:
+def attachment_audit(files: DataFrame, guarantees: DataFrame, store_idx: DataFrame, blobs: DataFrame) -> DataFrame:
     """Store-against-manifest audit as (metric, value) rows, in one pass over the latest files.
 
     Metrics: files, existing, missing, total_bytes, downloaded_bytes,
@@ -126,7 +132,7 @@ def attachment_audit(files: DataFrame, guarantees: DataFrame, store_idx: DataFra
     effective hash occurs more than once).
     """
     stats = with_store_match(latest_files(files, guarantees), store_idx)
-    existing = _with_effective_hash(stats.filter("file_exists"), store_hash)
+    existing = _with_effective_hash(stats.filter("file_exists"), blobs)
     per_hash = (
         existing.filter(F.col("effective_sha256").isNotNull() & (F.col("effective_sha256") != ""))
         .groupBy("effective_sha256")

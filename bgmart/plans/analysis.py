@@ -206,20 +206,27 @@ def analysis_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def describe_columns(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Count, mean, sample std, min, exact quartiles and max per numeric column."""
+    """Count, mean, sample std, min, exact quartiles and max per numeric column.
+
+    Moments come from one aggregation; quartiles from the distributed exact
+    ranking of each column, so no column's values gather in one task.
+    """
+    from bgmart.operators.history import exact_quantiles
+
     cols = cols or ["sum", "duration_days", "file_size_mb"]
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in cols])
-    long = df.select(F.inline(cells)).filter(F.col("x").isNotNull())
-    return long.groupBy("column_name").agg(
-        F.count("x").alias("count"),
-        F.avg("x").alias("mean"),
-        F.stddev_samp("x").alias("std"),
-        F.min("x").alias("min"),
-        F.percentile("x", F.lit(0.25)).alias("p25"),
-        F.percentile("x", F.lit(0.5)).alias("p50"),
-        F.percentile("x", F.lit(0.75)).alias("p75"),
-        F.max("x").alias("max"),
-    )
+    parts = []
+    for c in cols:
+        x = F.col(c).cast("double")
+        moments = df.agg(F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
+                         F.min(x).alias("min"), F.max(x).alias("max"))
+        q = exact_quantiles(df, c, [0.25, 0.5, 0.75]).select(F.struct("q_0_25", "q_0_5", "q_0_75")).scalar()
+        parts.append(moments.select(
+            F.lit(c).alias("column_name"), "count", "mean", "std", "min",
+            q["q_0_25"].alias("p25"), q["q_0_5"].alias("p50"), q["q_0_75"].alias("p75"), "max"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 # Reference SQL (DuckDB, tables registered as views under their names) stating

@@ -66,7 +66,7 @@ def duplicate_files(spark: SparkSession, root: str) -> DataFrame:
 def unique_content(spark: SparkSession, root: str) -> DataFrame:
     """Existing latest files and their distinct contents."""
     g, f, b = _tables(spark, root, "guarantees", "guarantee_files", "attachment_blobs")
-    return SN.unique_content(f, g, ST.store_index(b), ST.store_hashes(b))
+    return SN.unique_content(f, g, ST.store_index(b), b)
 
 
 def storage_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -78,7 +78,7 @@ def storage_totals(spark: SparkSession, root: str) -> DataFrame:
 def attachment_audit(spark: SparkSession, root: str) -> DataFrame:
     """The store audited against the latest manifests, one row per metric."""
     g, f, b = _tables(spark, root, "guarantees", "guarantee_files", "attachment_blobs")
-    return SN.attachment_audit(f, g, ST.store_index(b), ST.store_hashes(b))
+    return SN.attachment_audit(f, g, ST.store_index(b), b)
 
 
 def attachment_census(spark: SparkSession, root: str) -> DataFrame:

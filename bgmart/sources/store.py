@@ -56,30 +56,6 @@ def store_index(blobs: DataFrame) -> DataFrame:
     )
 
 
-def store_hashes(blobs: DataFrame) -> DataFrame:
-    """(rel_path, content_sha256) of non-empty stored files.
-
-    The digest is computed in the scan stage, so only 64-character hashes,
-    never file bytes, cross a shuffle.
-    """
-    return (
-        blobs.filter(F.col("length") > 0)
-        .select(
-            store_relative_path("path").alias("rel_path"),
-            "path",
-            F.sha2("content", 256).alias("content_sha256"),
-        )
-        .filter(F.col("rel_path").isNotNull())
-        .groupBy("rel_path")
-        .agg(F.min_by("content_sha256", "path").alias("content_sha256"))
-    )
-
-
-def fingerprint_files(blobs: DataFrame) -> DataFrame:
-    """Lower-case hex SHA-256 of every non-empty stored file: (path, sha256)."""
-    return blobs.filter(F.col("length") > 0).select("path", F.sha2("content", 256).alias("sha256"))
-
-
 PDF_PAGE = r"/Type\s*/Page(?![A-Za-z0-9])"
 
 
@@ -96,6 +72,40 @@ def pdf_page_objects(content) -> "F.Column":
     return F.when(readable, pages.cast("int"))
 
 
+# Largest number of store names sent to every task to pick files before hashing.
+HASH_BROADCAST_LIMIT = 1_000_000
+
+
+def hashes_of(blobs: DataFrame, keys: DataFrame, limit: int = HASH_BROADCAST_LIMIT) -> DataFrame:
+    """(rel_path, content_sha256, pdf_pages) of the non-empty stored files named in `keys.rel_path`.
+
+    The wanted names are counted first. Up to `limit` names, they are
+    broadcast and the store scan keeps only those files, so only they are
+    read into a hash. Beyond it, every file is hashed in the scan stage and
+    the names are matched by a shuffle join of hashes. In both cases no file
+    bytes cross a shuffle.
+    """
+    wanted = keys.select("rel_path").filter(F.col("rel_path").isNotNull()).distinct()
+    base = blobs.filter(F.col("length") > 0).select(
+        store_relative_path("path").alias("rel_path"), "path", "content")
+    small = wanted.count() <= limit
+    if small:
+        base = base.join(F.broadcast(wanted), "rel_path", "left_semi")
+    hashed = base.select(
+        "rel_path", "path",
+        F.struct(F.sha2("content", 256).alias("h"), pdf_page_objects("content").alias("p")).alias("s"),
+    )
+    if not small:
+        hashed = hashed.join(wanted, "rel_path", "left_semi")
+    return hashed.groupBy("rel_path").agg(F.min_by("s", "path").alias("s")).select(
+        "rel_path", F.col("s.h").alias("content_sha256"), F.col("s.p").alias("pdf_pages"))
+
+
+def fingerprint_files(blobs: DataFrame) -> DataFrame:
+    """Lower-case hex SHA-256 of every non-empty stored file: (path, sha256)."""
+    return blobs.filter(F.col("length") > 0).select("path", F.sha2("content", 256).alias("sha256"))
+
+
 def count_pdf_pages(blobs: DataFrame) -> DataFrame:
     """Pages of every non-empty stored '.pdf' file (any case); other or uncountable files get null."""
     is_pdf = F.lower(F.col("path")).endswith(".pdf")
