@@ -124,16 +124,22 @@ def selected_document_meta(chosen: DataFrame) -> DataFrame:
     )
 
 
+def _sql_text(value: str) -> str:
+    """A SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _priority_pick(section: str, labels: list[str]):
-    """Struct (priority, ordinal, label, value) of the highest-priority present label, lowest ordinal on ties."""
-    prio = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("field_name"))
-    match = (F.col("section") == section) & F.col("field_name").isin(labels)
-    return F.min(
-        F.when(
-            match,
-            F.struct(prio.alias("p"), F.col("ordinal").alias("o"), F.col("field_name").alias("label"),
-                     F.col("field_value").alias("value")),
-        )
+    """Struct (priority, ordinal, label, value) of the highest-priority present label, lowest ordinal on ties.
+
+    Written as one SQL expression so that building a plan with many picks
+    costs one parse per pick.
+    """
+    names = ", ".join(_sql_text(x) for x in labels)
+    return F.expr(
+        f"min(CASE WHEN section = {_sql_text(section)} AND field_name IN ({names}) "
+        f"THEN named_struct('p', array_position(array({names}), field_name), 'o', ordinal, "
+        f"'label', field_name, 'value', field_value) END)"
     )
 
 
@@ -148,9 +154,10 @@ def pick_attributes(latest_attrs: DataFrame, section: str = config.SECTION_BANK,
 
 
 def _prefix_pick(section: str, prefix: str):
-    match = (F.col("section") == section) & F.col("field_name").startswith(prefix)
-    return F.min(F.when(match, F.struct(F.col("ordinal").alias("o"), F.col("field_name").alias("label"),
-                                        F.col("field_value").alias("value"))))
+    return F.expr(
+        f"min(CASE WHEN section = {_sql_text(section)} AND startswith(field_name, {_sql_text(prefix)}) "
+        f"THEN named_struct('o', ordinal, 'label', field_name, 'value', field_value) END)"
+    )
 
 
 def pick_by_prefix(latest_attrs: DataFrame, section: str = config.SECTION_TERMS, prefix: str = config.AMOUNT_PREFIX) -> DataFrame:
