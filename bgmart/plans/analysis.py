@@ -59,8 +59,9 @@ def build_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dataset_overview(spark: SparkSession, root: str) -> DataFrame:
-    """Overview metrics of the unfiltered datamart."""
-    return PR.dataset_overview(datamart(spark, root))
+    """Overview metrics of the unfiltered datamart (read once from its materialised copy)."""
+    return PR.dataset_overview(features(spark, root).drop(
+        "duration_days", "issue_year", "start_year", "end_year", "file_size_mb"))
 
 
 def column_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -69,8 +70,8 @@ def column_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def histogram(spark: SparkSession, root: str) -> DataFrame:
-    """Fifty-bin histogram of the datamart amount."""
-    return PR.histogram(datamart(spark, root), "sum", 50, log10=False)
+    """Fifty-bin histogram of the datamart amount (bounds and counts read one materialised copy)."""
+    return PR.histogram(features(spark, root), "sum", 50, log10=False)
 
 
 def yearly_counts(spark: SparkSession, root: str) -> DataFrame:
