@@ -101,31 +101,48 @@ def number_rows(df: DataFrame, order: list[str], name: str = "position", partiti
     ).drop("_part", "_local", "_offset")
 
 
-def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> DataFrame:
-    """Exact, linearly interpolated quantiles of a column's non-null values, as one row q_<p>.
-
-    The values are ranked by `number_rows` (range partitions, no single-task
-    gather), then only the two ranks around each quantile are read. Unlike a
-    global `percentile`, nothing holds one counter per distinct value in a
-    single buffer.
+def _quantile_name(p: float) -> str:
+    return f"q_{str(p).replace('.', '_')}"
+
+
+def exact_column_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> DataFrame:
+    """Exact, linearly interpolated quantiles of several columns' non-null values: (column_name, q_<p>...).
+
+    All columns are ranked in one pass: the values are unpivoted to
+    (column_name, x) and numbered by `number_rows` in that order (range
+    partitions, no single-task gather), so a column's rank is its position
+    minus the column's first position. A random tie-breaker spreads a value
+    repeated by a large share of the rows over several range partitions.
+    Only the two ranks around each quantile are then read, by a partial
+    aggregation per column. Nothing is counted on the driver, and unlike a
+    global `percentile` no buffer holds one counter per distinct value.
+    Columns without values get a row of nulls.
     """
-    values = df.select(F.col(col).cast("double").alias("x")).filter(F.col("x").isNotNull())
-    ranked = number_rows(values, ["x"], "pos")
-    n = ranked.count()
     spark = df.sparkSession
-    names = [f"q_{str(p).replace('.', '_')}" for p in probs]
-    if n == 0:
-        return spark.createDataFrame([tuple(None for _ in probs)], ", ".join(f"{nm} double" for nm in names))
-    needed, exprs = set(), []
-    for p, name in zip(probs, names):
-        h = (n - 1) * p
-        lo, frac = int(h), h - int(h)
-        hi = min(lo + 1, n - 1)
-        needed.update({lo + 1, hi + 1})
-        x_lo = F.max(F.when(F.col("pos") == lo + 1, F.col("x")))
-        x_hi = F.max(F.when(F.col("pos") == hi + 1, F.col("x")))
-        exprs.append((x_lo + F.lit(frac) * (x_hi - x_lo)).alias(name))
-    return ranked.filter(F.col("pos").isin(sorted(needed))).agg(*exprs)
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("x"))
+                      for c in cols])
+    values = df.select(F.inline(cells)).filter(F.col("x").isNotNull()).withColumn("_tie", F.rand(17))
+    ranked = number_rows(values, ["column_name", "x", "_tie"], "pos")
+    # One row per column: a bound known before the job runs, so it is broadcast.
+    spans = ranked.groupBy("column_name").agg(F.min("pos").alias("_first"), F.count("*").alias("_n"))
+    rows = ranked.join(F.broadcast(spans), "column_name").withColumn("_r", F.col("pos") - F.col("_first") + 1)
+    exprs = []
+    for p in probs:
+        h = (F.col("_n") - 1).cast("double") * F.lit(p)
+        lo = F.floor(h)
+        hi = F.least(lo + 1, F.col("_n") - 1)
+        x_lo = F.max(F.when(F.col("_r") == lo + 1, F.col("x")))
+        x_hi = F.max(F.when(F.col("_r") == hi + 1, F.col("x")))
+        frac = F.max(h - lo)
+        exprs.append((x_lo + frac * (x_hi - x_lo)).alias(_quantile_name(p)))
+    per_column = rows.groupBy("column_name").agg(*exprs)
+    names = spark.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(per_column, "column_name", "left")
+
+
+def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> DataFrame:
+    """Exact, linearly interpolated quantiles of one column's non-null values, as one row q_<p>."""
+    return exact_column_quantiles(df, [col], probs).drop("column_name")
 
 
 def recollect_worklist(spark: SparkSession, guarantees: DataFrame, start: int, end: int, max_ids: int,

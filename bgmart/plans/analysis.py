@@ -123,19 +123,18 @@ def distinct_values(spark: SparkSession, root: str) -> DataFrame:
 def chosen_pdf_pages(spark: SparkSession, root: str, rows: DataFrame | None = None) -> DataFrame:
     """Page count of every filtered row whose chosen file is a PDF; null when uncountable.
 
-    Pages are counted in the scan of the store, so only (name, count) pairs
-    reach the join with the chosen files.
+    Only the chosen PDFs are read from the store (`hashes_of` keeps the scan
+    to the named files behind a checked broadcast), and pages are counted in
+    the scan stage, so only (name, count) pairs reach the join.
     """
     from bgmart.functions.text import file_extension, store_relative_path
-    from bgmart.sources.store import pdf_page_objects
+    from bgmart.sources.store import hashes_of
 
     rows = rows if rows is not None else filtered(spark, root)
     pdfs = rows.filter(file_extension("stored_filename", "alnum") == "pdf").select(
         "id", store_relative_path("stored_path").alias("rel_path"))
     blobs = read_table(spark, root, "attachment_blobs")
-    pages = blobs.filter(F.col("length") > 0).select(
-        store_relative_path("path").alias("rel_path"), "path", pdf_page_objects("content").alias("page_count")
-    ).groupBy("rel_path").agg(F.min_by("page_count", "path").alias("page_count"))
+    pages = hashes_of(blobs, pdfs).select("rel_path", F.col("pdf_pages").alias("page_count"))
     return pdfs.join(pages, "rel_path", "left").select("id", "page_count")
 
 
@@ -207,27 +206,25 @@ def analysis_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def describe_columns(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Count, mean, sample std, min, exact quartiles and max per numeric column.
+    """Count, mean, sample std, min, exact quartiles and max per numeric column, in column order.
 
-    Moments come from one aggregation; quartiles from the distributed exact
-    ranking of each column, so no column's values gather in one task.
+    The columns are unpivoted once: moments come from one partial aggregation
+    by column, quartiles from one distributed ranking of all columns
+    (`exact_column_quantiles`), so no column's values gather in one task.
     """
-    from bgmart.operators.history import exact_quantiles
+    from bgmart.operators.history import exact_column_quantiles
 
     cols = cols or ["sum", "duration_days", "file_size_mb"]
-    parts = []
-    for c in cols:
-        x = F.col(c).cast("double")
-        moments = df.agg(F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
-                         F.min(x).alias("min"), F.max(x).alias("max"))
-        q = exact_quantiles(df, c, [0.25, 0.5, 0.75]).select(F.struct("q_0_25", "q_0_5", "q_0_75")).scalar()
-        parts.append(moments.select(
-            F.lit(c).alias("column_name"), "count", "mean", "std", "min",
-            q["q_0_25"].alias("p25"), q["q_0_5"].alias("p50"), q["q_0_75"].alias("p75"), "max"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    cells = F.array(*[F.struct(F.lit(i).alias("position"), F.lit(c).alias("column_name"),
+                               F.col(c).cast("double").alias("x")) for i, c in enumerate(cols)])
+    x = F.col("x")
+    moments = df.select(F.inline(cells)).groupBy("position", "column_name").agg(
+        F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
+        F.min(x).alias("min"), F.max(x).alias("max"))
+    q = exact_column_quantiles(df, cols, [0.25, 0.5, 0.75])
+    return moments.join(q, "column_name", "left").orderBy("position").select(
+        "column_name", "count", "mean", "std", "min",
+        F.col("q_0_25").alias("p25"), F.col("q_0_5").alias("p50"), F.col("q_0_75").alias("p75"), "max")
 
 
 # Reference SQL (DuckDB, tables registered as views under their names) stating

@@ -61,3 +61,27 @@ def test_missing_id_column_is_reported(spark):
         H.column_mapping(df, required=("id",))
     mapping = H.column_mapping(spark.createDataFrame([(1, 2)], "` ID ` long, `Run_Id ` long"), ("id", "run_id"))
     assert [m[2] for m in mapping] == ["id", "run_id"]
+
+
+def test_exact_column_quantiles_match_linear_interpolation(spark):
+    import numpy as np
+
+    # A hot repeated value (a third of the rows), ties, nulls and a column with no values.
+    a = [0.0] * 400 + [float(i % 97) for i in range(800)] + [None] * 30
+    b = [float(i) * 1.5 for i in range(len(a) - 1)] + [None]
+    rows = [(x, y, None) for x, y in zip(a, b)]
+    df = spark.createDataFrame(rows, "a double, b double, c double").repartition(7)
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    out = {r["column_name"]: r for r in H.exact_column_quantiles(df, ["a", "b", "c"], probs).collect()}
+    for name, values in (("a", a), ("b", b)):
+        kept = np.array([v for v in values if v is not None])
+        for p in probs:
+            got = out[name][f"q_{str(p).replace('.', '_')}"]
+            assert got == pytest.approx(float(np.percentile(kept, p * 100)), abs=1e-9)
+    assert all(out["c"][f"q_{str(p).replace('.', '_')}"] is None for p in probs)
+
+
+def test_exact_quantiles_of_one_value(spark):
+    df = spark.createDataFrame([(5.0,), (None,)], "x double")
+    row = H.exact_quantiles(df, "x", [0.25, 0.5]).collect()[0]
+    assert (row["q_0_25"], row["q_0_5"]) == (5.0, 5.0)
