@@ -93,6 +93,11 @@ def outlier_filtered(wide_features: DataFrame, col: str = "duration_days"):
 def build_dataset(wide_features: DataFrame, drop_outliers: bool = True) -> DataFrame:
     """Complete datamart rows of domestic legal entities, as the 13-column dataset."""
     rows = outlier_filtered(wide_features)[0] if drop_outliers else wide_features
+    return dataset_columns(rows)
+
+
+def dataset_columns(rows: DataFrame) -> DataFrame:
+    """Domestic legal entities' rows with the dataset's 13 columns, rows with any null dropped."""
     out = rows.filter(F.col("pcpl_type") == config.DOMESTIC_LEGAL_ENTITY).withColumn(
         "currency", V.currency_name("currency_from_value")
     )

@@ -7,6 +7,8 @@ left after the range and IQR filters on duration.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,11 @@ from bgmart.operators import snapshot as SN
 from bgmart.operators.datamart import wide_columns
 from bgmart.plans.consolidate import DATAMART_SQL, datamart
 from bgmart.session import materialize, scratch_dir
+from bgmart.sources import sinks as SK
 from bgmart.sources.tables import read_table
 
+LOG = logging.getLogger(__name__)
+
 
 def features(spark: SparkSession, root: str) -> DataFrame:
     """Datamart rows with duration, years and file size, materialised once for the steps that reuse them."""
@@ -36,15 +41,36 @@ def derive_features(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def write_filter_report(spark: SparkSession, reports: dict[str, DataFrame], out: str) -> DataFrame:
+    """Writes the outlier filters' one-row reports as one (filter, lower, upper, removed) table and logs it.
+
+    Each report is a single row, so reading the written table back to the
+    log moves a handful of values to the driver.
+    """
+    parts = [r.select(F.lit(name).alias("filter"), F.col("lower").cast("double"), F.col("upper").cast("double"),
+                      F.col("removed").cast("long")) for name, r in reports.items()]
+    table = parts[0]
+    for p in parts[1:]:
+        table = table.unionByName(p)
+    table.coalesce(1).write.mode("overwrite").parquet(out)
+    written = spark.read.parquet(out)
+    for row in written.collect():
+        LOG.info("%s filter: bounds [%s, %s], %d rows removed", row["filter"], row["lower"], row["upper"], row["removed"])
+    return written
+
+
 def filter_range(spark: SparkSession, root: str) -> DataFrame:
-    """Rows whose duration is null or within [0, 10000] days."""
-    kept, _ = CU.filter_range(features(spark, root))
+    """Rows whose duration is null or within [0, 10000] days; the rows removed are reported."""
+    kept, report = CU.filter_range(features(spark, root))
+    write_filter_report(spark, {"range": report}, scratch_dir(spark, "filter-report"))
     return kept.select("id", "duration_days")
 
 
 def filter_iqr(spark: SparkSession, root: str) -> DataFrame:
-    """Rows kept after the range filter and the 1.5-IQR filter on duration."""
-    return filtered(spark, root).select("id", "duration_days")
+    """Rows kept after the range filter and the 1.5-IQR filter on duration; bounds and removals are reported."""
+    kept, range_report, iqr_report = CU.outlier_filtered(features(spark, root))
+    write_filter_report(spark, {"range": range_report, "iqr": iqr_report}, scratch_dir(spark, "filter-report"))
+    return kept.select("id", "duration_days")
 
 
 def approx_duration_quartiles(spark: SparkSession, root: str) -> DataFrame:
@@ -53,11 +79,26 @@ def approx_duration_quartiles(spark: SparkSession, root: str) -> DataFrame:
     return CU.approx_quartiles(kept)
 
 
-def build_dataset(spark: SparkSession, root: str) -> DataFrame:
-    """The 13-column labelled dataset."""
+def dataset(spark: SparkSession, root: str) -> DataFrame:
+    """The 13-column labelled dataset as a lazy plan, nothing written."""
     return CU.build_dataset(features(spark, root), drop_outliers=True)
 
 
+def build_dataset(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The 13-column labelled dataset, written as Parquet and as CSV with a header.
+
+    The outlier filters' bounds and removals are reported first (as
+    `filter_report`); everything goes under `out` (default: a fresh folder of
+    the shared checkpoint root). The returned rows are read from the written copy.
+    """
+    feats = features(spark, root)
+    kept, range_report, iqr_report = CU.outlier_filtered(feats)
+    out = out or scratch_dir(spark, "dataset")
+    write_filter_report(spark, {"range": range_report, "iqr": iqr_report}, f"{out}/filter_report")
+    rows = CU.dataset_columns(kept)
+    return SK.write_with_csv(spark, {"dataset": rows}, out)["dataset"]
+
+
 def dataset_overview(spark: SparkSession, root: str) -> DataFrame:
     """Overview metrics of the unfiltered datamart (read once from its materialised copy)."""
     return PR.dataset_overview(features(spark, root).drop(
@@ -81,7 +122,7 @@ def yearly_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def empty_string_audit(spark: SparkSession, root: str) -> DataFrame:
     """Empty-string cells per text column of the dataset."""
-    return PR.empty_string_audit(build_dataset(spark, root))
+    return PR.empty_string_audit(dataset(spark, root))
 
 
 def value_counts(spark: SparkSession, root: str) -> DataFrame:

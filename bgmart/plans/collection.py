@@ -78,9 +78,24 @@ def recollect_worklist(spark: SparkSession, root: str) -> DataFrame:
     return H.recollect_worklist(spark, g, start, end, 1000, 3)
 
 
-def field_catalogue(spark: SparkSession, root: str) -> DataFrame:
-    """Sorted labels seen per section."""
-    return H.field_catalogue(read_table(spark, root, "attributes"))
+def field_catalogue(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Sorted labels seen per section, kept as a catalogue that each run is merged into.
+
+    The catalogue of every run before the newest is written first; the
+    newest run's labels are then merged into it and the result is written
+    under the newest run_id, as an ingest does after writing a run. The
+    returned catalogue covers all runs. It is written at `path` (default: a
+    fresh folder of the shared checkpoint root).
+    """
+    a = read_table(spark, root, "attributes")
+    newest = a.agg(F.max("run_id")).first()[0]
+    path = path or f"{scratch_dir(spark, 'catalogue')}/field_catalogue"
+    if newest is None:
+        return refresh_catalogue(spark, a, path, 0).drop("run_id")
+    earlier = a.filter(F.col("run_id") < newest)
+    if not earlier.isEmpty():
+        refresh_catalogue(spark, earlier, path, int(newest) - 1)
+    return refresh_catalogue(spark, a.filter(F.col("run_id") == newest), path, int(newest)).drop("run_id")
 
 
 def lookup_records(spark: SparkSession, root: str) -> DataFrame:
@@ -273,7 +288,7 @@ def ingest(spark: SparkSession, landing: DataFrame, responses: DataFrame, blobs:
 
 
 def refresh_catalogue(spark: SparkSession, attributes: DataFrame, path: str, run_id: int) -> DataFrame:
-    """Merges a run's labels into the newest earlier catalogue and writes it as JSON under run_id."""
+    """Merges a run's labels into the newest earlier catalogue, writes it as JSON under run_id and returns it."""
     from bgmart.sources.tables import _exists
 
     previous = None
@@ -282,7 +297,8 @@ def refresh_catalogue(spark: SparkSession, attributes: DataFrame, path: str, run
         previous = stored.filter(F.col("run_id") == stored.filter(F.col("run_id") < run_id).select(F.max("run_id")).scalar())
     merged = H.field_catalogue(attributes, previous).withColumn("run_id", F.lit(run_id).cast("long"))
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").json(path)
-    return merged
+    written = spark.read.schema("section string, fields array<string>, run_id long").json(path)
+    return written.filter(F.col("run_id") == run_id).select("section", "fields", "run_id")
 
 
 def ingest_landed_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -310,7 +326,7 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def export_table(spark: SparkSession, root: str) -> DataFrame:
     """Exports the snapshot tables, the datamart and the dataset; returns what each file holds."""
-    from bgmart.plans.analysis import build_dataset
+    from bgmart.plans.analysis import dataset
     from bgmart.plans.consolidate import build_wide_table
 
     g, a, f, b = (read_table(spark, root, n) for n in ("guarantees", "attributes", "guarantee_files", "attachment_blobs"))
@@ -321,7 +337,7 @@ def export_table(spark: SparkSession, root: str) -> DataFrame:
         "attributes_latest": (attrs, ("csv",)),
         "files_latest": (file_rows.filter("file_exists"), ("csv",)),
         "wide_analytical_latest": (build_wide_table(spark, root), ("csv", "parquet")),
-        "dataset": (build_dataset(spark, root), ("csv",)),
+        "dataset": (dataset(spark, root), ("csv",)),
     }
     reports = []
     for name, (df, formats) in targets.items():

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from bgmart import config
 from bgmart.operators import datamart as DM
 from bgmart.operators import snapshot as SN
+from bgmart.session import scratch_dir
+from bgmart.sources import sinks as SK
 from bgmart.sources import store as ST
 from bgmart.sources.tables import read_table
 
@@ -26,11 +28,23 @@ def latest_per_id(spark: SparkSession, root: str) -> DataFrame:
     return SN.latest_per_id(g).select("id", "run_id", "status")
 
 
-def snapshot_latest(spark: SparkSession, root: str) -> DataFrame:
-    """Latest guarantees row of every id (the snapshot's first table)."""
+def snapshot_latest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes the latest-version snapshot and returns its guarantees table.
+
+    The three snapshot tables (latest guarantees rows, their attributes, their
+    files with file_exists) are written as Parquet and exported as CSV with a
+    header, warnings as JSON array text, under `out` (default: a fresh folder
+    of the shared checkpoint root). The returned rows are read from the
+    written copy.
+    """
     g, a, f, b = _tables(spark, root, "guarantees", "attributes", "guarantee_files", "attachment_blobs")
-    latest, _, _ = SN.snapshot_tables(g, a, f, ST.store_index(b))
-    return latest.select(*SN.GUARANTEE_COLUMNS)
+    latest, attrs, files = SN.snapshot_tables(g, a, f, ST.store_index(b))
+    written = SK.write_with_csv(spark, {
+        "guarantees_latest": latest.select(*SN.GUARANTEE_COLUMNS),
+        "attributes_latest": attrs,
+        "files_latest": files,
+    }, out or scratch_dir(spark, "snapshot"))
+    return written["guarantees_latest"]
 
 
 def align_to_latest(spark: SparkSession, root: str) -> DataFrame:
