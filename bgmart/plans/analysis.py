@@ -12,6 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bgmart import schemas
 from bgmart.operators import curation as CU
 from bgmart.operators import profiling as PR
 from bgmart.operators import snapshot as SN
@@ -326,3 +327,61 @@ UNION ALL
 SELECT CAST((SELECT count(*) FROM r WHERE rank <= 9) + 1 AS INTEGER), 'Other', CAST(sum(count) AS BIGINT)
 FROM r WHERE rank > 9 HAVING sum(count) > 0
 """
+
+TOP_N_WITH_OTHER_SQL = f"""
+WITH v AS (SELECT CAST(bank_name AS VARCHAR) AS label FROM ({IQR_KEPT_SQL}) WHERE bank_name IS NOT NULL),
+c AS (SELECT label, count(*) AS count FROM v GROUP BY label),
+r AS (SELECT row_number() OVER (ORDER BY count DESC, label) AS rank, label, count FROM c)
+SELECT CAST(rank AS INTEGER) AS rank, label, count FROM r WHERE rank <= 12
+UNION ALL
+SELECT CAST((SELECT count(*) FROM r WHERE rank <= 12) + 1 AS INTEGER), 'Other', CAST(sum(count) AS BIGINT)
+FROM r WHERE rank > 12 HAVING sum(count) > 0
+"""
+
+TOP_K_SQL = rf"""
+WITH e AS (SELECT '.' || lower(nullif(regexp_extract(stored_filename, '\.([A-Za-z0-9]+)$', 1), '')) AS extension
+           FROM ({IQR_KEPT_SQL})),
+c AS (SELECT extension, count(*) AS count FROM e WHERE extension IS NOT NULL GROUP BY extension),
+r AS (SELECT row_number() OVER (ORDER BY count DESC, extension) AS rank, extension, count FROM c)
+SELECT CAST(rank AS INTEGER) AS rank, extension, count FROM r WHERE rank <= 15
+"""
+
+YEARLY_COUNTS_SQL = f"""
+WITH k AS ({IQR_KEPT_SQL}),
+y AS (SELECT 'issue_date' AS field, year(issue_date) AS year FROM k
+      UNION ALL SELECT 'start_date', year(start_date) FROM k
+      UNION ALL SELECT 'end_date', year(end_date) FROM k)
+SELECT field, CAST(year AS INTEGER) AS year, count(*) AS count FROM y WHERE year IS NOT NULL GROUP BY field, year
+"""
+
+DISTINCT_VALUES_SQL = rf"""
+SELECT DISTINCT bank_inn, bank_name FROM ({IQR_KEPT_SQL})
+WHERE NOT regexp_matches(coalesce(stored_filename, ''), '\.[^.]+$')
+"""
+
+DATASET_TEXT_COLUMNS = ["bank_inn", "bank_name", "pcpl_inn", "bene_inn", "currency", "ikz", "stored_filename",
+                        "stored_path"]
+
+EMPTY_STRING_AUDIT_SQL = f"WITH d AS ({BUILD_DATASET_SQL})\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} = '') AS count FROM d" for c in DATASET_TEXT_COLUMNS
+)
+
+COLUMN_PROFILE_SQL = f"WITH w AS ({DATAMART_SQL})\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(\"{c}\") AS non_null, count(*) - count(\"{c}\") AS missing, "
+    f"round_even(100.0 * (count(*) - count(\"{c}\")) / count(*), 2) AS missing_pct, "
+    f"count(DISTINCT \"{c}\") AS n_unique FROM w"
+    for c, _ in schemas.WIDE_COLUMNS
+)
+
+HISTOGRAM_SQL = f"""
+WITH v AS (SELECT CAST(sum AS DOUBLE) AS v FROM ({DATAMART_SQL}) WHERE sum IS NOT NULL),
+s AS (SELECT min(v) AS lo0, max(v) AS hi0 FROM v),
+w AS (SELECT CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
+             CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM s WHERE lo0 IS NOT NULL),
+c AS (SELECT least(greatest(CAST(floor((v - lo) / ((hi - lo) / 50)) AS INTEGER) + 1, 1), 50) AS bin, count(*) AS n
+      FROM v, w GROUP BY 1),
+g AS (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 51))
+SELECT g.bin, lo + (g.bin - 1) * ((hi - lo) / 50) AS lo, lo + g.bin * ((hi - lo) / 50) AS hi,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS count
+FROM g CROSS JOIN w LEFT JOIN c ON c.bin = g.bin
+"""

@@ -495,3 +495,20 @@ SELECT r.id, r.file_index,
        ELSE 'DOWNLOADED' END AS download_status
 FROM download_responses r LEFT JOIN ex ON ex.id = r.id AND ex.file_index = r.file_index
 """
+
+ROLL_UP_FAILURES_SQL = """
+WITH g AS (SELECT DISTINCT * FROM guarantees),
+f AS (SELECT id, run_id, count(*) AS n, count(*) FILTER (WHERE starts_with(download_status, 'FAILED')) AS k
+      FROM (SELECT DISTINCT * FROM guarantee_files) GROUP BY id, run_id)
+SELECT g.run_id, g.id,
+  CASE WHEN coalesce(f.k, 0) > 0 AND f.k = f.n THEN 'ERROR'
+       WHEN coalesce(f.k, 0) > 0 AND g.status = 'OK' THEN 'PARTIAL' ELSE g.status END AS status,
+  CASE WHEN coalesce(f.k, 0) > 0
+       THEN list_append(coalesce(g.warnings, []::VARCHAR[]), 'Attachment failures: ' || f.k || '/' || f.n)
+       ELSE g.warnings END AS warnings
+FROM g LEFT JOIN f ON f.id = g.id AND f.run_id = g.run_id
+"""
+
+MIME_TYPE_SQL = "SELECT run_id, id, file_index, CASE lower(regexp_extract(stored_filename, '^.+(\\.[^.]+)$', 1))\n" + "\n".join(
+    f"  WHEN '{ext}' THEN '{mime}'" for ext, mime in config.MIME_TYPES.items()
+) + "\n  ELSE '' END AS mime_type\nFROM guarantee_files"

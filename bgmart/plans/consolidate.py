@@ -433,3 +433,11 @@ FROM raw
 """
 
 BUILD_WIDE_TABLE_SQL = f"SELECT * EXCLUDE (_size_bytes) FROM ({DATAMART_SQL})"
+
+APPLY_FALLBACKS_SQL = f"SELECT id, guarantee_number, sum, end_date FROM ({DATAMART_SQL})"
+
+EXTRACT_CURRENCY_SQL = f"""
+SELECT id, currency_symbol, currency_from_value,
+  CASE WHEN TRY_CAST(currency_from_value AS BIGINT) = 643 THEN 'RUB' END AS currency
+FROM ({DATAMART_SQL})
+"""

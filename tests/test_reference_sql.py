@@ -52,6 +52,17 @@ CASES = {
     "filter_range": (AN.filter_range, AN.FILTER_RANGE_SQL),
     "filter_iqr": (AN.filter_iqr, AN.FILTER_IQR_SQL),
     "build_dataset": (AN.build_dataset, AN.BUILD_DATASET_SQL),
+    "top_n_with_other": (AN.top_n_with_other, AN.TOP_N_WITH_OTHER_SQL),
+    "top_k": (AN.top_k, AN.TOP_K_SQL),
+    "yearly_counts": (AN.yearly_counts, AN.YEARLY_COUNTS_SQL),
+    "distinct_values": (AN.distinct_values, AN.DISTINCT_VALUES_SQL),
+    "empty_string_audit": (AN.empty_string_audit, AN.EMPTY_STRING_AUDIT_SQL),
+    "column_profile": (AN.column_profile, AN.COLUMN_PROFILE_SQL),
+    "histogram": (AN.histogram, AN.HISTOGRAM_SQL),
+    "apply_fallbacks": (CO.apply_fallbacks, CO.APPLY_FALLBACKS_SQL),
+    "extract_currency": (CO.extract_currency, CO.EXTRACT_CURRENCY_SQL),
+    "roll_up_failures": (CL.roll_up_failures, CL.ROLL_UP_FAILURES_SQL),
+    "mime_type": (CL.mime_type, CL.MIME_TYPE_SQL),
 }
 
 
