@@ -385,3 +385,20 @@ SELECT g.bin, lo + (g.bin - 1) * ((hi - lo) / 50) AS lo, lo + g.bin * ((hi - lo)
        CAST(coalesce(c.n, 0) AS BIGINT) AS count
 FROM g CROSS JOIN w LEFT JOIN c ON c.bin = g.bin
 """
+
+_WIDE_NAMES = [c for c, _ in schemas.WIDE_COLUMNS]
+
+DATASET_OVERVIEW_SQL = f"""
+WITH w AS ({DATAMART_SQL}),
+m AS (SELECT count(*)::DOUBLE AS rows, count(DISTINCT id)::DOUBLE AS distinct_ids, {len(_WIDE_NAMES)}.0 AS columns,
+        100.0 * ({" + ".join(f'count(*) FILTER (WHERE "{c}" IS NULL)' for c in _WIDE_NAMES)})
+          / (count(*) * {len(_WIDE_NAMES)}) AS mean_missing_pct,
+        100.0 * count(_size_bytes) / count(*) AS files_present_pct,
+        coalesce(sum(_size_bytes), 0) / 1073741824.0 AS total_gb,
+        avg(_size_bytes) / 1048576.0 AS mean_mb,
+        quantile_cont(_size_bytes::DOUBLE, 0.5) / 1048576.0 AS median_mb
+      FROM w)
+SELECT metric, round_even(value, 2) AS value FROM m
+UNPIVOT (value FOR metric IN (rows, distinct_ids, columns, mean_missing_pct, files_present_pct, total_gb, mean_mb,
+                              median_mb))
+"""

@@ -512,3 +512,7 @@ FROM g LEFT JOIN f ON f.id = g.id AND f.run_id = g.run_id
 MIME_TYPE_SQL = "SELECT run_id, id, file_index, CASE lower(regexp_extract(stored_filename, '^.+(\\.[^.]+)$', 1))\n" + "\n".join(
     f"  WHEN '{ext}' THEN '{mime}'" for ext, mime in config.MIME_TYPES.items()
 ) + "\n  ELSE '' END AS mime_type\nFROM guarantee_files"
+
+READ_ALL_RUNS_SQL = "SELECT run_id, id, status, general_url, documents_url, fetched_at, warnings, error FROM guarantees"
+
+WARNINGS_JSON_SQL = "SELECT run_id, id, coalesce(CAST(to_json(warnings) AS VARCHAR), '[]') AS warnings_json FROM guarantees"

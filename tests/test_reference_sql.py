@@ -63,6 +63,9 @@ CASES = {
     "extract_currency": (CO.extract_currency, CO.EXTRACT_CURRENCY_SQL),
     "roll_up_failures": (CL.roll_up_failures, CL.ROLL_UP_FAILURES_SQL),
     "mime_type": (CL.mime_type, CL.MIME_TYPE_SQL),
+    "dataset_overview": (AN.dataset_overview, AN.DATASET_OVERVIEW_SQL),
+    "read_all_runs": (CL.read_all_runs, CL.READ_ALL_RUNS_SQL),
+    "warnings_json": (CL.warnings_json, CL.WARNINGS_JSON_SQL),
 }
 
 
