@@ -32,18 +32,17 @@ def snapshot_latest(spark: SparkSession, root: str, out: str | None = None) -> D
     """Writes the latest-version snapshot and returns its guarantees table.
 
     The three snapshot tables (latest guarantees rows, their attributes, their
-    files with file_exists) are written as Parquet and exported as CSV with a
-    header, warnings as JSON array text, under `out` (default: a fresh folder
-    of the shared checkpoint root). The returned rows are read from the
-    written copy.
+    files with file_exists) are exported as CSV with a header, warnings as
+    JSON array text, under `out` (default: a fresh folder of the shared
+    checkpoint root). The guarantees table is also kept as Parquet, and the
+    returned rows are read from that written copy.
     """
     g, a, f, b = _tables(spark, root, "guarantees", "attributes", "guarantee_files", "attachment_blobs")
     latest, attrs, files = SN.snapshot_tables(g, a, f, ST.store_index(b))
-    written = SK.write_with_csv(spark, {
-        "guarantees_latest": latest.select(*SN.GUARANTEE_COLUMNS),
-        "attributes_latest": attrs,
-        "files_latest": files,
-    }, out or scratch_dir(spark, "snapshot"))
+    out = out or scratch_dir(spark, "snapshot")
+    SK.export_table(attrs, f"{out}/attributes_latest", ("csv",))
+    SK.export_table(files, f"{out}/files_latest", ("csv",))
+    written = SK.write_with_csv(spark, {"guarantees_latest": latest.select(*SN.GUARANTEE_COLUMNS)}, out)
     return written["guarantees_latest"]
 
 

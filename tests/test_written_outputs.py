@@ -14,6 +14,7 @@ from bgmart.plans import analysis as AN
 from bgmart.plans import collection as CL
 from bgmart.plans import consolidate as CO
 from bgmart.session import scratch_dir
+from bgmart.sources.store import store_index
 from bgmart.sources.tables import read_table
 
 ROOTS = ["sf0.001", "odd"]
@@ -24,19 +25,21 @@ def _csv(spark, path):
 
 
 @pytest.mark.parametrize("root_name", ROOTS)
-def test_snapshot_writes_three_tables_as_parquet_and_csv(spark, data_dir, root_name):
+def test_snapshot_exports_three_tables_as_csv(spark, data_dir, root_name):
     root = os.path.join(data_dir, root_name)
     out = scratch_dir(spark, "test-snapshot")
     latest = CO.snapshot_latest(spark, root, out)
     g = read_table(spark, root, "guarantees")
     assert latest.columns == SN.GUARANTEE_COLUMNS
     assert latest.count() == g.select("id").distinct().count()
-    for name in ("guarantees_latest", "attributes_latest", "files_latest"):
-        stored = spark.read.parquet(f"{out}/{name}.parquet")
-        assert _csv(spark, f"{out}/{name}.csv").count() == stored.count()
-    files = spark.read.parquet(f"{out}/files_latest.parquet")
+    expected = SN.snapshot_tables(g, read_table(spark, root, "attributes"), read_table(spark, root, "guarantee_files"),
+                                  store_index(read_table(spark, root, "attachment_blobs")))
+    for name, table in zip(("guarantees_latest", "attributes_latest", "files_latest"), expected):
+        assert _csv(spark, f"{out}/{name}.csv").count() == table.count()
+    assert spark.read.parquet(f"{out}/guarantees_latest.parquet").count() == latest.count()
+    files = _csv(spark, f"{out}/files_latest.csv")
     assert "file_exists" in files.columns
-    assert files.filter(F.col("stored_path") == "").filter("file_exists").count() == 0
+    assert files.filter(F.coalesce(F.col("stored_path"), F.lit("")) == "").filter("file_exists = 'true'").count() == 0
     warnings = _csv(spark, f"{out}/guarantees_latest.csv").select("warnings").collect()
     assert all(r["warnings"] is None or r["warnings"].startswith("[") for r in warnings)
 
