@@ -67,37 +67,53 @@ def column_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame
     ).orderBy(F.desc("missing"), "column_name")
 
 
-def histogram(df: DataFrame, col: str = "sum", bins: int = 50, log10: bool = False) -> DataFrame:
-    """Equal-width histogram over [min, max], last bin closed, empty bins kept.
-
-    When all values are equal the range is widened to [v - 0.5, v + 0.5]. The
-    bounds are one scalar subquery; counts are a partial aggregation by bin,
-    then left-joined from the `bins`-row list of bins.
+def histograms(df: DataFrame, specs: dict[str, tuple[str, int, bool]]) -> DataFrame:
+    """Several equal-width histograms of one table in one pass: (histogram, bin, lo, hi, count).
+
+    `specs` maps a histogram name to (column, bins, log10). Values are the
+    column's non-null values (in log mode only those > 0, then log10). Bins
+    split [min, max] into equal widths, the last closed; when all values are
+    equal the range is [v - 0.5, v + 0.5]; empty bins are kept. The values of
+    all histograms are unpivoted once; their bounds, one row per histogram,
+    are broadcast to the binning, and counts are a partial aggregation by
+    (histogram, bin) left-joined from the grid of bins. A histogram without
+    values has no rows.
     """
-    v = F.col(col).cast("double")
-    values = df.filter(v.isNotNull())
-    if log10:
-        values = values.filter(v > 0).select(F.log10(v).alias("v"))
-    else:
-        values = values.select(v.alias("v"))
-    stats = values.agg(F.struct(F.min("v").alias("lo"), F.max("v").alias("hi"))).scalar()
-    lo0, hi0 = stats["lo"], stats["hi"]
-    lo = F.when(lo0 == hi0, lo0 - F.lit(0.5)).otherwise(lo0)
-    hi = F.when(lo0 == hi0, hi0 + F.lit(0.5)).otherwise(hi0)
-    width = (hi - lo) / F.lit(bins)
-    binned = values.select(
-        F.least(F.greatest(F.floor((F.col("v") - lo) / width).cast("int") + 1, F.lit(1)), F.lit(bins)).alias("bin")
+    cells = []
+    for name, (col, _, log10) in specs.items():
+        v = F.col(f"`{col}`").cast("double")
+        cells.append(F.struct(F.lit(name).alias("histogram"),
+                              (F.when(v > 0, F.log10(v)) if log10 else v).alias("v")))
+    values = df.select(F.inline(F.array(*cells))).filter(F.col("v").isNotNull())
+    bins = F.create_map(*[x for name, (_, n, _) in specs.items() for x in (F.lit(name), F.lit(n))])
+    lo0, hi0 = F.col("lo0"), F.col("hi0")
+    bounds = values.groupBy("histogram").agg(F.min("v").alias("lo0"), F.max("v").alias("hi0")).select(
+        "histogram",
+        F.when(lo0 == hi0, lo0 - F.lit(0.5)).otherwise(lo0).alias("lo"),
+        F.when(lo0 == hi0, hi0 + F.lit(0.5)).otherwise(hi0).alias("hi"),
+        bins[F.col("histogram")].alias("bins"),
+    ).withColumn("width", (F.col("hi") - F.col("lo")) / F.col("bins"))
+    # One row per histogram: a bound known before the job runs, so it is broadcast.
+    b = F.broadcast(bounds)
+    binned = values.join(b, "histogram").select(
+        "histogram",
+        F.least(F.greatest(F.floor((F.col("v") - F.col("lo")) / F.col("width")).cast("int") + 1, F.lit(1)),
+                F.col("bins")).alias("bin"),
     )
-    counts = binned.groupBy("bin").agg(F.count("*").alias("count"))
-    spark = df.sparkSession
-    all_bins = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    out = all_bins.join(counts, "bin", "left").filter(lo0.isNotNull())
-    return out.select(
-        "bin",
-        (lo + (F.col("bin") - 1) * width).alias("lo"),
-        (lo + F.col("bin") * width).alias("hi"),
+    counts = binned.groupBy("histogram", "bin").agg(F.count("*").alias("count"))
+    grid = bounds.select("histogram", "lo", "width", F.explode(F.sequence(F.lit(1), F.col("bins"))).alias("bin"))
+    return grid.join(counts, ["histogram", "bin"], "left").select(
+        "histogram",
+        F.col("bin").cast("int").alias("bin"),
+        (F.col("lo") + (F.col("bin") - 1) * F.col("width")).alias("lo"),
+        (F.col("lo") + F.col("bin") * F.col("width")).alias("hi"),
         F.coalesce("count", F.lit(0)).cast("long").alias("count"),
-    ).orderBy("bin")
+    )
+
+
+def histogram(df: DataFrame, col: str = "sum", bins: int = 50, log10: bool = False) -> DataFrame:
+    """Equal-width histogram of one column over [min, max], last bin closed, empty bins kept (see `histograms`)."""
+    return histograms(df, {col: (col, bins, log10)}).drop("histogram").orderBy("bin")
 
 
 def yearly_counts(df: DataFrame, date_cols: list[str] | None = None) -> DataFrame:
@@ -132,28 +148,55 @@ def value_counts(df: DataFrame, col: str, keep_nulls: bool = False) -> DataFrame
     )
 
 
-def _ranked_top(counts: DataFrame, label: str, n: int) -> DataFrame:
-    """The n largest counts, ranked 1..n (ties by label); top-k is a per-partition heap, then a merge of n rows each."""
-    top = counts.orderBy(F.desc("count"), F.asc(label)).limit(n)
-    w = Window.orderBy(F.desc("count"), F.asc(label))
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), F.col(label).alias("label"), "count")
+def top_lists(values: DataFrame, specs: dict[str, tuple[int, bool]]) -> DataFrame:
+    """Several top lists in one aggregation: (list_name, rank, label, count).
+
+    `values` holds (list_name, label) rows; `specs` maps a list name to
+    (n, with_other). Non-null labels are counted per (list_name, label) by a
+    partial aggregation; each list keeps its n largest counts, ranked 1..n by
+    count descending, then label ascending. The rank filter plans as a
+    per-partition top-n before the shuffle, so no task holds more than n rows
+    per list from each partition. With `with_other`, rank n + 1 is labelled
+    'Other' and holds the count of the remaining labelled rows, when positive.
+    """
+    counts = values.filter(F.col("label").isNotNull()).groupBy("list_name", "label").agg(F.count("*").alias("count"))
+    limit = F.create_map(*[x for name, (n, _) in specs.items() for x in (F.lit(name), F.lit(n))])
+    w = Window.partitionBy("list_name").orderBy(F.desc("count"), F.asc("label"))
+    top = (
+        counts.withColumn("rank", F.row_number().over(w))
+        .filter(F.col("rank") <= F.lit(max(n for n, _ in specs.values())))
+        .filter(F.col("rank") <= limit[F.col("list_name")])
+    )
+    with_other = [name for name, (_, other) in specs.items() if other]
+    out = top.select("list_name", F.col("rank").cast("int").alias("rank"), "label", "count")
+    if with_other:
+        totals = counts.filter(F.col("list_name").isin(with_other)).groupBy("list_name").agg(
+            F.sum("count").alias("total"))
+        shown = top.groupBy("list_name").agg(F.sum("count").alias("shown"), F.count("*").alias("k"))
+        rest = totals.join(shown, "list_name").select(
+            "list_name", (F.col("k") + 1).cast("int").alias("rank"), F.lit("Other").alias("label"),
+            (F.col("total") - F.col("shown")).alias("count"),
+        ).filter(F.col("count") > 0)
+        out = out.unionByName(rest)
+    return out.select("list_name", "rank", "label", F.col("count").cast("long").alias("count"))
+
+
+def _labels(df: DataFrame, specs: dict[str, "F.Column"]) -> DataFrame:
+    """(list_name, label) rows of several label expressions of one table, unpivoted in one pass."""
+    cells = F.array(*[F.struct(F.lit(name).alias("list_name"), expr.cast("string").alias("label"))
+                      for name, expr in specs.items()])
+    return df.select(F.inline(cells))
 
 
 def top_n_with_other(df: DataFrame, col: str, n: int = 12, other: str = "Other") -> DataFrame:
     """The n most frequent non-null values, then one row labelled `other` with the remaining count, if positive."""
-    values = df.filter(F.col(col).isNotNull()).select(F.col(col).cast("string").alias("label"))
-    return _top_with_other(values, n, other)
+    return _top_with_other(_labels(df, {col: F.col(col)}).select("label"), n, other)
 
 
 def _top_with_other(values: DataFrame, n: int, other: str) -> DataFrame:
-    counts = values.groupBy("label").agg(F.count("*").alias("count"))
-    top = _ranked_top(counts, "label", n)
-    total = values.select(F.count("*")).scalar()
-    shown = top.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("shown"), F.count("*").alias("k"))
-    rest = shown.select(
-        (F.col("k") + 1).cast("int").alias("rank"), F.lit(other).alias("label"), (total - F.col("shown")).alias("count")
-    ).filter(F.col("count") > 0)
-    return top.unionByName(rest).select("rank", "label", F.col("count").cast("long").alias("count")).orderBy("rank")
+    tops = top_lists(values.select(F.lit("top").alias("list_name"), "label"), {"top": (n, True)})
+    return tops.select("rank", F.when(F.col("rank") > n, F.lit(other)).otherwise(F.col("label")).alias("label"),
+                       "count").orderBy("rank")
 
 
 def top_banks_by_label(attributes: DataFrame, n: int = 9, label: str = config.LABEL_BANK_SHORT_NAME) -> DataFrame:
@@ -167,13 +210,13 @@ def top_banks_by_label(attributes: DataFrame, n: int = 9, label: str = config.LA
 
 def top_k_extensions(df: DataFrame, k: int = 15, name_col: str = "stored_filename") -> DataFrame:
     """The k most common file extensions ('.' + lower-cased alphanumeric suffix), with no remainder row."""
-    ext = F.concat(F.lit("."), file_extension(name_col, "alnum"))
-    counts = df.select(ext.alias("extension")).filter(F.col("extension").isNotNull()).groupBy("extension").agg(
-        F.count("*").alias("count")
-    )
-    return _ranked_top(counts, "extension", k).select(
-        "rank", F.col("label").alias("extension"), F.col("count").cast("long").alias("count")
-    ).orderBy("rank")
+    tops = top_lists(_labels(df, {"extension": extension_label(name_col)}), {"extension": (k, False)})
+    return tops.select("rank", F.col("label").alias("extension"), "count").orderBy("rank")
+
+
+def extension_label(name_col: str = "stored_filename"):
+    """'.' plus the lower-cased final ASCII alphanumeric suffix of a file name, or null."""
+    return F.concat(F.lit("."), file_extension(name_col, "alnum"))
 
 
 def sample_at_most(df: DataFrame, n: int, key: str = "id", seed: int = 42) -> DataFrame:

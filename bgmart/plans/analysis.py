@@ -192,12 +192,14 @@ def describe_numeric(spark: SparkSession, root: str) -> DataFrame:
     return describe_columns(with_pages, ["sum", "duration_days", "file_size_mb", "page_count"])
 
 
-def _as_report(step: str, df: DataFrame, name_col: str, value_cols: list[str]) -> DataFrame:
-    """Rows of a partial report as (step, item, value) text triples."""
+def _as_report(step: str | None, df: DataFrame, name_col: str, value_cols: list[str],
+               step_col: str | None = None) -> DataFrame:
+    """Rows of a partial report as (step, item, value) text triples; `step_col` names the step per row."""
     cells = F.array(*[F.struct(F.lit(v).alias("k"), F.col(v).cast("string").alias("v")) for v in value_cols])
     item = F.col(name_col).cast("string") if name_col else F.lit(None).cast("string")
-    return df.select(item.alias("_item"), F.inline(cells)).select(
-        F.lit(step).alias("step"),
+    step_value = F.col(step_col) if step_col else F.lit(step)
+    return df.select(step_value.alias("_step"), item.alias("_item"), F.inline(cells)).select(
+        F.col("_step").alias("step"),
         F.concat_ws(".", F.array_compact(F.array("_item", "k"))).alias("item"),
         F.col("v").alias("value"),
     )
@@ -215,25 +217,31 @@ def analysis_report(spark: SparkSession, root: str) -> DataFrame:
     ranged, range_report = CU.filter_range(feats)
     kept, iqr_report = CU.filter_iqr(ranged)
     kept = materialize(kept, "filtered")
-    dataset = CU.build_dataset(feats, drop_outliers=True)
+    dataset = CU.dataset_columns(kept)
+    hist = PR.histograms(kept, {
+        "histogram_sum": ("sum", 50, False),
+        "histogram_log_sum": ("sum", 50, True),
+        "histogram_duration": ("duration_days", 50, False),
+        "histogram_log_size": ("file_size_mb", 50, True),
+    })
+    tops = PR.top_lists(PR._labels(kept, {
+        "top_banks": F.col("bank_name"),
+        "top_legal_forms": F.col("bene_type"),
+        "top_coverage": F.col("coverage_type"),
+        "top_regions": F.col("bene_region"),
+        "top_extensions": PR.extension_label("stored_filename"),
+    }), {"top_banks": (12, True), "top_legal_forms": (12, True), "top_coverage": (12, True),
+         "top_regions": (15, True), "top_extensions": (15, False)})
     parts = [
         _as_report("overview", PR.dataset_overview(wide), "metric", ["value"]),
         _as_report("range_filter", range_report, "", ["lower", "upper", "removed"]),
         _as_report("iqr_filter", iqr_report, "", ["lower", "upper", "removed"]),
         _as_report("column_profile", PR.column_profile(wide_columns(kept)), "column_name",
                    ["non_null", "missing", "missing_pct", "n_unique"]),
-        _as_report("histogram_sum", PR.histogram(kept, "sum", 50), "bin", ["lo", "hi", "count"]),
-        _as_report("histogram_log_sum", PR.histogram(kept, "sum", 50, log10=True), "bin", ["lo", "hi", "count"]),
-        _as_report("histogram_duration", PR.histogram(kept, "duration_days", 50), "bin", ["lo", "hi", "count"]),
-        _as_report("histogram_log_size", PR.histogram(kept, "file_size_mb", 50, log10=True), "bin",
-                   ["lo", "hi", "count"]),
+        _as_report(None, hist, "bin", ["lo", "hi", "count"], step_col="histogram"),
         _as_report("yearly_counts", PR.yearly_counts(kept).select(
             F.concat_ws(":", "field", "year").alias("k"), "count"), "k", ["count"]),
-        _as_report("top_banks", PR.top_n_with_other(kept, "bank_name", 12), "label", ["rank", "count"]),
-        _as_report("top_legal_forms", PR.top_n_with_other(kept, "bene_type", 12), "label", ["rank", "count"]),
-        _as_report("top_coverage", PR.top_n_with_other(kept, "coverage_type", 12), "label", ["rank", "count"]),
-        _as_report("top_regions", PR.top_n_with_other(kept, "bene_region", 15), "label", ["rank", "count"]),
-        _as_report("top_extensions", PR.top_k_extensions(kept, 15), "extension", ["rank", "count"]),
+        _as_report(None, tops, "label", ["rank", "count"], step_col="list_name"),
         _as_report("page_counts", PR.capped_counts(chosen_pdf_pages(spark, root, kept), "page_count", 10),
                    "bucket", ["count"]),
         _as_report("describe", describe_columns(kept), "column_name",
