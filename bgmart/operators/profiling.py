@@ -52,11 +52,15 @@ def column_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame
     """Per column: non_null, missing, missing_pct (2 decimals, half-even), n_unique as text; most-missing first."""
     columns = columns or [c for c in df.columns if not c.startswith("_")]
     cells = _unpivot_as_text(df, columns)
-    prof = cells.groupBy("column_name").agg(
-        F.count("value").alias("non_null"),
-        F.count_if(F.col("value").isNull()).alias("missing"),
-        F.count_distinct("value").alias("n_unique"),
-        F.count(F.lit(1)).alias("_rows"),
+    # Cells are counted per (column, value) first, so a value held by many rows
+    # collapses map-side; the per-column summary then reads one row per value.
+    per_value = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    filled = F.col("value").isNotNull()
+    prof = per_value.groupBy("column_name").agg(
+        F.coalesce(F.sum(F.when(filled, F.col("n"))), F.lit(0)).alias("non_null"),
+        F.coalesce(F.sum(F.when(~filled, F.col("n"))), F.lit(0)).alias("missing"),
+        F.count("value").alias("n_unique"),
+        F.sum("n").alias("_rows"),
     )
     return prof.select(
         "column_name",
