@@ -97,14 +97,17 @@ def unique_content(files: DataFrame, guarantees: DataFrame, store_idx: DataFrame
     )
 
 
-def _with_effective_hash(existing: DataFrame, blobs: DataFrame) -> DataFrame:
+def _with_effective_hash(existing: DataFrame, blobs: DataFrame, hash_if=None) -> DataFrame:
     """effective_sha256: the recorded hash, or the content hash of the stored file when blank.
 
-    Only the stored files of blank-hash rows are hashed (see `hashes_of`).
+    Only the stored files of blank-hash rows (that also meet `hash_if`, when
+    given) are hashed (see `hashes_of`).
     """
     from bgmart.sources.store import hashes_of
 
     blank = F.col("sha256").isNull() | (F.col("sha256") == F.lit(""))
+    if hash_if is not None:
+        blank = blank & hash_if
     keyed = existing.withColumn("_rel", F.when(blank, store_relative_path("stored_path")))
     store_hash = hashes_of(blobs, keyed.select(F.col("_rel").alias("rel_path")))
     joined = keyed.join(store_hash, keyed["_rel"] == store_hash["rel_path"], "left")
@@ -125,37 +128,41 @@ def storage_totals(file_stats: DataFrame) -> DataFrame:
 
 
 def attachment_audit(files: DataFrame, guarantees: DataFrame, store_idx: DataFrame, blobs: DataFrame) -> DataFrame:
-    """Store-against-manifest audit as (metric, value) rows, in one pass over the latest files.
+    """Store-against-manifest audit as (metric, value) rows, in one aggregation over the latest files.
 
     Metrics: files, existing, missing, total_bytes, downloaded_bytes,
     nonzero_files, distinct_hashes and duplicate_rows (existing rows whose
-    effective hash occurs more than once).
+    effective hash occurs more than once). Rows are grouped by the effective
+    hash of existing files (null for the others and for blank hashes), with
+    every total carried as a partial sum, so the null group and a hash shared
+    by many files collapse map-side; one global sum then gives all metrics.
     """
     stats = with_store_match(latest_files(files, guarantees), store_idx)
-    existing = _with_effective_hash(stats.filter("file_exists"), blobs)
-    per_hash = (
-        existing.filter(F.col("effective_sha256").isNotNull() & (F.col("effective_sha256") != ""))
-        .groupBy("effective_sha256")
-        .agg(F.count("*").alias("n"))
-        .agg(
-            F.count("*").alias("distinct_hashes"),
-            F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("duplicate_rows"),
-        )
-    )
-    totals = stats.agg(
-        F.count("*").alias("files"),
-        F.count_if("file_exists").alias("existing"),
-        (F.count("*") - F.count_if("file_exists")).alias("missing"),
-        F.coalesce(F.sum(F.when(F.col("file_exists"), F.col("size_bytes"))), F.lit(0)).alias("total_bytes"),
-        F.coalesce(
-            F.sum(F.when(F.col("file_exists") & (F.col("download_status") == "DOWNLOADED"), F.col("size_bytes"))),
-            F.lit(0),
-        ).alias("downloaded_bytes"),
-        F.count_if(F.col("file_exists") & (F.col("size_bytes") > 0)).alias("nonzero_files"),
+    rows = _with_effective_hash(stats, blobs, hash_if=F.col("file_exists"))
+    exists, size = F.col("file_exists"), F.col("size_bytes")
+    eff = F.col("effective_sha256")
+    key = F.when(exists & eff.isNotNull() & (eff != F.lit("")), eff)
+    per_hash = rows.groupBy(key.alias("h")).agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if(exists).alias("existing"),
+        F.sum(F.when(exists, size)).alias("total_bytes"),
+        F.sum(F.when(exists & (F.col("download_status") == "DOWNLOADED"), size)).alias("downloaded_bytes"),
+        F.count_if(exists & (size > 0)).alias("nonzero_files"),
     )
-    return metric_rows(totals, ["files", "existing", "missing", "total_bytes", "downloaded_bytes", "nonzero_files"]).unionByName(
-        metric_rows(per_hash, ["distinct_hashes", "duplicate_rows"])
+    h = F.col("h")
+    totals = per_hash.agg(
+        F.coalesce(F.sum("files"), F.lit(0)).alias("files"),
+        F.coalesce(F.sum("existing"), F.lit(0)).alias("existing"),
+        F.coalesce(F.sum(F.col("files") - F.col("existing")), F.lit(0)).alias("missing"),
+        F.coalesce(F.sum("total_bytes"), F.lit(0)).alias("total_bytes"),
+        F.coalesce(F.sum("downloaded_bytes"), F.lit(0)).alias("downloaded_bytes"),
+        F.coalesce(F.sum("nonzero_files"), F.lit(0)).alias("nonzero_files"),
+        F.count_if(h.isNotNull()).alias("distinct_hashes"),
+        F.coalesce(F.sum(F.when(h.isNotNull() & (F.col("existing") > 1), F.col("existing"))), F.lit(0))
+        .alias("duplicate_rows"),
     )
+    return metric_rows(totals, ["files", "existing", "missing", "total_bytes", "downloaded_bytes", "nonzero_files",
+                                "distinct_hashes", "duplicate_rows"])
 
 
 def metric_rows(one_row: DataFrame, metrics: list[str], value_type: str = "long") -> DataFrame:
