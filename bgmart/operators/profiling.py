@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bgmart import config
@@ -185,7 +185,7 @@ def top_lists(values: DataFrame, specs: dict[str, tuple[int, bool]]) -> DataFram
     return out.select("list_name", "rank", "label", F.col("count").cast("long").alias("count"))
 
 
-def _labels(df: DataFrame, specs: dict[str, "F.Column"]) -> DataFrame:
+def label_rows(df: DataFrame, specs: dict[str, Column]) -> DataFrame:
     """(list_name, label) rows of several label expressions of one table, unpivoted in one pass."""
     cells = F.array(*[F.struct(F.lit(name).alias("list_name"), expr.cast("string").alias("label"))
                       for name, expr in specs.items()])
@@ -194,7 +194,7 @@ def _labels(df: DataFrame, specs: dict[str, "F.Column"]) -> DataFrame:
 
 def top_n_with_other(df: DataFrame, col: str, n: int = 12, other: str = "Other") -> DataFrame:
     """The n most frequent non-null values, then one row labelled `other` with the remaining count, if positive."""
-    return _top_with_other(_labels(df, {col: F.col(col)}).select("label"), n, other)
+    return _top_with_other(label_rows(df, {col: F.col(col)}).select("label"), n, other)
 
 
 def _top_with_other(values: DataFrame, n: int, other: str) -> DataFrame:
@@ -214,11 +214,11 @@ def top_banks_by_label(attributes: DataFrame, n: int = 9, label: str = config.LA
 
 def top_k_extensions(df: DataFrame, k: int = 15, name_col: str = "stored_filename") -> DataFrame:
     """The k most common file extensions ('.' + lower-cased alphanumeric suffix), with no remainder row."""
-    tops = top_lists(_labels(df, {"extension": extension_label(name_col)}), {"extension": (k, False)})
+    tops = top_lists(label_rows(df, {"extension": extension_label(name_col)}), {"extension": (k, False)})
     return tops.select("rank", F.col("label").alias("extension"), "count").orderBy("rank")
 
 
-def extension_label(name_col: str = "stored_filename"):
+def extension_label(name_col: str = "stored_filename") -> Column:
     """'.' plus the lower-cased final ASCII alphanumeric suffix of a file name, or null."""
     return F.concat(F.lit("."), file_extension(name_col, "alnum"))
 

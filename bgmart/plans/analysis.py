@@ -224,7 +224,7 @@ def analysis_report(spark: SparkSession, root: str) -> DataFrame:
         "histogram_duration": ("duration_days", 50, False),
         "histogram_log_size": ("file_size_mb", 50, True),
     })
-    tops = PR.top_lists(PR._labels(kept, {
+    tops = PR.top_lists(PR.label_rows(kept, {
         "top_banks": F.col("bank_name"),
         "top_legal_forms": F.col("bene_type"),
         "top_coverage": F.col("coverage_type"),
