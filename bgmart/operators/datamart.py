@@ -191,7 +191,7 @@ def build_wide_table(guarantees: DataFrame, attributes: DataFrame, files: DataFr
     Every step derives from one latest-version frame, so the plan scans each
     table once per use and reuses the same exchanges.
     """
-    latest = snapshot.latest_per_id(guarantees).select("id", "run_id")
+    latest = snapshot.latest_keys(guarantees)
     attrs = attributes.join(latest, ["id", "run_id"], "left_semi").withColumn(
         "field_value", TX.blank_to_null("field_value"))
     grouped = revision_and_field_picks(attrs)
