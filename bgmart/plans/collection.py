@@ -325,19 +325,25 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_table(spark: SparkSession, root: str) -> DataFrame:
-    """Exports the snapshot tables, the datamart and the dataset; returns what each file holds."""
-    from bgmart.plans.analysis import dataset
-    from bgmart.plans.consolidate import build_wide_table
+    """Exports the snapshot tables, the datamart and the dataset; returns what each file holds.
+
+    The datamart is computed once, into its materialised feature table, and
+    both its exports and the dataset read that copy.
+    """
+    from bgmart import schemas
+    from bgmart.operators import curation as CU
+    from bgmart.plans.analysis import features
 
     g, a, f, b = (read_table(spark, root, n) for n in ("guarantees", "attributes", "guarantee_files", "attachment_blobs"))
     latest, attrs, file_rows = SN.snapshot_tables(g, a, f, ST.store_index(b))
+    feats = features(spark, root)
     out = scratch_dir(spark, "exports")
     targets = {
         "guarantees_latest": (latest, ("csv",)),
         "attributes_latest": (attrs, ("csv",)),
         "files_latest": (file_rows.filter("file_exists"), ("csv",)),
-        "wide_analytical_latest": (build_wide_table(spark, root), ("csv", "parquet")),
-        "dataset": (dataset(spark, root), ("csv",)),
+        "wide_analytical_latest": (feats.select(*[c for c, _ in schemas.WIDE_COLUMNS]), ("csv", "parquet")),
+        "dataset": (CU.build_dataset(feats, drop_outliers=True), ("csv",)),
     }
     reports = []
     for name, (df, formats) in targets.items():

@@ -71,3 +71,14 @@ def test_field_catalogue_is_merged_run_by_run_and_written(spark, data_dir, root_
     newest = a.agg(F.max("run_id")).first()[0]
     runs = {r["run_id"] for r in stored.select("run_id").distinct().collect()}
     assert newest in runs and runs <= {newest - 1, newest}
+
+
+@pytest.mark.parametrize("root_name", ROOTS)
+def test_exports_hold_the_datamart_dataset_and_snapshot(spark, data_dir, root_name):
+    root = os.path.join(data_dir, root_name)
+    rows = {(r["table_name"], r["format"]): r["rows"] for r in CL.export_table(spark, root).collect()}
+    wide = CO.build_wide_table(spark, root).count()
+    assert rows[("wide_analytical_latest", "csv")] == wide == rows[("wide_analytical_latest", "parquet")]
+    assert rows[("dataset", "csv")] == AN.dataset(spark, root).count()
+    g = read_table(spark, root, "guarantees")
+    assert rows[("guarantees_latest", "csv")] == g.select("id").distinct().count()
