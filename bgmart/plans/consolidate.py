@@ -374,7 +374,9 @@ def _pick_sql(name: str, section: str, labels: list[str]) -> str:
             f"FILTER (WHERE section = '{section}' AND field_name IN ({names})).v AS {name}")
 
 
-DATAMART_SQL = f"""
+# Latest attributes with blank values as null, revision metadata, and each record's chosen file with
+# the metadata of its revision: the common steps of the datamart and of the chosen files' metadata.
+CHOSEN_WITH_META_CTES = f"""
 WITH k AS ({LATEST_KEYS_SQL}),
 la AS (
   SELECT a.*, CASE WHEN trim(regexp_replace(a.field_value, '[\\s\\x{{0B}}\\x{{85}}\\p{{Z}}\\x{{1C}}-\\x{{1F}}]+', ' ', 'g')) = ''
@@ -407,7 +409,9 @@ chosen AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY size_bytes, file_index, run_id, document_index,
       stored_filename, stored_path, sha256) AS rn FROM s2)
-  WHERE rn = 1),
+  WHERE rn = 1)"""
+
+DATAMART_SQL = CHOSEN_WITH_META_CTES + f""",
 raw AS (
   SELECT c.id, c.run_id, c.stored_filename, c.stored_path, c.sha256, c.size_bytes, c.published, c.redaction,
     c.number, f.*
@@ -440,3 +444,8 @@ SELECT id, currency_symbol, currency_from_value,
   CASE WHEN TRY_CAST(currency_from_value AS BIGINT) = 643 THEN 'RUB' END AS currency
 FROM ({DATAMART_SQL})
 """
+
+SELECTED_DOCUMENT_META_SQL = CHOSEN_WITH_META_CTES + f"""
+SELECT id, {_date_sql("published", True)} AS published_time, redaction AS redaction_type, number AS guarantee_number
+FROM chosen
+"""

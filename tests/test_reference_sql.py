@@ -66,6 +66,7 @@ CASES = {
     "dataset_overview": (AN.dataset_overview, AN.DATASET_OVERVIEW_SQL),
     "read_all_runs": (CL.read_all_runs, CL.READ_ALL_RUNS_SQL),
     "warnings_json": (CL.warnings_json, CL.WARNINGS_JSON_SQL),
+    "selected_document_meta": (CO.selected_document_meta, CO.SELECTED_DOCUMENT_META_SQL),
 }
 
 
