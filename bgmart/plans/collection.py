@@ -522,3 +522,17 @@ MIME_TYPE_SQL = "SELECT run_id, id, file_index, CASE lower(regexp_extract(stored
 READ_ALL_RUNS_SQL = "SELECT run_id, id, status, general_url, documents_url, fetched_at, warnings, error FROM guarantees"
 
 WARNINGS_JSON_SQL = "SELECT run_id, id, coalesce(CAST(to_json(warnings) AS VARCHAR), '[]') AS warnings_json FROM guarantees"
+
+PARSE_LOCAL_TIMESTAMP_SQL = rf"""
+WITH t AS (
+  SELECT run_id, id, ordinal, trim(regexp_replace({NORMALIZED_VALUE_SQL}, '\(.*?\)', '', 'g')) AS v
+  FROM attributes
+  WHERE section = 'Документы: Информация о банковской гарантии' AND field_name = 'Размещено')
+SELECT run_id, id, ordinal,
+  timezone('Europe/Moscow',
+    CASE WHEN regexp_full_match(v, '\d{{1,2}}\.\d{{1,2}}\.\d{{4}}( \d{{1,2}}:\d{{2}}(:\d{{2}})?)?')
+           THEN try_strptime(v, ['%d.%m.%Y %H:%M:%S', '%d.%m.%Y %H:%M', '%d.%m.%Y'])
+         WHEN regexp_full_match(v, '\d{{4}}-\d{{2}}-\d{{2}}') THEN try_strptime(v, '%Y-%m-%d')
+    END) AS value
+FROM t
+"""

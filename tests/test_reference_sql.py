@@ -67,6 +67,7 @@ CASES = {
     "read_all_runs": (CL.read_all_runs, CL.READ_ALL_RUNS_SQL),
     "warnings_json": (CL.warnings_json, CL.WARNINGS_JSON_SQL),
     "selected_document_meta": (CO.selected_document_meta, CO.SELECTED_DOCUMENT_META_SQL),
+    "parse_local_timestamp": (CL.parse_local_timestamp, CL.PARSE_LOCAL_TIMESTAMP_SQL),
 }
 
 
