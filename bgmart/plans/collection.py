@@ -536,3 +536,14 @@ SELECT run_id, id, ordinal,
     END) AS value
 FROM t
 """
+
+NORMALIZE_LEGAL_FORM_SQL = rf"""
+WITH t AS (
+  SELECT run_id, id, ordinal, {NORMALIZED_VALUE_SQL} AS v
+  FROM attributes WHERE field_name = 'Организационно-правовая форма (код по ОКОПФ)')
+SELECT run_id, id, ordinal,
+  nullif(CASE WHEN regexp_matches(v, '\(([^()]*)\)\s*$')
+              THEN trim(regexp_replace(v, '\s*\([^)]*\)\s*$', '')) || ' (' || regexp_extract(v, '\(([^()]*)\)\s*$', 1) || ')'
+              ELSE v END, '') AS value
+FROM t
+"""

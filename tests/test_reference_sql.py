@@ -68,6 +68,7 @@ CASES = {
     "warnings_json": (CL.warnings_json, CL.WARNINGS_JSON_SQL),
     "selected_document_meta": (CO.selected_document_meta, CO.SELECTED_DOCUMENT_META_SQL),
     "parse_local_timestamp": (CL.parse_local_timestamp, CL.PARSE_LOCAL_TIMESTAMP_SQL),
+    "normalize_legal_form": (CL.normalize_legal_form, CL.NORMALIZE_LEGAL_FORM_SQL),
 }
 
 
