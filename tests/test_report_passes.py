@@ -70,3 +70,41 @@ def test_histograms_match_brute_force(spark, bins):
 def test_histogram_of_zero_five_ten_in_two_bins(spark):
     df = spark.createDataFrame([(0.0,), (5.0,), (10.0,)], "v double")
     assert [(r["bin"], r["count"]) for r in PR.histogram(df, "v", 2).collect()] == [(1, 1), (2, 2)]
+
+
+def test_describe_columns_match_numpy(spark):
+    import numpy as np
+
+    from bgmart.plans.analysis import describe_columns
+
+    # A repeated value, nulls, and a column with a single value.
+    s = [1.0, 2.0, 2.0, 2.0, 10.0, None, 7.5, -4.0] * 4
+    d = [float(i) if i % 3 else None for i in range(len(s))]
+    one = [None] * (len(s) - 1) + [3.0]
+    df = spark.createDataFrame(list(zip(s, d, one)), "sum double, duration_days double, file_size_mb double")
+    out = {r["column_name"]: r for r in describe_columns(df.repartition(4)).collect()}
+    for name, values in (("sum", s), ("duration_days", d), ("file_size_mb", one)):
+        x = np.array([v for v in values if v is not None])
+        r = out[name]
+        assert r["count"] == len(x) and r["min"] == x.min() and r["max"] == x.max()
+        assert r["mean"] == pytest.approx(x.mean())
+        if len(x) > 1:
+            assert r["std"] == pytest.approx(x.std(ddof=1))
+        else:
+            assert r["std"] is None
+        for col, p in (("p25", 25), ("p50", 50), ("p75", 75)):
+            assert r[col] == pytest.approx(float(np.percentile(x, p)))
+
+
+def test_log_log_pairs_keep_positive_pairs_and_cap_the_sample(spark):
+    rows = [(i, float(i % 50) * 10.0, (i % 7) / 4.0) for i in range(1, 401)]
+    df = spark.createDataFrame(rows, "id long, sum double, file_size_mb double")
+    positive = {i: (s, m) for i, s, m in rows if s > 0 and m > 0}
+    everything = PR.log_log_pairs(df, n=len(positive) + 10).collect()
+    assert {r["id"] for r in everything} == set(positive)
+    for r in everything:
+        s, m = positive[r["id"]]
+        assert r["log_sum"] == pytest.approx(math.log10(s)) and r["log_size"] == pytest.approx(math.log10(m))
+    capped = PR.log_log_pairs(df.repartition(5), n=40).collect()
+    again = PR.log_log_pairs(df.repartition(2), n=40).collect()
+    assert len(capped) == 40 and {r["id"] for r in capped} == {r["id"] for r in again} <= set(positive)
