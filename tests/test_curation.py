@@ -51,3 +51,20 @@ def test_sample_is_exact_size_and_repeatable_across_partitionings(spark):
     b = {r["id"] for r in PR.sample_at_most(df.repartition(7), 50).collect()}
     assert len(a) == 50 and a == b
     assert PR.sample_at_most(df, 1000).count() == 500
+
+
+def test_approximate_quartiles_stay_within_their_rank_error(spark):
+    import math
+
+    # Skewed durations with a hot value held by a third of the rows, plus nulls.
+    values = [30] * 2000 + [(i * 37) % 3650 for i in range(4000)] + [None] * 50
+    df = spark.createDataFrame([(v,) for v in values], "duration_days int").repartition(6)
+    accuracy = 200
+    row = CU.approx_quartiles(df, accuracy=accuracy).collect()[0]
+    xs = sorted(v for v in values if v is not None)
+    n, slack = len(xs), math.ceil(len(xs) / accuracy) + 1
+    for name, p in (("q1", 0.25), ("q2", 0.5), ("q3", 0.75)):
+        target = int(p * n)
+        assert xs[max(target - slack, 0)] <= row[name] <= xs[min(target + slack, n - 1)]
+    iqr = row["q3"] - row["q1"]
+    assert row["lower"] == row["q1"] - 1.5 * iqr and row["upper"] == row["q3"] + 1.5 * iqr
