@@ -168,7 +168,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
                         "cluster-parts")
     members = materialize(loose.join(parts, "component").select(
         "id", F.col("component").alias("cluster"), F.pmod(F.xxhash64("id"), "parts").alias("part"), "parts"), "members")
-    groups = (members.join(documents, members["id"] == documents["doc_id"]).select(*members.columns, "text")
+    # A merge join at every size: the members grow with the documents, and a hot partition can be split.
+    groups = (members.hint("merge").join(documents, members["id"] == documents["doc_id"]).select(*members.columns, "text")
               .mapInArrow(_with_sets, "id long, cluster long, part long, parts long, shingles binary, sketch binary")
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
               .groupBy("cluster", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
