@@ -3,11 +3,36 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from bgmart.llm.contamination import find_contamination
+from bgmart.llm.language import identify_language
 from bgmart.llm.near_duplicates import near_duplicates
+from bgmart.llm.quality import classify_quality
 from bgmart.llm.tables import read
 
 
 def deduplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate component of every document."""
     return near_duplicates(read(spark, root, "documents"))
+
+
+def judge_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The perplexity of every document, and whether it is good enough to keep."""
+    return classify_quality(read(spark, root, "documents"), read(spark, root, "labels"))
+
+
+def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item."""
+    return find_contamination(read(spark, root, "documents"), read(spark, root, "benchmark"))
+
+
+def predict_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them.
+
+    `held_out` marks the third whose language and text nothing was learned from, by which accuracy can be measured.
+    """
+    documents = read(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    return identify_language(documents, documents.where(~held_out)).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
