@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 from bgmart.llm.contamination import find_contamination
 from bgmart.llm.language import identify_language
 from bgmart.llm.near_duplicates import near_duplicates
+from bgmart.llm.nearest import nearest_neighbours
+from bgmart.llm.packing import pack_documents
+from bgmart.llm.pseudo_likelihood import score_documents
 from bgmart.llm.quality import classify_quality
 from bgmart.llm.tables import read
+from bgmart.llm.token_files import read_token_files, write_token_files
+from bgmart.llm.tokens import tokenizer_path
+from bgmart.session import scratch_dir
 
 
 def deduplicate_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -36,3 +42,26 @@ def predict_languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     return identify_language(documents, documents.where(~held_out)).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """The place of every document in training sequences of several lengths."""
+    return pack_documents(read(spark, root, "documents"))
+
+
+def round_trip_token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Writes every document to token files and reads them back: where each starts, its length and its ids' digest."""
+    path = scratch_dir(spark, "token-files")
+    write_token_files(read(spark, root, "documents"), path, tokenizer_path("word_bpe_49k.json"))
+    return read_token_files(spark, path, digest=True)
+
+
+def search_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors to every twentieth one."""
+    vectors = read(spark, root, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def score_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """How well each document is predicted from both sides, by a network trained on all of them."""
+    return score_documents(read(spark, root, "documents"))

@@ -179,3 +179,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     return signed.join(components, signed["first"] == components["id"], "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),
         F.coalesce(F.col("doc_id") == component, F.lit(False)).alias("kept"))
+
+
+def keep_one_of_each(documents: DataFrame) -> DataFrame:
+    """The rows of `documents` that `near_duplicates` keeps, with all their columns. Rows without a doc_id are kept."""
+    dropped = materialize(near_duplicates(documents).where("doc_id is not null and not kept").select("doc_id").distinct(),
+                          "dropped")
+    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
