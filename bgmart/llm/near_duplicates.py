@@ -185,4 +185,4 @@ def keep_one_of_each(documents: DataFrame) -> DataFrame:
     """The rows of `documents` that `near_duplicates` keeps, with all their columns. Rows without a doc_id are kept."""
     dropped = materialize(near_duplicates(documents).where("doc_id is not null and not kept").select("doc_id").distinct(),
                           "dropped")
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    return documents.join(dropped.hint("merge"), "doc_id", "left_anti").select(*documents.columns)
