@@ -58,11 +58,16 @@ def suffix_automaton(text: np.ndarray) -> list[dict[int, int]]:
 def parser_table(text: np.ndarray) -> np.ndarray:
     """What follows a state (times SYMBOLS) plus a symbol: twice the next such state, plus 1 if a phrase ended before."""
     moves = suffix_automaton(text)
-    start = np.zeros(SYMBOLS, dtype=np.int32)
-    start[list(moves[0])] = list(moves[0].values())
-    table = np.tile(start * (2 * SYMBOLS) + 1, (len(moves), 1)).astype(np.int32)
+    alone = len(moves)  # the state after a symbol that was never learned: a phrase of its own
+    start = np.full(SYMBOLS, alone * 2 * SYMBOLS, dtype=np.int32)
+    table = np.tile(start, (len(moves) + 1, 1))
     for state, found in enumerate(moves):
         table[state, list(found)] = np.fromiter(found.values(), np.int32, len(found)) * (2 * SYMBOLS)
+    start = table[0] + 1
+    for state, found in enumerate([*moves[1:], {}], 1):
+        unknown = np.ones(SYMBOLS, dtype=bool)
+        unknown[list(found)] = False
+        table[state, unknown] = start[unknown]
     return table.ravel()
 
 
