@@ -15,7 +15,7 @@ from bgmart import config
 # which Python's str.split() also treats as white space.
 WHITESPACE_RUN = r"(?U)[\s\x{1C}-\x{1F}]+"
 TRAILING_GROUP = r"\s*\([^)]*\)\s*$"
-LEGAL_FORM = r"^(.*?)\s*\([^)]*?\(?([^()]*)\)\s*$"
+FINAL_GROUP = r"^(.*?) *\(([^()]*)\)$"
 
 
 def _col(c) -> Column:
@@ -45,10 +45,9 @@ def strip_trailing_code(c) -> Column:
 def normalize_legal_form(c) -> Column:
     """Respaces a final '(code)' group as 'name (code)'; empty gives null.
 
-    The name is the text before the earliest '(' from which no ')' occurs until
-    the final one; the code is the innermost final group.
+    The group holds no parentheses itself; whatever stands before it is the name.
     """
-    return F.nullif(F.regexp_replace(normalize_text(c), LEGAL_FORM, "$1 ($2)"), F.lit(""))
+    return F.nullif(F.regexp_replace(normalize_text(c), FINAL_GROUP, "$1 ($2)"), F.lit(""))
 
 
 def blank_to_null(c) -> Column:

@@ -50,9 +50,9 @@ def parse_date(c) -> Column:
 
 
 def parse_local_timestamp(c, zone: str = REGISTRY_ZONE) -> Column:
-    """As `parse_date` but keeps the time, read in `zone` with its historical rules, as UTC."""
-    local = _local_timestamp(_date_text(c))
-    return F.to_utc_timestamp(local, zone)
+    """As `parse_date` but keeps the time, read in `zone` with its historical rules, as an instant in any session time zone."""
+    text = F.concat(_date_text(c), F.lit(f" {zone}"))
+    return F.coalesce(*(F.try_to_timestamp(text, F.lit(f"{p} VV")) for p in (DAY_FIRST_PATTERN, "yyyy-MM-dd")))
 
 
 def currency_symbol(summary) -> Column:

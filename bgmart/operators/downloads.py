@@ -68,6 +68,13 @@ def finalize_downloads(manifest: DataFrame, responses: DataFrame, blobs: DataFra
         F.sha2("content", 256).alias("_resp_sha"), (F.octet_length("content") > 0).alias("_has_bytes"),
         pdf_page_objects("content").alias("_resp_pages"),
     )
+    # A file has one manifest row, so of repeated responses the one that brought bytes counts, then one that was OK;
+    # the remaining fields only settle ties.
+    rank = F.struct(F.coalesce("_has_bytes", F.lit(False)), F.col("fetch_status") == "OK",
+                    *[c for c in resp.columns if c not in ("id", "file_index")])
+    resp = resp.groupBy("id", "file_index").agg(F.max(rank).alias("r")).select(
+        "id", "file_index", *[F.col(f"r.{c}") for c in resp.columns if c not in ("id", "file_index", "_has_bytes")],
+        F.col("r.col1").alias("_has_bytes"))
     j = m.join(stored, m["_rel"] == stored["rel_path"], "left").join(resp, ["id", "file_index"], "left")
     exists = F.col("s").isNotNull()
     status = _outcome(exists, F.col("body"), F.col("fetch_status"), F.col("_has_bytes"), force)

@@ -36,8 +36,8 @@ def dataset_overview(wide: DataFrame, size_col: str = "_size_bytes", columns: li
         n.cast("double").alias("rows"),
         F.count_distinct("id").cast("double").alias("distinct_ids"),
         F.lit(float(len(columns))).alias("columns"),
-        (F.lit(100.0) * missing / (n * F.lit(len(columns)))).alias("mean_missing_pct"),
-        (F.lit(100.0) * F.count_if(size.isNotNull()) / n).alias("files_present_pct"),
+        F.try_divide(F.lit(100.0) * missing, n * F.lit(len(columns))).alias("mean_missing_pct"),
+        F.try_divide(F.lit(100.0) * F.count_if(size.isNotNull()), n).alias("files_present_pct"),
         (F.coalesce(F.sum(size), F.lit(0)) / F.lit(GB)).alias("total_gb"),
         (F.avg(size) / F.lit(MB)).alias("mean_mb"),
     )

@@ -7,11 +7,13 @@ Its attribute and file rows are those of the same (id, run_id).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bgmart.functions.text import store_relative_path, warnings_json
 
+#: Tasks over which the rows of one content hash are spread.
+SALTS = 16
 GUARANTEE_COLUMNS = ["run_id", "id", "status", "general_url", "documents_url", "fetched_at", "warnings", "error"]
 
 
@@ -47,6 +49,14 @@ def latest_files(files: DataFrame, guarantees: DataFrame) -> DataFrame:
     return align_to_latest(files, guarantees).dropDuplicates()
 
 
+def _spread_nulls(rel_path: str) -> Column:
+    """A join key that equals a path, or for rows without one a text that no path equals, other for most files.
+
+    Rows without a path would otherwise share the null key and meet in one task.
+    """
+    return F.coalesce(F.col(rel_path), F.concat(F.lit("\0"), F.xxhash64("id", "file_index").cast("string")))
+
+
 def with_store_match(files: DataFrame, store_idx: DataFrame) -> DataFrame:
     """Adds file_exists and size_bytes by matching stored_path to the store index.
 
@@ -56,7 +66,7 @@ def with_store_match(files: DataFrame, store_idx: DataFrame) -> DataFrame:
     keyed = files.withColumn(
         "_rel", F.when(F.col("stored_path") != F.lit(""), store_relative_path("stored_path"))
     )
-    joined = keyed.join(store_idx, keyed["_rel"] == store_idx["rel_path"], "left")
+    joined = keyed.join(store_idx, _spread_nulls("_rel") == store_idx["rel_path"], "left")
     return joined.withColumn("file_exists", F.col("rel_path").isNotNull()).withColumnRenamed(
         "size", "size_bytes"
     ).drop("_rel", "rel_path")
@@ -72,21 +82,23 @@ def missing_files(files: DataFrame, guarantees: DataFrame, store_idx: DataFrame)
     keyed = latest_files(files, guarantees).withColumn(
         "_rel", F.when(F.col("stored_path") != F.lit(""), store_relative_path("stored_path"))
     )
-    return keyed.join(store_idx, keyed["_rel"] == store_idx["rel_path"], "left_anti").drop("_rel")
+    return keyed.join(store_idx, _spread_nulls("_rel") == store_idx["rel_path"], "left_anti").drop("_rel")
 
 
 def duplicate_files(files: DataFrame, guarantees: DataFrame) -> DataFrame:
     """Every latest manifest row whose non-empty sha256 occurs in more than one row.
 
-    Copies are counted per hash by a partial aggregation and joined back, so a
-    hash shared by a large share of files (a standard form) never gathers its
-    rows into one task.
+    Copies are counted per hash by a partial aggregation and joined back on the
+    hash and a salt, so the rows of a hash that a large share of files has (a standard
+    form) are spread over SALTS tasks.
     """
     hashed = latest_files(files, guarantees).filter(
         F.col("sha256").isNotNull() & (F.col("sha256") != F.lit(""))
     )
     copies = hashed.groupBy("sha256").agg(F.count("*").alias("copies")).filter("copies > 1")
-    return hashed.join(copies, "sha256").select("sha256", "id", "file_index", "stored_path", "copies")
+    salt = F.pmod(F.xxhash64("id", "file_index"), F.lit(SALTS))
+    copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    return hashed.withColumn("_salt", salt).join(copies, ["sha256", "_salt"]).select("sha256", "id", "file_index", "stored_path", "copies")
 
 
 def unique_content(files: DataFrame, guarantees: DataFrame, store_idx: DataFrame, blobs: DataFrame) -> DataFrame:
@@ -110,7 +122,7 @@ def _with_effective_hash(existing: DataFrame, blobs: DataFrame, hash_if=None) ->
         blank = blank & hash_if
     keyed = existing.withColumn("_rel", F.when(blank, store_relative_path("stored_path")))
     store_hash = hashes_of(blobs, keyed.select(F.col("_rel").alias("rel_path")))
-    joined = keyed.join(store_hash, keyed["_rel"] == store_hash["rel_path"], "left")
+    joined = keyed.join(store_hash, _spread_nulls("_rel") == store_hash["rel_path"], "left")
     return joined.withColumn(
         "effective_sha256", F.when(blank, F.col("content_sha256")).otherwise(F.col("sha256"))
     ).drop("_rel", "rel_path", "content_sha256", "pdf_pages")

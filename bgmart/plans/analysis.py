@@ -37,7 +37,7 @@ def filtered(spark: SparkSession, root: str) -> DataFrame:
 
 def derive_features(spark: SparkSession, root: str) -> DataFrame:
     """Duration, year and file-size features per datamart row."""
-    return features(spark, root).select(
+    return CU.derive_features(datamart(spark, root)).select(
         "id", "duration_days", "issue_year", "start_year", "end_year", "file_size_mb"
     )
 
@@ -244,6 +244,7 @@ def analysis_report(spark: SparkSession, root: str) -> DataFrame:
         _as_report(None, tops, "label", ["rank", "count"], step_col="list_name"),
         _as_report("page_counts", PR.capped_counts(chosen_pdf_pages(spark, root, kept), "page_count", 10),
                    "bucket", ["count"]),
+        _as_report("log_log_pairs", PR.log_log_pairs(kept), "id", ["log_sum", "log_size"]),
         _as_report("describe", describe_columns(kept), "column_name",
                    ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]),
         _as_report("dataset", dataset.agg(F.count("*").alias("rows")), "", ["rows"]),

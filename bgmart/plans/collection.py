@@ -281,7 +281,7 @@ def ingest(spark: SparkSession, landing: DataFrame, responses: DataFrame, blobs:
     if archive_path:
         pages = PG.read_pages(landing).filter(F.col("html").isNotNull() & (F.col("html") != "")).join(
             landing.select("fetch_id", "fetched_at"), "fetch_id")
-        SK.archive_pages(spark, pages, written.select("id", "status"), archive_path, first_n)
+        SK.archive_pages(spark, pages, written.select("id", "status"), archive_path, first_n, landed=landing)
     refresh_catalogue(spark, SK.read_run_table(spark, base, "attributes").filter(F.col("run_id") == run_id),
                       f"{base}/field_catalogue", run_id)
     return written
@@ -321,7 +321,7 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     pages = PG.read_pages(landing).filter(F.col("html").isNotNull() & (F.col("html") != "")).join(
         landing.select("fetch_id", "fetched_at"), "fetch_id")
     newest = SN.latest_per_id(read_table(spark, root, "guarantees")).select("id", "status")
-    return SK.archive_pages(spark, pages, newest, scratch_dir(spark, "archive"), first_n=10)
+    return SK.archive_pages(spark, pages, newest, scratch_dir(spark, "archive"), first_n=10, landed=landing)
 
 
 def export_table(spark: SparkSession, root: str) -> DataFrame:
@@ -543,7 +543,7 @@ WITH t AS (
   FROM attributes WHERE field_name = 'Организационно-правовая форма (код по ОКОПФ)')
 SELECT run_id, id, ordinal,
   nullif(CASE WHEN regexp_matches(v, '\(([^()]*)\)\s*$')
-              THEN trim(regexp_replace(v, '\s*\([^)]*\)\s*$', '')) || ' (' || regexp_extract(v, '\(([^()]*)\)\s*$', 1) || ')'
+              THEN trim(regexp_replace(v, '\([^()]*\)\s*$', '')) || ' (' || regexp_extract(v, '\(([^()]*)\)\s*$', 1) || ')'
               ELSE v END, '') AS value
 FROM t
 """

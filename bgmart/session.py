@@ -42,6 +42,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     When the session names none (a local run), a private folder is made and
     registered, so that `DataFrame.checkpoint()` and job outputs have a home.
+    A cluster has to name one, since its executors do not see each other's disks.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -49,6 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return os.path.dirname(current.rstrip("/"))
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder that all executors share")
         root = tempfile.mkdtemp(prefix="bgmart-")
         sc.setCheckpointDir(root)
     elif sc.getCheckpointDir() is None:

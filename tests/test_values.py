@@ -24,7 +24,7 @@ def test_strip_trailing_code(spark, raw, expected):
 
 @pytest.mark.parametrize("raw, expected", [
     ("Agency(75104)", "Agency (75104)"), ("Agency", "Agency"), ("Бюджетное  учреждение\xa0 (75203)", "Бюджетное учреждение (75203)"),
-    ("", None), ("A (b(c)", "A (c)"),
+    ("", None), ("A (b(c)", "A (b (c)"),
 ])
 def test_normalize_legal_form(spark, raw, expected):
     assert one(spark, TX.normalize_legal_form, raw) == expected
