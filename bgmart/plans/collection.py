@@ -289,10 +289,10 @@ def ingest(spark: SparkSession, landing: DataFrame, responses: DataFrame, blobs:
 
 def refresh_catalogue(spark: SparkSession, attributes: DataFrame, path: str, run_id: int) -> DataFrame:
     """Merges a run's labels into the newest earlier catalogue, writes it as JSON under run_id and returns it."""
-    from bgmart.sources.tables import _exists
+    from bgmart.sources.tables import path_exists
 
     previous = None
-    if _exists(spark, path):
+    if path_exists(spark, path):
         stored = spark.read.schema("section string, fields array<string>, run_id long").json(path)
         previous = stored.filter(F.col("run_id") == stored.filter(F.col("run_id") < run_id).select(F.max("run_id")).scalar())
     merged = H.field_catalogue(attributes, previous).withColumn("run_id", F.lit(run_id).cast("long"))

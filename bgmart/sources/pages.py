@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,24 +52,36 @@ def flag_missing_pages(landing: DataFrame, phrase: str = config.MISSING_PAGE_PHR
     )
 
 
+def file_system(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder, for use inside a task, and the folder's path on it."""
+    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "/", folder))
+
+
+def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files without content of a folder, which Spark's file sources leave out. Only names and sizes are read."""
+    def listed(batches):
+        system, path = file_system(folder)
+        for _ in batches:
+            found = [x for x in system.get_file_info(fs.FileSelector(path)) if x.is_file and x.size == 0]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([x.path for x in found], pa.string()), pa.array([b""] * len(found), pa.binary()),
+                 pa.array([x.mtime for x in found], pa.timestamp("us", tz="UTC"))], ["path", "content", "modificationTime"])
+
+    return spark.range(1, numPartitions=1).mapInArrow(listed, "path string, content binary, modificationTime timestamp")
+
+
 def read_page_files(spark: SparkSession, directory: str) -> DataFrame:
-    """Saved card pages named '{kind}_{id}.html' in a folder, as (id, page_kind, html, valid)."""
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.html")
-        .option("recursiveFileLookup", "true")
-        .load(directory)
-        .select("path", "content")
-    )
+    """Saved card pages named '{page kind}_{id}.html' in a folder: id, page_kind, content and saved_at.
+
+    The content is given as bytes, since a file may not be valid UTF-8. Files with other names are left out.
+    """
     name = F.regexp_extract("path", r"([^/]*)$", 1)
-    parts = F.regexp_extract(name, r"^(generalInformation|document-info)_(\d+)\.html$", 0)
-    text = F.try_validate_utf8(F.col("content").cast("string"))
+    pattern = rf"^({GENERAL}|{DOCUMENTS})_(\d+)\.html$"
+    filled = spark.read.format("binaryFile").option("pathGlobFilter", "*.html").load(directory)
     return (
-        files.filter(parts != F.lit(""))
-        .select(
-            F.regexp_extract(name, r"_(\d+)\.html$", 1).cast("long").alias("id"),
-            F.regexp_extract(name, r"^([^_]+)_", 1).alias("page_kind"),
-            text.alias("html"),
-            text.isNotNull().alias("valid"),
-        )
+        filled.select("path", "content", "modificationTime").unionByName(_empty_files(spark, directory))
+        .withColumn("id", F.regexp_extract(name, pattern, 2).try_cast("long"))
+        .where("id is not null")
+        .select("id", F.regexp_extract(name, pattern, 1).alias("page_kind"), "content",
+                F.col("modificationTime").alias("saved_at"))
     )
