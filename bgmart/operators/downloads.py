@@ -57,11 +57,10 @@ def finalize_downloads(manifest: DataFrame, responses: DataFrame, blobs: DataFra
     suffix is taken from the delivered file name; failures blank the stored
     name, path, MIME type and hash. Stored and delivered bytes are reduced to
     a hash and a page count in their scan stages, so no file bytes cross a
-    shuffle; only store files named by the manifest are hashed while their
-    names fit a checked broadcast (`hashes_of`).
+    shuffle. `blobs` may be the store's kept fingerprints instead of the store.
     """
     m = manifest.withColumn("_rel", store_relative_path("stored_path"))
-    stored = hashes_of(blobs, m.select(F.col("_rel").alias("rel_path"))).select(
+    stored = hashes_of(blobs).select(
         "rel_path", F.struct(F.col("content_sha256").alias("h"), F.col("pdf_pages").alias("p")).alias("s"))
     resp = responses.select(
         "id", "file_index", "body", "delivered_name", "fetch_status",

@@ -112,8 +112,8 @@ def unique_content(files: DataFrame, guarantees: DataFrame, store_idx: DataFrame
 def _with_effective_hash(existing: DataFrame, blobs: DataFrame, hash_if=None) -> DataFrame:
     """effective_sha256: the recorded hash, or the content hash of the stored file when blank.
 
-    Only the stored files of blank-hash rows (that also meet `hash_if`, when
-    given) are hashed (see `hashes_of`).
+    Only blank-hash rows that also meet `hash_if`, when given, look up the stored file.
+    `blobs` may be the store's kept fingerprints instead of the store.
     """
     from bgmart.sources.store import hashes_of
 
@@ -121,7 +121,7 @@ def _with_effective_hash(existing: DataFrame, blobs: DataFrame, hash_if=None) ->
     if hash_if is not None:
         blank = blank & hash_if
     keyed = existing.withColumn("_rel", F.when(blank, store_relative_path("stored_path")))
-    store_hash = hashes_of(blobs, keyed.select(F.col("_rel").alias("rel_path")))
+    store_hash = hashes_of(blobs)
     joined = keyed.join(store_hash, _spread_nulls("_rel") == store_hash["rel_path"], "left")
     return joined.withColumn(
         "effective_sha256", F.when(blank, F.col("content_sha256")).otherwise(F.col("sha256"))

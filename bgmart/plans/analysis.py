@@ -165,9 +165,7 @@ def distinct_values(spark: SparkSession, root: str) -> DataFrame:
 def chosen_pdf_pages(spark: SparkSession, root: str, rows: DataFrame | None = None) -> DataFrame:
     """Page count of every filtered row whose chosen file is a PDF; null when uncountable.
 
-    Only the chosen PDFs are read from the store (`hashes_of` keeps the scan
-    to the named files behind a checked broadcast), and pages are counted in
-    the scan stage, so only (name, count) pairs reach the join.
+    Pages are counted in the scan stage, so only (name, count) pairs reach the join.
     """
     from bgmart.functions.text import file_extension, store_relative_path
     from bgmart.sources.store import hashes_of
@@ -176,7 +174,7 @@ def chosen_pdf_pages(spark: SparkSession, root: str, rows: DataFrame | None = No
     pdfs = rows.filter(file_extension("stored_filename", "alnum") == "pdf").select(
         "id", store_relative_path("stored_path").alias("rel_path"))
     blobs = read_table(spark, root, "attachment_blobs")
-    pages = hashes_of(blobs, pdfs).select("rel_path", F.col("pdf_pages").alias("page_count"))
+    pages = hashes_of(blobs).select("rel_path", F.col("pdf_pages").alias("page_count"))
     return pdfs.join(pages, "rel_path", "left").select("id", "page_count")
 
 

@@ -88,9 +88,14 @@ def storage_totals(spark: SparkSession, root: str) -> DataFrame:
     return SN.storage_totals(SN.attach_file_stats(f, g, ST.store_index(b)))
 
 
-def attachment_audit(spark: SparkSession, root: str) -> DataFrame:
-    """The store audited against the latest manifests, one row per metric."""
+def attachment_audit(spark: SparkSession, root: str, fingerprints: str | None = None) -> DataFrame:
+    """The store audited against the latest manifests, one row per metric.
+
+    `fingerprints` names a table of file hashes kept from audit to audit, by which unchanged files are not read again.
+    """
     g, f, b = _tables(spark, root, "guarantees", "guarantee_files", "attachment_blobs")
+    if fingerprints:
+        b = ST.refresh_fingerprints(b, fingerprints)
     return SN.attachment_audit(f, g, ST.store_index(b), b)
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bgmart.functions.text import store_relative_path
+from bgmart.session import materialize
+from bgmart.sources.tables import path_exists
 
 
 def read_store(spark: SparkSession, directory: str, with_content: bool = True) -> DataFrame:
@@ -72,33 +74,44 @@ def pdf_page_objects(content) -> "F.Column":
     return F.when(readable, pages.cast("int"))
 
 
-# Largest number of store names sent to every task to pick files before hashing.
-HASH_BROADCAST_LIMIT = 1_000_000
+def _fingerprints(blobs: DataFrame, *known_by: str) -> DataFrame:
+    """Hash of every non-empty stored file, and page count of every PDF, computed where the bytes are read.
 
+    `known_by` names the columns kept beside them, by default the path.
+    """
+    is_pdf = F.lower(F.col("path")).endswith(".pdf")
+    return blobs.filter(F.col("length") > 0).select(
+        *(known_by or ["path"]), F.sha2("content", 256).alias("content_sha256"),
+        F.when(is_pdf, pdf_page_objects(F.col("content"))).alias("pdf_pages"))
 
-def hashes_of(blobs: DataFrame, keys: DataFrame, limit: int = HASH_BROADCAST_LIMIT) -> DataFrame:
-    """(rel_path, content_sha256, pdf_pages) of the non-empty stored files named in `keys.rel_path`.
 
-    The wanted names are counted first. Up to `limit` names, they are
-    broadcast and the store scan keeps only those files, so only they are
-    read into a hash. Beyond it, every file is hashed in the scan stage and
-    the names are matched by a shuffle join of hashes. In both cases no file
-    bytes cross a shuffle.
+def refresh_fingerprints(blobs: DataFrame, location: str) -> DataFrame:
+    """The fingerprints of a store, kept as a table at `location`; only new and changed files are read.
+
+    A file is known by its path, length and modification time. If all are known, no content is read at all.
+    The result can stand in for the store wherever names, sizes, hashes and page counts are enough.
     """
-    wanted = keys.select("rel_path").filter(F.col("rel_path").isNotNull()).distinct()
-    base = blobs.filter(F.col("length") > 0).select(
-        store_relative_path("path").alias("rel_path"), "path", "content")
-    small = wanted.count() <= limit
-    if small:
-        base = base.join(F.broadcast(wanted), "rel_path", "left_semi")
-    hashed = base.select(
-        "rel_path", "path",
-        F.struct(F.sha2("content", 256).alias("h"), pdf_page_objects("content").alias("p")).alias("s"),
-    )
-    if not small:
-        hashed = hashed.join(wanted, "rel_path", "left_semi")
-    return hashed.groupBy("rel_path").agg(F.min_by("s", "path").alias("s")).select(
-        "rel_path", F.col("s.h").alias("content_sha256"), F.col("s.p").alias("pdf_pages"))
+    key = ["path", "length", "modificationTime"]
+    listing, new = blobs.filter(F.col("length") > 0).select(*key), _fingerprints(blobs, *key)
+    table = blobs.sparkSession.read.schema(new.schema)
+    if path_exists(blobs.sparkSession, location):
+        unknown = materialize(listing.join(table.parquet(location), key, "left_anti"), "new-files")
+        new = None if unknown.isEmpty() else new.join(unknown, key, "left_semi")
+    if new is not None:
+        new.write.mode("append").parquet(location)
+    return table.parquet(location).dropDuplicates(key).join(listing, key, "left_semi")
+
+
+def hashes_of(store: DataFrame) -> DataFrame:
+    """(rel_path, content_sha256, pdf_pages) of every non-empty stored file.
+
+    `store` is the store itself or its kept fingerprints (`refresh_fingerprints`). No file bytes cross a shuffle,
+    and a query that drops one of the two results does not compute it.
+    """
+    prints = store if "content_sha256" in store.columns else _fingerprints(store)
+    return prints.withColumn("rel_path", store_relative_path("path")).where("rel_path is not null").groupBy("rel_path").agg(
+        F.min_by("content_sha256", "path").alias("content_sha256"),
+        F.min_by("pdf_pages", "path").alias("pdf_pages"))
 
 
 def fingerprint_files(blobs: DataFrame) -> DataFrame:

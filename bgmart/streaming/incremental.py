@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from bgmart import schemas
 from bgmart.plans.collection import ingest
 from bgmart.sources import sinks as SK
+from bgmart.sources.store import refresh_fingerprints
 
 FETCH_LOG = "fetch_log"
+FINGERPRINTS = "store_fingerprints"
 
 
 def ingest_stream(spark: SparkSession, landing_dir: str, responses: DataFrame, blobs: DataFrame, out_root: str,
@@ -37,7 +39,10 @@ def ingest_stream(spark: SparkSession, landing_dir: str, responses: DataFrame, b
     def one_batch(batch: DataFrame, batch_id: int) -> None:
         run_id = base_run_id + batch_id
         session = batch.sparkSession
-        ingest(session, batch, responses, blobs, out_root, run_id, archive_path=archive_path)
+        low, high = batch.agg(F.min("id"), F.max("id")).first()
+        own = responses.where(F.col("id").between(low, high))  # reaches the scan, so other responses are not hashed
+        store = refresh_fingerprints(blobs, f"{out_root.rstrip('/')}/{FINGERPRINTS}")
+        ingest(session, batch, own, store, out_root, run_id, archive_path=archive_path)
         SK.write_partition(
             batch.select("fetch_id", "id", F.lit(run_id).cast("long").alias("run_id")),
             f"{out_root.rstrip('/')}/{FETCH_LOG}",
