@@ -188,11 +188,13 @@ def revision_and_field_picks(latest_attrs: DataFrame, field_map: dict | None = N
 def build_wide_table(guarantees: DataFrame, attributes: DataFrame, files: DataFrame, store_idx: DataFrame) -> DataFrame:
     """The 31-column datamart, typed and cleaned.
 
-    Every step derives from one latest-version frame, so the plan scans each
-    table once per use and reuses the same exchanges.
+    Of the attributes, only rows with a label that some column needs leave the scan; revision
+    metadata and the other fields are read apart, each with its own pushed filter.
     """
     latest = snapshot.latest_keys(guarantees)
-    attrs = attributes.join(latest, ["id", "run_id"], "left_semi").withColumn(
+    labels = {*DOC_META_LABELS.values(), *(label for _, names in config.FIELD_MAP.values() for label in names)}
+    needed = F.col("field_name").isin(sorted(labels)) | F.col("field_name").startswith(config.AMOUNT_PREFIX)
+    attrs = attributes.where(needed).join(latest, ["id", "run_id"], "left_semi").withColumn(
         "field_value", TX.blank_to_null("field_value"))
     grouped = revision_and_field_picks(attrs)
     doc_meta = grouped.filter(F.col("document_index").isNotNull()).select("id", "document_index", *META_COLUMNS)
