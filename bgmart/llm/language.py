@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bgmart.llm.held import held
 from bgmart.llm.symbols import LETTERS, SPACE, SYMBOLS, to_symbols
 from bgmart.llm.words import slices
 
@@ -113,15 +114,13 @@ def learn(labelled: DataFrame) -> dict[str, np.ndarray]:
     return found
 
 
-_TABLES: dict[int, dict[str, np.ndarray]] = {}
+def parser_tables(learned: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    return {lang: parser_table(text) for lang, text in learned.items()}
 
 
 def predict(shared, texts: pa.Array) -> tuple[list[str], np.ndarray]:
     """The language of each text and its score, by the learned texts in a broadcast."""
-    if id(shared.value) not in _TABLES:  # one set of tables in each Python worker
-        _TABLES.clear()
-        _TABLES[id(shared.value)] = {k: parser_table(v) for k, v in shared.value.items()}
-    tables = _TABLES[id(shared.value)]
+    tables = held(shared.value, parser_tables)
     symbols, starts, lengths = letters(texts)
     known = lengths > 0
     for k in np.flatnonzero(~known):  # letters beyond the first plane

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
-from functools import lru_cache
+import sys
 
 import numpy as np
 import pyarrow as pa
 
+from bgmart.llm.held import held
 from bgmart.llm.words import EXACT, FOLDED, hash_spans, utf8_bytes, word_spans
 
 #: Words that an encoder remembers before it starts anew.
@@ -84,7 +85,6 @@ class Encoder:
         return np.diff(np.concatenate([[0], np.cumsum(self.size[slots])])[first])
 
 
-@lru_cache(maxsize=1)
 def encoder(path: str) -> Encoder:
     """The encoder that all tasks of a Python worker share."""
-    return Encoder(path)
+    return held(sys.intern(path), Encoder)  # equal paths of different tasks become one object
