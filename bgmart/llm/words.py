@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once; a longer text is handled on its own.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15 | 1  # an odd base has an inverse modulo 2**64
 INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -91,7 +91,7 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = FOLDED) -> np.ndarray:
     """Polynomial hashes of byte ranges, read off one running sum over the bytes."""
-    bits = max(SLICE_BYTES.bit_length(), int(len(data)).bit_length())
+    bits = (max(SLICE_BYTES, len(data)) - 1).bit_length()
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(values[data] * _powers(BASE, bits)[:len(data)], out=total[1:])
     return mix((total[ends] - total[starts]) * _powers(INVERSE, bits)[starts])
