@@ -101,8 +101,9 @@ def learn(labelled: DataFrame) -> dict[str, np.ndarray]:
     """
     labelled = labelled.where("lang is not null and text is not null").select(
         "lang", F.left("text", F.lit(LEARNED_EXCERPT)).alias("text"), F.xxhash64("text").alias("hash"))
-    share = {r["lang"]: 4 * LEARNED_SYMBOLS / max(r["n"], 1) for r in
-             labelled.groupBy("lang").agg(F.sum(F.length("text")).alias("n")).collect()}
+    # Copies are learned once, so they count once here too; else a language of many copies would have no text drawn.
+    sizes = labelled.select("lang", "hash", F.length("text").alias("n")).distinct()
+    share = {r["lang"]: 4 * LEARNED_SYMBOLS / max(r["n"], 1) for r in sizes.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     if not share:
         return {}
     share = F.create_map(*[F.lit(x) for k, v in share.items() for x in (k, min(1.0, v))])[F.col("lang")]
