@@ -1,6 +1,6 @@
 """Formats conversations as training windows of a limited number of tokens.
 
-A turn is written as <s>role, a line feed, its text and </s>. Running sums of the turns' tokens cut a conversation into
+A turn is written as <s>role, a line feed, its text and </s>. Running sums of the turns' tokens, as written, cut a conversation into
 windows at turns. Each window after the first begins with the system turn and as many of the last turns as
 HISTORY tokens hold. Only assistant turns that no earlier window had are targets; spans of characters mark them.
 Turns are streamed in order, so a conversation of any length takes the memory of one window.
@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from bgmart.llm.tokens import encoder, tokenizer_path
+from bgmart.llm.words import slices
 
 WINDOW, HISTORY = 2048, 512
 #: Strings that chat models read as control strings. In a text, a backslash goes behind their first character.
@@ -45,16 +46,21 @@ def parse_turns(text: str) -> list[tuple[str, str]]:
     return [(_role(header), unescape(body)) for header, body in turns]
 
 
+def _written(role: str, text: str) -> tuple[str, str, str]:
+    """A turn as it stands in a window: its header, its text and its end mark."""
+    return f"<s>{_header(role)}\n", escape(text), "</s>"
+
+
 def _window(number: int, conversation: int, repeated: list[tuple], new: list[tuple]) -> dict:
     text, spans = "", []
     parts = []
     at = 0
     for k, (role, body, _) in enumerate([*repeated, *new]):
-        head, body = f"<s>{_header(role)}\n", escape(body)
+        head, body, end = _written(role, body)
         if k >= len(repeated) and role == "assistant":
             spans.append({"start": at + len(head), "end": at + len(head) + len(body)})
-        parts += [head, body, "</s>"]
-        at += len(head) + len(body) + 4
+        parts += [head, body, end]
+        at += len(head) + len(body) + len(end)
     text = "".join(parts)
     return {"conv_id": conversation, "window": number, "repeated": len(repeated), "turns": len(new), "text": text,
             "loss": spans}
@@ -118,10 +124,13 @@ def format_conversations(conversations: DataFrame, tokenizer: str | None = None,
     tokenizer = tokenizer or tokenizer_path("word_bpe_49k.json")
 
     def formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turns = ((c, r or "", t or "", n) for b in batches for c, r, t, n in zip(
-            b["conv_id"].to_pylist(), b["role"].to_pylist(), b["text"].to_pylist(),
-            encoder(tokenizer).count(b["text"]).tolist()))
-        return _batches(windows(turns, budget, history), _WINDOWS)
+        def counted() -> Iterator[tuple[int, str, str, int]]:
+            for batch in slices(batches, "text"):
+                roles, texts = ([x or "" for x in batch[name].to_pylist()] for name in ("role", "text"))
+                written = pa.array(["".join(_written(*x)) for x in zip(roles, texts)], pa.large_string())
+                yield from zip(batch["conv_id"].to_pylist(), roles, texts, encoder(tokenizer).count(written).tolist())
+
+        return _batches(windows(counted(), budget, history), _WINDOWS)
 
     return conversations.select("conv_id", "turn", "role", "text").repartition("conv_id").sortWithinPartitions(
         "conv_id", "turn", "role", "text").mapInArrow(formatted, WINDOWS)

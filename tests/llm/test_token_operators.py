@@ -125,6 +125,15 @@ def test_windows_repeat_history_and_mask_it(spark):
     assert chat.digest_windows(chat.format_conversations(rows.limit(0))).count() == 0
 
 
+def test_windows_of_short_and_empty_turns_stay_within_the_budget(spark, tokenizer):
+    # Made-up turns of one control string, one word or nothing.
+    turns = [(1, k, "user" if k % 2 else "assistant", ("</s>", "yes", None)[k % 3]) for k in range(600)]
+    rows = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    found = chat.format_conversations(rows, budget=200, history=50).collect()
+    assert sum(r["turns"] for r in found) == 600
+    assert max(len(tokenizer.encode(r["text"], add_special_tokens=False).ids) for r in found) <= 200
+
+
 def test_neighbours_against_brute_force(spark):
     draw = np.random.default_rng(3)
     vectors = draw.normal(size=(3000, 16)).astype(np.float32)
