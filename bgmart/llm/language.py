@@ -25,6 +25,8 @@ LEARNED_EXCERPT = 4_000
 #: Texts are parsed in pieces of this many characters; a phrase ends with its piece.
 PIECE = 1024
 UNKNOWN = "und"
+#: A text is in a language if it needs at most TOLERANCE times the bits per character at this quantile of labelled text.
+QUANTILE, TOLERANCE = 0.99, 1.1
 
 
 def suffix_automaton(text: np.ndarray) -> list[dict[int, int]]:
@@ -119,8 +121,11 @@ def parser_tables(learned: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     return {lang: parser_table(text) for lang, text in learned.items()}
 
 
-def predict(shared, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-    """The language of each text and its score, by the learned texts in a broadcast."""
+def predict(shared, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The language of each text, its score and its bits per character, by the learned texts in a broadcast.
+
+    The bits leave out the last phrase of each piece, which the piece's end cuts off.
+    """
     tables = held(shared.value, parser_tables)
     symbols, starts, lengths = letters(texts)
     known = lengths > 0
@@ -136,11 +141,13 @@ def predict(shared, texts: pa.Array) -> tuple[list[str], np.ndarray]:
     bits = np.array([np.bincount(row, count_phrases(table, symbols, starts[row] + offset, size), len(texts))
                      * np.log2(len(shared.value[lang]) + 1) for lang, table in tables.items()]).reshape(-1, len(texts))
     if not len(bits):
-        return [UNKNOWN] * len(texts), np.zeros(len(texts))
+        return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
     names, best = list(tables), bits.argmin(axis=0)
     second = np.partition(bits, 1, axis=0)[1] if len(bits) > 1 else np.full(len(texts), np.inf)
     score = np.where(known, 1 - bits.min(axis=0) / np.maximum(second, 1e-9), 0.0)
-    return [names[k] if ok else UNKNOWN for k, ok in zip(best, known)], np.clip(score, 0, 1)
+    phrase = np.array([np.log2(len(shared.value[lang]) + 1) for lang in names])[best]
+    needed = (bits.min(axis=0) - phrase * -(-lengths // PIECE)) / np.maximum(lengths, 1)
+    return [names[k] if ok else UNKNOWN for k, ok in zip(best, known)], np.clip(score, 0, 1), needed
 
 
 def identify_language(documents: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -155,19 +162,53 @@ def identify_language(documents: DataFrame, labelled: DataFrame) -> DataFrame:
 
     def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            names, scores = predict(shared, batch["text"])
+            names, scores, _ = predict(shared, batch["text"])
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(names, pa.string()), pa.array(scores)],
                                              ["doc_id", "lang_pred", "score"])
 
     return documents.select("doc_id", "text").mapInArrow(identified, "doc_id long, lang_pred string, score double")
 
 
+def _halves(labelled: DataFrame) -> tuple[dict[str, np.ndarray], DataFrame]:
+    """Learned text of every language, and the labelled rows that nothing was learned from.
+
+    Copies of a text are in the same half. A language whose texts are all in the second half is learned from them.
+    """
+    labelled = labelled.select("text", "lang").where("lang is not null and text is not null")
+    second = F.pmod(F.xxhash64("text"), F.lit(2)) == 1
+    learned = learn(labelled.where(~second))
+    rest = labelled.where(second)
+    return learn(rest) | learned, rest.where(F.col("lang").isin(list(learned)))
+
+
+def bit_limits(shared, labelled: DataFrame) -> dict[str, float]:
+    """The most bits per character that a text may need in each language, by what `labelled` text of it needs."""
+    def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            names, _, bits = predict(shared, batch["text"])
+            right = pa.array([a == b for a, b in zip(names, batch["lang"].to_pylist())], pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch["lang"], pa.array(bits)], ["lang", "bits"]).filter(right)
+
+    limit = F.percentile_approx("bits", QUANTILE, 10_000) * TOLERANCE
+    return {r["lang"]: r["most"] for r in labelled.select("text", "lang").mapInArrow(needed, "lang string, bits double")
+            .groupBy("lang").agg(limit.alias("most")).collect()}
+
+
 def keep_identified_documents(documents: DataFrame, labelled: DataFrame) -> DataFrame:
-    """The rows of `documents` whose text has a language, with all their columns."""
-    shared = documents.sparkSession.sparkContext.broadcast(learn(labelled))
+    """The rows of `documents` whose text is in a language of `labelled` (text, lang), with all their columns.
+
+    A text is in its best language if it needs no more bits per character there than nearly all labelled text that nothing was
+    learned from. Languages without such text have no limit. If no language can be learned, all rows are kept.
+    """
+    learned, unseen = _halves(labelled)
+    if not learned:
+        return documents
+    shared = documents.sparkSession.sparkContext.broadcast(learned)
+    limits = bit_limits(shared, unseen)
 
     def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            yield batch.filter(pa.array([x != UNKNOWN for x in predict(shared, batch["text"])[0]], pa.bool_()))
+            names, _, bits = predict(shared, batch["text"])
+            yield batch.filter(pa.array([x != UNKNOWN and n <= limits.get(x, np.inf) for x, n in zip(names, bits)], pa.bool_()))
 
     return documents.mapInArrow(identified, documents.schema)

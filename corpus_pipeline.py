@@ -18,7 +18,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that are in no language; languages are learned from the documents' own labels."""
+    """Drops documents that are in no known language; languages are learned from the documents' own labels."""
     return keep_identified_documents(docs, docs)
 
 
