@@ -2,7 +2,7 @@
 
 The tokens are characters, as 64 symbols. A window is a token with SIDE neighbours on either side; the windows of the whole corpus are counted,
 and a network with one hidden layer learns to tell the middle token from the others. Learning is spread
-out: in each round every shard of windows trains a copy, and the copies are averaged by the tokens that they saw. A
+out: in each round every shard trains a copy on all its windows, and the copies are averaged by the tokens that they saw. A
 document's score is the sum of its tokens' conditional log-probabilities.
 """
 
@@ -22,8 +22,9 @@ from bgmart.session import materialize
 
 SIDE = 2
 HIDDEN = 48
+#: There are SHARDS at least, and more of them once they would hold over STEPS times BATCH / 2 distinct windows.
 SHARDS, ROUNDS = 12, 5
-#: What each shard learns from in a round: STEPS times BATCH windows, drawn by their counts.
+#: In a round each shard goes through all its windows in steps of BATCH, and again until it made STEPS steps.
 STEPS, BATCH, RATE = 150, 2048, 0.01
 _SHAPES = ((2 * SIDE, SYMBOLS, HIDDEN), (HIDDEN,), (HIDDEN, SYMBOLS), (SYMBOLS,))
 _NEIGHBOURS = [k for k in range(2 * SIDE + 1) if k != SIDE]
@@ -74,16 +75,34 @@ def log_probabilities(flat: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return found
 
 
+def _steps(codes: np.ndarray, counts: np.ndarray, draw: np.random.Generator) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The windows of each step with their weights. Each pass has every window, in proportion to its count.
+
+    The most frequent windows are half of every step; the others are dealt out in the order of their counts, so
+    that steps differ little from each other.
+    """
+    order = np.argsort(-counts, kind="stable")
+    frequent, rest = order[:BATCH // 2], order[BATCH // 2:]
+    steps = max(1, -(-len(rest) // (BATCH // 2)))
+    shares = counts / counts.sum()
+    for _ in range(-(-STEPS // steps)):
+        rest = draw.permutation(rest)
+        rest = rest[np.argsort(counts[rest], kind="stable")]
+        for step in draw.permutation(steps):
+            part = rest[step::steps]
+            yield (codes[np.concatenate([frequent, part])],
+                   np.concatenate([shares[frequent], shares[part] * steps]).astype(np.float32))
+
+
 def train_shard(flat: np.ndarray, codes: np.ndarray, counts: np.ndarray, rate: float, seed: int) -> np.ndarray:
-    """STEPS of Adam over windows drawn from a shard in proportion to their counts."""
+    """Adam over all windows of a shard, weighted by their counts."""
     flat, first, second = flat.copy(), np.zeros_like(flat), np.zeros_like(flat)
-    total, draw, one_hot = np.cumsum(counts), np.random.default_rng(seed), np.eye(SYMBOLS, dtype=np.float32)
-    for step in range(1, STEPS + 1):
-        part = codes[np.searchsorted(total, draw.integers(0, total[-1], BATCH), side="right")]
+    one_hot = np.eye(SYMBOLS, dtype=np.float32)
+    for step, (part, weights) in enumerate(_steps(codes, counts, np.random.default_rng(seed)), 1):
         parameters, gradient = _split(flat), np.zeros_like(flat)
         to_inward, to_bias, to_outward, to_prior = _split(gradient)
         around, hidden, out = _forward(parameters, part)
-        error = (np.exp(out) - one_hot[(part >> (BITS * SIDE)) & (SYMBOLS - 1)]) / BATCH
+        error = (np.exp(out) - one_hot[(part >> (BITS * SIDE)) & (SYMBOLS - 1)]) * weights[:, None]
         to_outward += hidden.T @ error
         to_prior += error.sum(axis=0)
         back = (error @ parameters[2].T) * (1 - hidden ** 2)
@@ -109,12 +128,14 @@ def _learner(sent: Broadcast, turn: int) -> Callable:
 def train(documents: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
     """Fits the network on the windows of all rows of `documents` (text); its parameters on end."""
     windows = materialize(documents.select("text").mapInArrow(_count, "window int, count long").groupBy("window").agg(
-        F.sum("count").alias("count")).withColumn("shard", F.pmod(F.xxhash64("window"), F.lit(SHARDS))), "windows")
+        F.sum("count").alias("count")), "windows")
+    shards = max(SHARDS, -(-windows.count() // (STEPS * BATCH // 2)))
+    windows = windows.withColumn("shard", F.pmod(F.xxhash64("window"), F.lit(shards)))
     flat = np.random.default_rng(6).normal(0, 0.1, sum(int(np.prod(s)) for s in _SHAPES)).astype(np.float32)
     for turn in range(rounds):
         sent = documents.sparkSession.sparkContext.broadcast(flat)
         rows = windows.groupBy("shard").applyInArrow(
-            _learner(sent, turn), "tokens long, parameters binary").collect()  # SHARDS rows
+            _learner(sent, turn), "tokens long, parameters binary").collect()  # one row of 62 kB for each shard
         if rows:
             flat = np.average([np.frombuffer(r["parameters"], np.float32) for r in rows], axis=0,
                               weights=[r["tokens"] for r in rows]).astype(np.float32)
