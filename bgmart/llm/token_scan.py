@@ -1,7 +1,7 @@
 """Token counts of documents in flat token files that have no index.
 
 The files hold ids of a fixed width and nothing else; an id ends each document, and documents may run across files.
-Every file is a block. One pass sums up each block: its ids, its document ends and the ids after the last
+Files are read in blocks of a fixed size, each by itself, so a file may be of any size. One pass sums up each block: its ids, its document ends and the ids after the last
 end. A prefix scan over these few numbers gives what each block continues, and a second
 pass returns the documents.
 """
@@ -9,10 +9,16 @@ pass returns the documents.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Ids that a task reads at once.
+BLOCK = 1 << 19
 
 
 def _ends(content: bytes, separator: int, kind: str) -> tuple[int, np.ndarray]:
@@ -21,40 +27,57 @@ def _ends(content: bytes, separator: int, kind: str) -> tuple[int, np.ndarray]:
     return len(ids), np.flatnonzero(ids == separator)
 
 
-def count_tokens(spark: SparkSession, path: str, separator: int, kind: str = "<u2") -> DataFrame:
+def _read(path: str, offset: int, size: int) -> bytes:
+    """A range of a file, by a path as Spark gives it."""
+    scheme, _, rest = path.partition(":")
+    if scheme == "file":
+        store, name = fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    else:
+        store, name = fs.FileSystem.from_uri(quote(path, safe=":/@"))
+    with store.open_input_file(name) as file:
+        return file.read_at(size, offset)
+
+
+def count_tokens(spark: SparkSession, path: str, separator: int, kind: str = "<u2", block: int = BLOCK) -> DataFrame:
     """The documents in the token files of the folder `path`, in the order of the files' names.
 
     `separator` ends a document and counts as one of its ids; `kind` is NumPy's name of how ids are
-    stored, such as "<u2" for two bytes, the low one first. Returns document (from 0), start (the ids before it) and n_tokens. Ids after the last separator are a document without an end. Empty
-    files and folders without ids have no documents. A file is read at once, so it should be a small part of a
-    task's memory.
+    stored, such as "<u2" for two bytes, the low one first; `block` is how many ids are read at once. Returns document (from 0),
+    start (the ids before it) and n_tokens. Ids after the last separator are a document without an end. Empty
+    files and folders without ids have no documents. Tasks read the files through Arrow, which has to know their store.
     """
-    files = spark.read.format("binaryFile").load(path)
+    size = block * np.dtype(kind).itemsize
+    blocks = spark.read.format("binaryFile").load(path).where("length > 0").select(
+        "path", F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(size).cast("long"))).alias("offset"))
+    blocks = blocks.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "path", "offset")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], int, np.ndarray]]:
+        for key in (key for b in batches for key in zip(b["path"].to_pylist(), b["offset"].to_pylist())):
+            yield key, *_ends(_read(*key, size), separator, kind)
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, content in ((b["path"][k].as_py(), b["content"][k].as_buffer()) for b in batches for k in range(len(b))):
-            n, ends = _ends(content, separator, kind)
-            yield pa.RecordBatch.from_pydict({"path": [name], "ids": [n], "ends": [len(ends)],
+        for (name, offset), n, ends in read(batches):
+            yield pa.RecordBatch.from_pydict({"path": [name], "offset": [offset], "ids": [n], "ends": [len(ends)],
                                               "tail": [n - 1 - int(ends[-1]) if len(ends) else n]})
 
-    blocks = files.select("path", "content").mapInArrow(summed, "path string, ids long, ends long, tail long").toArrow()
+    sums = blocks.mapInArrow(summed, "path string, offset long, ids long, ends long, tail long").toArrow()
     before, document, start, carried = {}, 0, 0, 0
-    for row in blocks.sort_by("path").to_pylist():  # three numbers for each file
-        before[row["path"]] = (document, start, carried)
+    for row in sums.sort_by([("path", "ascending"), ("offset", "ascending")]).to_pylist():  # three numbers for each block
+        before[row["path"], row["offset"]] = (document, start, carried)
         document, start = document + row["ends"], start + row["ids"]
         carried = row["tail"] + (0 if row["ends"] else carried)
     last = max(before, default=None)
+    shared = spark.sparkContext.broadcast(before)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, content in ((b["path"][k].as_py(), b["content"][k].as_buffer()) for b in batches for k in range(len(b))):
-            first, base, carry = before[name]
-            n, ends = _ends(content, separator, kind)
+        for key, n, ends in read(batches):
+            first, base, carry = shared.value[key]
             stops = ends + 1
-            if name == last and (stops[-1] < n if len(stops) else n + carry):
+            if key == last and (stops[-1] < n if len(stops) else n + carry):
                 stops = np.append(stops, n)
             starts = np.concatenate([[-carry], stops[:-1]]) if len(stops) else stops
             yield pa.RecordBatch.from_arrays(
                 [pa.array(first + np.arange(len(stops))), pa.array(base + starts, pa.int64()), pa.array(stops - starts, pa.int64())],
                 ["document", "start", "n_tokens"])
 
-    return files.select("path", "content").mapInArrow(found, "document long, start long, n_tokens long")
+    return blocks.mapInArrow(found, "document long, start long, n_tokens long")

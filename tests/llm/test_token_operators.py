@@ -64,6 +64,8 @@ def test_scan_stitches_documents_across_files(spark, tmp_path):
         (tmp_path / f"part-{k}.bin").write_bytes(np.array(ids, "<u2").tobytes())
     found = token_scan.count_tokens(spark, str(tmp_path), 2).orderBy("document").collect()
     assert [tuple(r) for r in found] == [(0, 0, 3), (1, 3, 4), (2, 7, 1), (3, 8, 2)]
+    for block in (1, 3):  # files of several blocks
+        assert token_scan.count_tokens(spark, str(tmp_path), 2, block=block).orderBy("document").collect() == found
 
 
 def test_best_fit_keeps_every_token_in_one_place(spark):
