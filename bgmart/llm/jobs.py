@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bgmart.llm.collocations import collocations
 from bgmart.llm.contamination import find_contamination
 from bgmart.llm.language import identify_language
 from bgmart.llm.near_duplicates import near_duplicates
@@ -65,3 +66,8 @@ def search_neighbours(spark: SparkSession, root: str) -> DataFrame:
 def score_likelihood(spark: SparkSession, root: str) -> DataFrame:
     """How well each document is predicted from both sides, by a network trained on all of them."""
     return score_documents(read(spark, root, "documents"))
+
+
+def mine_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language that hold together best."""
+    return collocations(read(spark, root, "documents"))

@@ -66,10 +66,10 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray, word_byte: np.ndarray = WORD_BYTE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and the index of each text's first word (one more than texts)."""
     inside = np.zeros(len(data) + 1, dtype=bool)
-    inside[:-1] = WORD_BYTE[data]
+    inside[:-1] = word_byte[data]
     starts_here = inside.copy()
     starts_here[1:] &= ~inside[:-1]
     ends_here = np.zeros(len(data) + 1, dtype=bool)
