@@ -16,6 +16,7 @@ from bgmart.llm.quality import classify_quality
 from bgmart.llm.tables import read
 from bgmart.llm.token_files import read_token_files, write_token_files
 from bgmart.llm.tokens import tokenizer_path
+from bgmart.llm.toxicity import score_toxicity
 from bgmart.session import scratch_dir
 
 
@@ -71,3 +72,11 @@ def score_likelihood(spark: SparkSession, root: str) -> DataFrame:
 def mine_collocations(spark: SparkSession, root: str) -> DataFrame:
     """The phrases of each language that hold together best."""
     return collocations(read(spark, root, "documents"))
+
+
+def judge_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is toxic, learned from two thirds of them; `held_out` marks the others."""
+    documents, labels = read(spark, root, "documents"), read(spark, root, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    return score_toxicity(documents, documents.where(~held_out), labels.where(~held_out)).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted")
