@@ -21,6 +21,7 @@ from bgmart.session import scratch_dir
 from bgmart.sources import pages as PG
 from bgmart.sources import sinks as SK
 from bgmart.sources import store as ST
+from bgmart.sources.runs import RunWriter
 from bgmart.sources.tables import read_all_runs as _read_all_runs
 from bgmart.sources.tables import read_run as _read_run
 from bgmart.sources.tables import read_table, table_path
@@ -255,35 +256,26 @@ def ingest(spark: SparkSession, landing: DataFrame, responses: DataFrame, blobs:
            run_id: int, archive_path: str | None = None, force: bool = False, first_n: int = 10) -> DataFrame:
     """Turns landed pages and download responses into one collection run under `out_root`.
 
-    The parse pass is written once to the checkpoint folder and read back, so
-    the three outputs share it without re-parsing. Attributes and files are
-    written first and guarantees last, each with dynamic overwrite of the
-    run's partition: a replay of the same run replaces it. Raw pages of the
-    lowest `first_n` ids and of every non-OK id go to the archive, and the
-    field catalogue is refreshed. Returns the written guarantees of the run.
+    The parse pass is written once to the checkpoint folder and read back, so the outputs share it without
+    re-parsing. Attributes, files, guarantees and a log of the fetches become visible together when all are written: a job that
+    stops earlier shows nothing of the run, and a replay of the run replaces all of them. Then raw pages of the
+    lowest `first_n` ids and of every non-OK id go to the archive, and the field catalogue is refreshed. Returns the
+    written guarantees of the run.
     """
     work = scratch_dir(spark, "parsed")
     X.parse_landed(landing).write.mode("overwrite").parquet(work)
-    parsed = spark.read.parquet(work)
-    latest = X.latest_fetch(parsed)
-    guarantees0 = X.build_guarantees(latest, run_id)
-    attributes = X.build_attributes(latest, run_id)
-    manifest = X.build_file_manifest(latest, run_id)
-    files = DL.finalize_downloads(manifest, responses, blobs, force)
-    base = out_root.rstrip("/")
-    SK.write_partition(attributes, f"{base}/attributes")
-    SK.write_partition(files, f"{base}/guarantee_files")
-    written_files = spark.read.schema(SK.TABLE_SCHEMAS["guarantee_files"]).parquet(f"{base}/guarantee_files").filter(
-        F.col("run_id") == run_id)
-    guarantees = DL.roll_up_failures(guarantees0, written_files).select(*SN.GUARANTEE_COLUMNS)
-    SK.write_partition(guarantees, f"{base}/guarantees")
-    written = SK.read_run_table(spark, base, "guarantees").filter(F.col("run_id") == run_id)
+    latest = X.latest_fetch(spark.read.parquet(work))
+    run = RunWriter(spark, out_root, run_id)
+    attributes = run.write("attributes", X.build_attributes(latest, run_id))
+    files = run.write("guarantee_files", DL.finalize_downloads(X.build_file_manifest(latest, run_id), responses, blobs, force))
+    written = run.write("guarantees", DL.roll_up_failures(X.build_guarantees(latest, run_id), files))
+    run.write("fetch_log", landing.select("fetch_id", "id"))
+    run.commit()
     if archive_path:
         pages = PG.read_pages(landing).filter(F.col("html").isNotNull() & (F.col("html") != "")).join(
             landing.select("fetch_id", "fetched_at"), "fetch_id")
         SK.archive_pages(spark, pages, written.select("id", "status"), archive_path, first_n, landed=landing)
-    refresh_catalogue(spark, SK.read_run_table(spark, base, "attributes").filter(F.col("run_id") == run_id),
-                      f"{base}/field_catalogue", run_id)
+    refresh_catalogue(spark, attributes, f"{out_root.rstrip('/')}/field_catalogue", run_id)
     return written
 
 

@@ -48,6 +48,9 @@ FILES = T.StructType(
     ]
 )
 
+#: Which run each landed fetch went into.
+FETCH_LOG = T.StructType([T.StructField(name, T.LongType()) for name in ("run_id", "fetch_id", "id")])
+
 BLOBS = T.StructType(
     [
         T.StructField("path", T.StringType()),

@@ -14,12 +14,16 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds a path, which can be any that Spark can open, and the path as its methods take it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any file system that Spark can open."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    """Whether a file or folder exists."""
+    system, found = hadoop_path(spark, path)
+    return system.exists(found)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -38,11 +42,13 @@ def read_all_runs(spark: SparkSession, path: str, schema: T.StructType = schemas
 
     Parquet columns are matched by name against `schema`, so a run that lacks a
     column gives nulls there, and an absent location gives an empty table with
-    the schema. Rows are not deduplicated.
+    the schema. Rows are not deduplicated. Of a collection with commits, only
+    committed rows are read.
     """
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("mergeSchema", "false").parquet(path)
+    from bgmart.sources.runs import read_run_table
+
+    root, table = path.rstrip("/").rsplit("/", 1)
+    return read_run_table(spark, root, table, schema=schema)
 
 
 def read_run(guarantees: DataFrame, run_id: int | None = None) -> DataFrame:

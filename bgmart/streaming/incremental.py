@@ -2,9 +2,8 @@
 
 Each micro-batch of landed fetches becomes one collection run whose id is a
 fixed base plus the batch id. A batch replayed after a failure gets the same
-run id, and every table is written with dynamic overwrite of that run's
-partition, so a replay replaces its own run: no fetch is lost or written
-twice. Both pages of a record arrive in one landed row, so no stream state
+run id, and all tables of a run are committed at once, so a replay replaces
+its own run: no fetch is lost or written twice. Both pages of a record arrive in one landed row, so no stream state
 is needed; late rows (older fetched_at) are ingested like any other.
 """
 
@@ -15,10 +14,9 @@ from pyspark.sql import functions as F
 
 from bgmart import schemas
 from bgmart.plans.collection import ingest
-from bgmart.sources import sinks as SK
+from bgmart.sources.runs import read_run_table
 from bgmart.sources.store import refresh_fingerprints
 
-FETCH_LOG = "fetch_log"
 FINGERPRINTS = "store_fingerprints"
 
 
@@ -43,10 +41,6 @@ def ingest_stream(spark: SparkSession, landing_dir: str, responses: DataFrame, b
         own = responses.where(F.col("id").between(low, high))  # reaches the scan, so other responses are not hashed
         store = refresh_fingerprints(blobs, f"{out_root.rstrip('/')}/{FINGERPRINTS}")
         ingest(session, batch, own, store, out_root, run_id, archive_path=archive_path)
-        SK.write_partition(
-            batch.select("fetch_id", "id", F.lit(run_id).cast("long").alias("run_id")),
-            f"{out_root.rstrip('/')}/{FETCH_LOG}",
-        )
 
     query = (
         stream.writeStream.foreachBatch(one_batch)
@@ -59,7 +53,6 @@ def ingest_stream(spark: SparkSession, landing_dir: str, responses: DataFrame, b
 
 def stream_result(spark: SparkSession, out_root: str) -> DataFrame:
     """One row per ingested fetch: fetch_id, id, run_id and the status of its id in that run."""
-    base = out_root.rstrip("/")
-    log = spark.read.schema("fetch_id bigint, id bigint, run_id bigint").parquet(f"{base}/{FETCH_LOG}")
-    guarantees = SK.read_run_table(spark, base, "guarantees").select("id", "run_id", "status")
+    log = read_run_table(spark, out_root, "fetch_log")
+    guarantees = read_run_table(spark, out_root, "guarantees").select("id", "run_id", "status")
     return log.join(guarantees, ["id", "run_id"], "left").select("fetch_id", "id", "run_id", "status")
