@@ -125,6 +125,12 @@ WIDE_COLUMNS = [
     ("sum", "double"),
 ]
 
+#: The kept datamart: run_id names the refresh that wrote a row, version the run that its record was collected in.
+_TYPES = {"bigint": T.LongType(), "string": T.StringType(), "date": T.DateType(), "timestamp": T.TimestampType(), "double": T.DoubleType()}
+KEPT_DATAMART = T.StructType([T.StructField("run_id", T.LongType())] + [
+    T.StructField("version" if name == "run_id" else name, _TYPES[kind]) for name, kind in WIDE_COLUMNS])
+KEPT_IDS = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("id", T.LongType())])
+
 DATASET_COLUMNS = [
     "id",
     "bank_inn",
