@@ -2,8 +2,8 @@
 
 Each language is a suffix automaton of text labelled with it. A text is parsed
 greedily into the longest phrases that occur in that text; the fewer phrases it
-takes, the closer the language. Phrase counts are normalised to bits per character by the length of
-the learned text. All languages' automata are arrays, which many pieces of text walk in step.
+takes, the closer the language. Phrase counts are normalised to bits per character: a phrase costs its place in the
+learned text, its length and the symbol after it. All languages' automata are arrays, which many pieces of text walk in step.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ LEARNED_EXCERPT = 4_000
 #: Texts are parsed in pieces of this many characters; a phrase ends with its piece.
 PIECE = 1024
 UNKNOWN = "und"
+#: Bits for a phrase's length and the symbol after it. Without them, a language known by a few letters would need the fewest bits.
+LENGTH_AND_SYMBOL = 2 + np.log2(SYMBOLS)
 #: A text is in a language if it needs at most TOLERANCE times the bits per character at this quantile of labelled text.
 QUANTILE, TOLERANCE = 0.99, 1.1
 
@@ -99,7 +101,7 @@ def letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def learn(labelled: DataFrame) -> dict[str, np.ndarray]:
     """Learned text of every lang of `labelled` (text, lang), as symbols; rows without either are left out.
 
-    It is a sample, chosen by a hash of the texts and bounded by LEARNED_SYMBOLS and LEARNED_EXCERPT.
+    So are languages whose text has no letter. It is a sample, chosen by a hash of the texts and bounded by LEARNED_SYMBOLS and LEARNED_EXCERPT.
     """
     labelled = labelled.where("lang is not null and text is not null").select(
         "lang", F.left("text", F.lit(LEARNED_EXCERPT)).alias("text"), F.xxhash64("text").alias("hash"))
@@ -114,13 +116,18 @@ def learn(labelled: DataFrame) -> dict[str, np.ndarray]:
     for lang in sorted(set(rows["lang"].to_pylist())):
         texts = rows.filter(pa.compute.equal(rows["lang"], lang))["text"].combine_chunks()
         found[lang] = letters(texts)[0][:LEARNED_SYMBOLS]
-    return found
+    return {lang: text for lang, text in found.items() if len(text)}
 
 
 def parser_tables(learned: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     return {lang: parser_table(text) for lang, text in learned.items()}
 
 
+def phrase_bits(learned: np.ndarray) -> float:
+    """What each phrase of a text costs in a language."""
+    return np.log2(len(learned)) + LENGTH_AND_SYMBOL
+
+
 def predict(shared, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     """The language of each text, its score and its bits per character, by the learned texts in a broadcast.
 
@@ -139,13 +146,13 @@ def predict(shared, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]
     order = np.argsort(-size, kind="stable")
     row, offset, size = row[order], offset[order], size[order]
     bits = np.array([np.bincount(row, count_phrases(table, symbols, starts[row] + offset, size), len(texts))
-                     * np.log2(len(shared.value[lang]) + 1) for lang, table in tables.items()]).reshape(-1, len(texts))
+                     * phrase_bits(shared.value[lang]) for lang, table in tables.items()]).reshape(-1, len(texts))
     if not len(bits):
         return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
     names, best = list(tables), bits.argmin(axis=0)
     second = np.partition(bits, 1, axis=0)[1] if len(bits) > 1 else np.full(len(texts), np.inf)
     score = np.where(known, 1 - bits.min(axis=0) / np.maximum(second, 1e-9), 0.0)
-    phrase = np.array([np.log2(len(shared.value[lang]) + 1) for lang in names])[best]
+    phrase = np.array([phrase_bits(shared.value[lang]) for lang in names])[best]
     needed = (bits.min(axis=0) - phrase * -(-lengths // PIECE)) / np.maximum(lengths, 1)
     return [names[k] if ok else UNKNOWN for k, ok in zip(best, known)], np.clip(score, 0, 1), needed
 
@@ -198,17 +205,18 @@ def keep_identified_documents(documents: DataFrame, labelled: DataFrame) -> Data
     """The rows of `documents` whose text is in a language of `labelled` (text, lang), with all their columns.
 
     A text is in its best language if it needs no more bits per character there than nearly all labelled text that nothing was
-    learned from. Languages without such text have no limit. If no language can be learned, all rows are kept.
+    learned from. Languages without such text have the highest limit of the others. If no language can be learned, all rows are kept.
     """
     learned, unseen = _halves(labelled)
     if not learned:
         return documents
     shared = documents.sparkSession.sparkContext.broadcast(learned)
     limits = bit_limits(shared, unseen)
+    highest = max(limits.values(), default=np.inf)
 
     def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             names, _, bits = predict(shared, batch["text"])
-            yield batch.filter(pa.array([x != UNKNOWN and n <= limits.get(x, np.inf) for x, n in zip(names, bits)], pa.bool_()))
+            yield batch.filter(pa.array([x != UNKNOWN and n <= limits.get(x, highest) for x, n in zip(names, bits)], pa.bool_()))
 
     return documents.mapInArrow(identified, documents.schema)
