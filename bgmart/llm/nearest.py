@@ -74,7 +74,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, cand
     """The k nearest of `vectors` (vec_id, embedding) to each row of `queries` (the same columns), but the query's own vec_id.
 
     Returns query_id, rank (from 1), vec_id and score, the inner product in double precision. Ties go to the smaller vec_id. Vectors that are
-    null, zero, or hold null or non-finite components take no part, on either side. Repeated rows are one vector each time.
+    null, zero, or hold null or non-finite components take no part, on either side. Repeated rows of `vectors` are one vector each time;
+    a vec_id that repeats in `queries` asks once, with the least of its vectors.
     Every vector is indexed; the pivots are a sample of a fixed size.
     """
     def sound(df: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, cand
         return df.select("vec_id", "embedding").where("vec_id is not null and embedding is not null").where(~bad).where(
             F.exists("embedding", lambda x: x != 0))
 
-    vectors, queries = sound(vectors), sound(queries)
+    vectors, queries = sound(vectors), sound(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     sample = vectors.orderBy(F.xxhash64("vec_id")).limit(8 * PIVOTS).select("embedding").toArrow()
     spark = vectors.sparkSession
     n, m = vectors.count(), queries.count()

@@ -156,4 +156,6 @@ def test_neighbours_against_brute_force(spark):
     assert hits / (20 * len(found)) > 0.9
     few = df.where("vec_id < 3")
     assert nearest.nearest_neighbours(few, few).count() == 6
+    clashing = few.selectExpr("vec_id", "embedding", "'x' as block", "1 as rank", "2 as query_id")
+    assert nearest.nearest_neighbours(clashing, clashing.unionByName(clashing)).count() == 6  # repeated queries ask once
     assert nearest.nearest_neighbours(few.limit(0), few).count() == 0
