@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bgmart import config
@@ -105,39 +107,81 @@ def _quantile_name(p: float) -> str:
     return f"q_{str(p).replace('.', '_')}"
 
 
+#: A counting pass cuts a range of values at SPLITS quantiles, known to 1 / ACCURACY of its values. FEW values are sorted at once.
+SPLITS, ACCURACY, FEW = 500, 10_000, 10_000
+
+
+def _count_ranges(df: DataFrame, ranges: list[tuple[str, float, float]]) -> dict[tuple[str, float, float], Row]:
+    """For each range (column, least, greatest): values below it, in it and at both of its ends; the least, the greatest and cuts of those in it."""
+    exprs = []
+    for k, (column, least, greatest) in enumerate(ranges):
+        x = F.col(f"`{column}`").cast("double")
+        x = F.when(~F.isnan(x), x)
+        inside = F.when(x.between(least, greatest), x)
+        exprs.append(F.struct(
+            F.count_if(x < least).alias("below"), F.count(inside).alias("n"),
+            F.count_if(x == least).alias("at_least"), F.count_if(x == greatest).alias("at_greatest"),
+            F.min(inside).alias("least"), F.max(inside).alias("greatest"),
+            F.percentile_approx(inside, [i / SPLITS for i in range(SPLITS + 1)], ACCURACY).alias("cuts")).alias(f"r{k}"))
+    return dict(zip(ranges, df.agg(*exprs).first())) if ranges else {}
+
+
+def _narrow(found: Row, rank: int) -> tuple[float, float]:
+    """The cuts between which the value of a rank (from 0, over the whole column) lies for certain, both included."""
+    share, error = (rank - found["below"]) / found["n"], 2 / ACCURACY
+    low, high = math.floor((share - error) * SPLITS), math.ceil((share + error + 1 / found["n"]) * SPLITS)
+    return (found["cuts"][low] if low > 0 else found["least"], found["cuts"][high] if high < SPLITS else found["greatest"])
+
+
+def select_ranks(df: DataFrame, ranks: dict[str, set[int]], found: dict) -> dict[tuple[str, int], float]:
+    """The values at some ranks of each column, from 0, without sorting the column.
+
+    Each pass counts the values around the wanted ones and narrows their ranges a few hundredfold, so passes grow with the
+    logarithm of the rows. `found` holds the counts over whole columns. Only counts and cuts leave the tasks, until a range holds FEW values.
+    """
+    where = {(column, rank): (column, -math.inf, math.inf) for column, wanted in ranks.items() for rank in wanted}
+    values: dict[tuple[str, int], float] = {}
+    few: dict[tuple[str, int], tuple] = {}
+    while where:
+        for (column, rank), held in list(where.items()):
+            here, (_, least, greatest) = found[held], held
+            if rank - here["below"] < here["at_least"]:
+                values[column, rank] = least
+            elif rank - here["below"] >= here["n"] - here["at_greatest"]:
+                values[column, rank] = greatest
+            elif here["n"] <= FEW:
+                few[column, rank] = held
+            else:
+                low, high = _narrow(here, rank)
+                if (low, high) == (least, greatest):  # values that repeat very often at the ends; the wanted one is between them
+                    low, high = math.nextafter(low, math.inf), math.nextafter(high, -math.inf)
+                where[column, rank] = (column, low, high)
+                continue
+            del where[column, rank]
+        found = found | _count_ranges(df, sorted(set(where.values()) - found.keys()))
+    ranges = sorted(set(few.values()))
+    lists = [F.sort_array(F.collect_list(F.when(F.col(f"`{c}`").cast("double").between(*held) & ~F.isnan(F.col(f"`{c}`").cast("double")),
+                                                F.col(f"`{c}`").cast("double")))) for c, *held in ranges]
+    wanted = [lists[ranges.index(held)][rank - found[held]["below"]] for (_, rank), held in few.items()]
+    return values | (dict(zip(few, df.agg(*[x.alias(f"v{k}") for k, x in enumerate(wanted)]).first())) if few else {})
+
+
 def exact_column_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> DataFrame:
-    """Exact, linearly interpolated quantiles of several columns' non-null values: (column_name, q_<p>...).
-
-    All columns are ranked in one pass: the values are unpivoted to
-    (column_name, x) and numbered by `number_rows` in that order (range
-    partitions, no single-task gather), so a column's rank is its position
-    minus the column's first position. A random tie-breaker spreads a value
-    repeated by a large share of the rows over several range partitions.
-    Only the two ranks around each quantile are then read, by a partial
-    aggregation per column. Nothing is counted on the driver, and unlike a
-    global `percentile` no buffer holds one counter per distinct value.
-    Columns without values get a row of nulls.
+    """Exact, linearly interpolated quantiles of several columns' values: (column_name, q_<p>...).
+
+    Nulls and NaN are left out; columns without values get nulls. The values next to each quantile are found by
+    `select_ranks`, which reads `df` a few times, so pass a written table.
     """
-    spark = df.sparkSession
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("x"))
-                      for c in cols])
-    values = df.select(F.inline(cells)).filter(F.col("x").isNotNull()).withColumn("_tie", F.rand(17))
-    ranked = number_rows(values, ["column_name", "x", "_tie"], "pos")
-    # One row per column: a bound known before the job runs, so it is broadcast.
-    spans = ranked.groupBy("column_name").agg(F.min("pos").alias("_first"), F.count("*").alias("_n"))
-    rows = ranked.join(F.broadcast(spans), "column_name").withColumn("_r", F.col("pos") - F.col("_first") + 1)
-    exprs = []
-    for p in probs:
-        h = (F.col("_n") - 1).cast("double") * F.lit(p)
-        lo = F.floor(h)
-        hi = F.least(lo + 1, F.col("_n") - 1)
-        x_lo = F.max(F.when(F.col("_r") == lo + 1, F.col("x")))
-        x_hi = F.max(F.when(F.col("_r") == hi + 1, F.col("x")))
-        frac = F.max(h - lo)
-        exprs.append((x_lo + frac * (x_hi - x_lo)).alias(_quantile_name(p)))
-    per_column = rows.groupBy("column_name").agg(*exprs)
-    names = spark.createDataFrame([(c,) for c in cols], "column_name string")
-    return names.join(per_column, "column_name", "left")
+    found = _count_ranges(df, [(c, -math.inf, math.inf) for c in dict.fromkeys(cols)])
+    at = {c: [(here["n"] - 1) * p for p in probs] for (c, _, _), here in found.items() if here["n"]}
+    values = select_ranks(df, {c: {r for h in places for r in (math.floor(h), math.ceil(h))} for c, places in at.items()}, found)
+
+    def quantile(column: str, h: float) -> float:
+        low, high = values[column, math.floor(h)], values[column, math.ceil(h)]
+        return low + (h - math.floor(h)) * (high - low) if high != low else low
+
+    rows = [(c, *([quantile(c, h) for h in at[c]] if c in at else [None] * len(probs))) for c in cols]
+    return df.sparkSession.createDataFrame(rows, ", ".join(["column_name string", *[f"{_quantile_name(p)} double" for p in probs]]))
 
 
 def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> DataFrame:

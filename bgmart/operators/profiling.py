@@ -23,8 +23,8 @@ def _unpivot_as_text(df: DataFrame, columns: list[str]) -> DataFrame:
 def dataset_overview(wide: DataFrame, size_col: str = "_size_bytes", columns: list[str] | None = None) -> DataFrame:
     """Rows, distinct ids, columns, mean missing %, files present %, total GB, mean and median MB.
 
-    All values rounded half-even to two decimals. The median is exact and
-    distributed (ranked sizes, see `exact_quantiles`), joined as a scalar.
+    All values rounded half-even to two decimals. The median is exact, and found
+    by counting (see `exact_quantiles`).
     """
     from bgmart.operators.history import exact_quantiles
 
@@ -41,7 +41,7 @@ def dataset_overview(wide: DataFrame, size_col: str = "_size_bytes", columns: li
         (F.coalesce(F.sum(size), F.lit(0)) / F.lit(GB)).alias("total_gb"),
         (F.avg(size) / F.lit(MB)).alias("mean_mb"),
     )
-    median = exact_quantiles(wide, size_col, [0.5]).select("q_0_5").scalar()
+    median = F.lit(exact_quantiles(wide, size_col, [0.5]).first()["q_0_5"]).cast("double")
     agg = agg.withColumn("median_mb", median / F.lit(MB))
     rows = metric_rows(agg, ["rows", "distinct_ids", "columns", "mean_missing_pct", "files_present_pct",
                              "total_gb", "mean_mb", "median_mb"], "double")

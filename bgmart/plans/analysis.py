@@ -186,7 +186,8 @@ def capped_counts(spark: SparkSession, root: str) -> DataFrame:
 def describe_numeric(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, std, min, quartiles and max of amount, duration, file size and PDF pages."""
     rows = filtered(spark, root)
-    with_pages = rows.join(chosen_pdf_pages(spark, root, rows), "id", "left")
+    with_pages = materialize(rows.join(chosen_pdf_pages(spark, root, rows), "id", "left").select(
+        "id", "sum", "duration_days", "file_size_mb", "page_count"), "described")
     return describe_columns(with_pages, ["sum", "duration_days", "file_size_mb", "page_count"])
 
 
@@ -258,8 +259,8 @@ def describe_columns(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Count, mean, sample std, min, exact quartiles and max per numeric column, in column order.
 
     The columns are unpivoted once: moments come from one partial aggregation
-    by column, quartiles from one distributed ranking of all columns
-    (`exact_column_quantiles`), so no column's values gather in one task.
+    by column, quartiles from a few counting passes (`exact_column_quantiles`),
+    so that no column is sorted or gathers in one task. They read `df` anew, which should be a written table.
     """
     from bgmart.operators.history import exact_column_quantiles
 

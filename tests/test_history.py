@@ -81,6 +81,23 @@ def test_exact_column_quantiles_match_linear_interpolation(spark):
     assert all(out["c"][f"q_{str(p).replace('.', '_')}"] is None for p in probs)
 
 
+def test_ranks_are_selected_without_sorting(spark, monkeypatch):
+    """Very unequal values and long runs of ties, in many passes of few cuts."""
+    import numpy as np
+
+    monkeypatch.setattr(H, "FEW", 5)
+    monkeypatch.setattr(H, "SPLITS", 4)
+    draw = np.random.default_rng(3)
+    values = np.concatenate([np.full(3000, 2.0), np.full(2000, 3.0), [2.25, 2.5, 2.75], 10 ** draw.uniform(-200, 200, 999), -draw.random(500)])
+    df = spark.createDataFrame([(float(v),) for v in draw.permutation(values)] + [(None,), (float("nan"),)], "x double").repartition(5)
+    probs = [0.0, 0.03, 0.1, 0.5, 0.7, 0.77, 0.9, 0.999, 1.0, 3500 / 6501]
+    found = H.exact_quantiles(df, "x", probs).first()
+    assert list(found) == pytest.approx(np.quantile(values, probs).tolist(), rel=1e-12)
+    ordered, ranks = np.sort(values), {0, 499, 500, 3499, 3500, 3501, 5502, 5503, 6000, 6501}
+    whole = H._count_ranges(df, [("x", -np.inf, np.inf)])
+    assert H.select_ranks(df, {"x": ranks}, whole) == {("x", r): ordered[r] for r in ranks}
+
+
 def test_exact_quantiles_of_one_value(spark):
     df = spark.createDataFrame([(5.0,), (None,)], "x double")
     row = H.exact_quantiles(df, "x", [0.25, 0.5]).collect()[0]
