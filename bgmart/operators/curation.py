@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from bgmart import config, schemas
@@ -90,12 +92,64 @@ def outlier_filtered(wide_features: DataFrame, col: str = "duration_days"):
     return kept, range_report, iqr_report
 
 
+class CountedFilter(NamedTuple):
+    """A filter on a column's inclusive bounds that counts what it removes while its rows are written."""
+
+    name: str
+    lower: float | None
+    upper: float | None
+    seen: Observation
+
+    def keeps(self, col: str) -> Column:
+        return F.col(col).isNull() | F.col(col).between(self.lower, self.upper) if self.lower is not None else F.lit(True)
+
+    def apply(self, df: DataFrame, col: str) -> DataFrame:
+        return df.observe(self.seen, F.count_if(~self.keeps(col)).alias("removed")).where(self.keeps(col))
+
+    def report(self) -> tuple:
+        """(name, lower, upper, removed), once the rows have been written."""
+        return self.name, self.lower, self.upper, self.seen.get.get("removed", 0)
+
+
+def counted_filters(df: DataFrame, col: str = "duration_days", iqr: bool = True, lo: float = 0, hi: float = 10000):
+    """The range filter and, if asked for, the IQR filter, as one plan over `df`: (rows, filters).
+
+    Both count in passing, so `df` is read once for the quartiles and once for the rows with their report.
+    """
+    filters = [CountedFilter("range", float(lo), float(hi), Observation())]
+    if iqr:
+        bounds = iqr_bounds(filter_range(df, col, lo, hi)[0], col).first()
+        filters.append(CountedFilter("iqr", bounds["lower"], bounds["upper"], Observation()))
+    for each in filters:
+        df = each.apply(df, col)
+    return df, filters
+
+
 def build_dataset(wide_features: DataFrame, drop_outliers: bool = True) -> DataFrame:
     """Complete datamart rows of domestic legal entities, as the 13-column dataset."""
     rows = outlier_filtered(wide_features)[0] if drop_outliers else wide_features
     return dataset_columns(rows)
 
 
+def explain_dataset(guarantees: DataFrame, wide_features: DataFrame, col: str = "duration_days") -> DataFrame:
+    """For every record the first thing that keeps it out of the dataset: id, reason, missing_columns, in_full_dataset.
+
+    Reasons in order: no_file, duration_range, duration_iqr, principal_type, missing_values; else kept. The full
+    dataset is the one without outlier filters.
+    """
+    _, (in_range, in_iqr) = counted_filters(wide_features, col)
+    rows = wide_features.withColumn("currency", V.currency_name("currency_from_value"))
+    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in schemas.DATASET_COLUMNS]))
+    domestic = F.coalesce(F.col("pcpl_type") == config.DOMESTIC_LEGAL_ENTITY, F.lit(False))
+    rows = rows.select("id", missing.alias("missing_columns"), domestic.alias("domestic"), in_range.keeps(col).alias("in_range"),
+                       in_iqr.keeps(col).alias("in_iqr"))
+    reason = (F.when(F.col("domestic").isNull(), "no_file").when(~F.col("in_range"), "duration_range").when(~F.col("in_iqr"), "duration_iqr")
+              .when(~F.col("domestic"), "principal_type").when(F.size("missing_columns") > 0, "missing_values").otherwise("kept"))
+    full = F.coalesce(F.col("domestic") & (F.size("missing_columns") == 0), F.lit(False))
+    return guarantees.select("id").distinct().join(rows, "id", "left").select(
+        "id", reason.alias("reason"), "missing_columns", full.alias("in_full_dataset"))
+
+
 def dataset_columns(rows: DataFrame) -> DataFrame:
     """Domestic legal entities' rows with the dataset's 13 columns, rows with any null dropped."""
     out = rows.filter(F.col("pcpl_type") == config.DOMESTIC_LEGAL_ENTITY).withColumn(

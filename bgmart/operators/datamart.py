@@ -186,7 +186,12 @@ def revision_and_field_picks(latest_attrs: DataFrame, field_map: dict | None = N
 
 
 def build_wide_table(guarantees: DataFrame, attributes: DataFrame, files: DataFrame, store_idx: DataFrame) -> DataFrame:
-    """The 31-column datamart, typed and cleaned.
+    """The 31-column datamart, typed and cleaned."""
+    return clean_wide(pick_wide(guarantees, attributes, files, store_idx))
+
+
+def pick_wide(guarantees: DataFrame, attributes: DataFrame, files: DataFrame, store_idx: DataFrame) -> DataFrame:
+    """The datamart's rows with the texts that its columns are made from.
 
     Of the attributes, only rows with a label that some column needs leave the scan; revision
     metadata and the other fields are read apart, each with its own pushed filter.
@@ -205,8 +210,7 @@ def build_wide_table(guarantees: DataFrame, attributes: DataFrame, files: DataFr
     file_rows = files.join(latest, ["id", "run_id"], "left_semi").dropDuplicates()
     stats = snapshot.with_store_match(file_rows, store_idx)
     chosen = choose_file(stats, doc_meta)
-    raw = chosen.join(fields, "id", "left")
-    return clean_wide(raw)
+    return chosen.join(fields, "id", "left")
 
 
 def clean_wide(raw: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bgmart import config
-from bgmart.functions.text import collapse_whitespace, store_relative_path
+from bgmart.functions.text import WHITESPACE_RUN, collapse_whitespace, store_relative_path
+from bgmart.functions.values import parse_amount, parse_date
 from bgmart.session import materialize
 
 DOWNLOAD_STATUSES = ["DOWNLOADED", "SKIPPED_EXISTS", "SKIPPED_OFFLINE", "FAILED_NOT_FOUND", "FAILED_ERROR_PAGE",
@@ -127,3 +128,38 @@ def bank_exposure(wide: DataFrame) -> DataFrame:
             .withColumn("month_end", F.last_day("month")).where("month_end <= end_date")
             .groupBy("month_end", "bank_inn", "currency_code")
             .agg(F.count("*").alias("guarantees"), F.sum("sum").alias("amount")))
+
+
+#: Columns that name each kind of party in the datamart.
+PARTIES = {"bank": ("bank_inn", "bank_name"), "principal": ("pcpl_inn", "pcpl_name"), "beneficiary": ("bene_inn", "bene_name")}
+
+
+def party_register(wide: DataFrame) -> DataFrame:
+    """One row for each tax number in the datamart, over all roles.
+
+    Parties are first counted by number and name, so that a bank named in a large share of the rows is one row in each
+    task. The name is the most frequent one, ties by code points.
+    """
+    parties = F.array(*[F.struct(F.lit(role).alias("role"), F.regexp_replace(inn, WHITESPACE_RUN, "").alias("inn"), F.col(name).alias("name"))
+                        for role, (inn, name) in PARTIES.items()])
+    named = wide.select("issue_date", F.inline(parties)).where("inn != ''").groupBy("inn", "name").agg(
+        F.count("*").alias("n"), F.min("issue_date").alias("first_issue"), F.max("issue_date").alias("last_issue"),
+        *[F.count_if(F.col("role") == role).alias(f"as_{role}") for role in PARTIES])
+    usual = F.min(F.when(F.col("name").isNotNull(), F.struct((-F.col("n")).alias("n"), "name")))
+    return named.groupBy("inn").agg(
+        usual["name"].alias("name"), F.count("name").alias("names"), *[F.sum(f"as_{role}").alias(f"as_{role}") for role in PARTIES],
+        F.min("first_issue").alias("first_issue"), F.max("last_issue").alias("last_issue"))
+
+
+def source_conflicts(picked: DataFrame) -> DataFrame:
+    """Where the two sources of a datamart field both give a value, and not the same: id, field, first_value, second_value.
+
+    `picked` holds the texts behind the datamart (`pick_wide`). Numbers of guarantees are compared as text, amounts and dates by value.
+    """
+    sources = {"guarantee_number": ("guarantee_number", "number", collapse_whitespace), "sum": ("sum_summary", "sum_lower", parse_amount),
+               "end_date": ("end_date", "end_date_fallback", parse_date)}
+    conflicts = [F.when((collapse_whitespace(first) != "") & (collapse_whitespace(second) != "") & (read(first) != read(second)),
+                        F.struct(F.lit(field).alias("field"), collapse_whitespace(first).alias("first_value"),
+                                 collapse_whitespace(second).alias("second_value")))
+                 for field, (first, second, read) in sources.items()]
+    return picked.select("id", F.inline(F.array_compact(F.array(*conflicts))))

@@ -17,7 +17,7 @@ from bgmart.operators import curation as CU
 from bgmart.operators import profiling as PR
 from bgmart.operators import snapshot as SN
 from bgmart.operators.datamart import wide_columns
-from bgmart.plans.consolidate import DATAMART_SQL, datamart
+from bgmart.plans.consolidate import DATAMART_SQL, datamart, known_store
 from bgmart.session import materialize, scratch_dir
 from bgmart.sources import sinks as SK
 from bgmart.sources.tables import read_table
@@ -42,36 +42,30 @@ def derive_features(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def write_filter_report(spark: SparkSession, reports: dict[str, DataFrame], out: str) -> DataFrame:
-    """Writes the outlier filters' one-row reports as one (filter, lower, upper, removed) table and logs it.
+def write_filter_report(spark: SparkSession, filters: list[CU.CountedFilter], out: str) -> None:
+    """Writes and logs each filter's bounds and removed rows: (filter, lower, upper, removed). Its rows have been written before."""
+    rows = [each.report() for each in filters]
+    for name, lower, upper, removed in rows:
+        LOG.info("%s filter: bounds [%s, %s], %d rows removed", name, lower, upper, removed)
+    spark.createDataFrame(rows, "filter string, lower double, upper double, removed long").coalesce(1).write.mode("overwrite").parquet(out)
 
-    Each report is a single row, so reading the written table back to the
-    log moves a handful of values to the driver.
-    """
-    parts = [r.select(F.lit(name).alias("filter"), F.col("lower").cast("double"), F.col("upper").cast("double"),
-                      F.col("removed").cast("long")) for name, r in reports.items()]
-    table = parts[0]
-    for p in parts[1:]:
-        table = table.unionByName(p)
-    table.coalesce(1).write.mode("overwrite").parquet(out)
-    written = spark.read.parquet(out)
-    for row in written.collect():
-        LOG.info("%s filter: bounds [%s, %s], %d rows removed", row["filter"], row["lower"], row["upper"], row["removed"])
-    return written
+
+def _filtered_durations(spark: SparkSession, root: str, iqr: bool) -> DataFrame:
+    """Rows that the filters keep, written together with what they removed."""
+    rows, filters = CU.counted_filters(features(spark, root), iqr=iqr)
+    kept = materialize(rows.select("id", "duration_days"), "filtered")
+    write_filter_report(spark, filters, scratch_dir(spark, "filter-report"))
+    return kept
 
 
 def filter_range(spark: SparkSession, root: str) -> DataFrame:
     """Rows whose duration is null or within [0, 10000] days; the rows removed are reported."""
-    kept, report = CU.filter_range(features(spark, root))
-    write_filter_report(spark, {"range": report}, scratch_dir(spark, "filter-report"))
-    return kept.select("id", "duration_days")
+    return _filtered_durations(spark, root, iqr=False)
 
 
 def filter_iqr(spark: SparkSession, root: str) -> DataFrame:
     """Rows kept after the range filter and the 1.5-IQR filter on duration; bounds and removals are reported."""
-    kept, range_report, iqr_report = CU.outlier_filtered(features(spark, root))
-    write_filter_report(spark, {"range": range_report, "iqr": iqr_report}, scratch_dir(spark, "filter-report"))
-    return kept.select("id", "duration_days")
+    return _filtered_durations(spark, root, iqr=True)
 
 
 def approx_duration_quartiles(spark: SparkSession, root: str) -> DataFrame:
@@ -88,16 +82,31 @@ def dataset(spark: SparkSession, root: str) -> DataFrame:
 def build_dataset(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The 13-column labelled dataset, written as Parquet and as CSV with a header.
 
-    The outlier filters' bounds and removals are reported first (as
-    `filter_report`); everything goes under `out` (default: a fresh folder of
+    The outlier filters' bounds and what they removed, counted while the rows were
+    written, are reported as `filter_report`; everything goes under `out` (default: a fresh folder of
     the shared checkpoint root). The returned rows are read from the written copy.
     """
-    feats = features(spark, root)
-    kept, range_report, iqr_report = CU.outlier_filtered(feats)
+    rows, filters = CU.counted_filters(features(spark, root))
     out = out or scratch_dir(spark, "dataset")
-    write_filter_report(spark, {"range": range_report, "iqr": iqr_report}, f"{out}/filter_report")
-    rows = CU.dataset_columns(kept)
-    return SK.write_with_csv(spark, {"dataset": rows}, out)["dataset"]
+    written = SK.write_with_csv(spark, {"dataset": CU.dataset_columns(rows)}, out)["dataset"]
+    write_filter_report(spark, filters, f"{out}/filter_report")
+    return written
+
+
+def explain_dataset(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Whether each record enters the dataset and what keeps it out.
+
+    The dataset without outlier filters is written to `{out}/full_dataset.csv` with a header, and the number of records for
+    each reason to `{out}/reasons`; `out` is by default a fresh folder of the shared checkpoint root.
+    """
+    out, feats = out or scratch_dir(spark, "explained"), features(spark, root)
+    SK.export_table(CU.build_dataset(feats, drop_outliers=False), f"{out}/full_dataset", ("csv",))
+    explained = materialize(CU.explain_dataset(read_table(spark, root, "guarantees"), feats), "explained")
+    counts = explained.groupBy("reason").agg(F.count("*").alias("records"))
+    counts.coalesce(1).write.parquet(f"{out}/reasons")
+    for row in spark.read.parquet(f"{out}/reasons").collect():
+        LOG.info("%s: %d records", row["reason"], row["records"])
+    return explained
 
 
 def dataset_overview(spark: SparkSession, root: str) -> DataFrame:
@@ -162,10 +171,11 @@ def distinct_values(spark: SparkSession, root: str) -> DataFrame:
     return PR.banks_without_extension(filtered(spark, root))
 
 
-def chosen_pdf_pages(spark: SparkSession, root: str, rows: DataFrame | None = None) -> DataFrame:
+def chosen_pdf_pages(spark: SparkSession, root: str, rows: DataFrame | None = None, fingerprints: str | None = None) -> DataFrame:
     """Page count of every filtered row whose chosen file is a PDF; null when uncountable.
 
-    Pages are counted in the scan stage, so only (name, count) pairs reach the join.
+    Pages are counted in the scan stage, so only (name, count) pairs reach the join. `fingerprints` names a table of page
+    counts kept from job to job, by which unchanged files are not read again.
     """
     from bgmart.functions.text import file_extension, store_relative_path
     from bgmart.sources.store import hashes_of
@@ -173,20 +183,20 @@ def chosen_pdf_pages(spark: SparkSession, root: str, rows: DataFrame | None = No
     rows = rows if rows is not None else filtered(spark, root)
     pdfs = rows.filter(file_extension("stored_filename", "alnum") == "pdf").select(
         "id", store_relative_path("stored_path").alias("rel_path"))
-    blobs = read_table(spark, root, "attachment_blobs")
-    pages = hashes_of(blobs).select("rel_path", F.col("pdf_pages").alias("page_count"))
+    store = known_store(read_table(spark, root, "attachment_blobs"), fingerprints)
+    pages = hashes_of(store.where(F.lower("path").endswith(".pdf"))).select("rel_path", F.col("pdf_pages").alias("page_count"))
     return pdfs.join(pages, "rel_path", "left").select("id", "page_count")
 
 
-def capped_counts(spark: SparkSession, root: str) -> DataFrame:
+def capped_counts(spark: SparkSession, root: str, fingerprints: str | None = None) -> DataFrame:
     """Distribution of chosen PDFs' page counts in buckets 1 to 10 and '10+'."""
-    return PR.capped_counts(chosen_pdf_pages(spark, root), "page_count", 10)
+    return PR.capped_counts(chosen_pdf_pages(spark, root, fingerprints=fingerprints), "page_count", 10)
 
 
-def describe_numeric(spark: SparkSession, root: str) -> DataFrame:
+def describe_numeric(spark: SparkSession, root: str, fingerprints: str | None = None) -> DataFrame:
     """Count, mean, std, min, quartiles and max of amount, duration, file size and PDF pages."""
     rows = filtered(spark, root)
-    with_pages = materialize(rows.join(chosen_pdf_pages(spark, root, rows), "id", "left").select(
+    with_pages = materialize(rows.join(chosen_pdf_pages(spark, root, rows, fingerprints), "id", "left").select(
         "id", "sum", "duration_days", "file_size_mb", "page_count"), "described")
     return describe_columns(with_pages, ["sum", "duration_days", "file_size_mb", "page_count"])
 
@@ -316,6 +326,17 @@ SELECT * FROM (
 WHERE COLUMNS(*) IS NOT NULL
 """
 
+_FULL_COLUMNS = ", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in schemas.DATASET_COLUMNS)
+EXPLAIN_DATASET_SQL = f"""
+WITH w AS (SELECT *, CASE WHEN TRY_CAST(currency_from_value AS BIGINT) = 643 THEN 'RUB' END AS currency FROM ({DATAMART_SQL})),
+m AS (SELECT id, list_filter([{_FULL_COLUMNS}], lambda x: x IS NOT NULL) AS missing, pcpl_type IS NOT DISTINCT FROM 'Юридическое лицо РФ' AS domestic FROM w)
+SELECT g.id, CASE WHEN m.id IS NULL THEN 'no_file' WHEN g.id NOT IN (SELECT id FROM ({RANGED_SQL})) THEN 'duration_range'
+    WHEN g.id NOT IN (SELECT id FROM ({IQR_KEPT_SQL})) THEN 'duration_iqr' WHEN NOT domestic THEN 'principal_type'
+    WHEN len(missing) > 0 THEN 'missing_values' ELSE 'kept' END AS reason,
+  missing AS missing_columns, coalesce(domestic AND len(missing) = 0, false) AS in_full_dataset
+FROM (SELECT DISTINCT id FROM guarantees) g LEFT JOIN m ON m.id = g.id
+"""
+
 VALUE_COUNTS_SQL = """
 WITH k AS (SELECT id, max(run_id) AS run_id FROM guarantees GROUP BY id),
 lf AS (SELECT DISTINCT f.* FROM guarantee_files f JOIN k ON f.id = k.id AND f.run_id = k.run_id)

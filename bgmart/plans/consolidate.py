@@ -15,6 +15,7 @@ from bgmart.operators import snapshot as SN
 from bgmart.session import scratch_dir
 from bgmart.sources import sinks as SK
 from bgmart.sources import store as ST
+from bgmart.sources.packed import pack_store as pack
 from bgmart.sources.tables import read_table
 
 
@@ -76,9 +77,15 @@ def duplicate_files(spark: SparkSession, root: str) -> DataFrame:
     return SN.duplicate_files(f, g)
 
 
-def unique_content(spark: SparkSession, root: str) -> DataFrame:
-    """Existing latest files and their distinct contents."""
+def known_store(blobs: DataFrame, fingerprints: str | None) -> DataFrame:
+    """The store, or in its place the table of file hashes and page counts kept at `fingerprints`, brought up to date."""
+    return ST.refresh_fingerprints(blobs, fingerprints) if fingerprints else blobs
+
+
+def unique_content(spark: SparkSession, root: str, fingerprints: str | None = None) -> DataFrame:
+    """Existing latest files and their distinct contents; `fingerprints` as in `attachment_audit`."""
     g, f, b = _tables(spark, root, "guarantees", "guarantee_files", "attachment_blobs")
+    b = known_store(b, fingerprints)
     return SN.unique_content(f, g, ST.store_index(b), b)
 
 
@@ -94,11 +101,16 @@ def attachment_audit(spark: SparkSession, root: str, fingerprints: str | None =
     `fingerprints` names a table of file hashes kept from audit to audit, by which unchanged files are not read again.
     """
     g, f, b = _tables(spark, root, "guarantees", "guarantee_files", "attachment_blobs")
-    if fingerprints:
-        b = ST.refresh_fingerprints(b, fingerprints)
+    b = known_store(b, fingerprints)
     return SN.attachment_audit(f, g, ST.store_index(b), b)
 
 
+def pack_store(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Packs the store's distinct contents into few large files under `out` (default: a fresh folder of the shared checkpoint root)."""
+    (b,) = _tables(spark, root, "attachment_blobs")
+    return pack(b, out or scratch_dir(spark, "packed-store"))
+
+
 def attachment_census(spark: SparkSession, root: str) -> DataFrame:
     """Files and distinct contents per extension of the store alone."""
     (b,) = _tables(spark, root, "attachment_blobs")
@@ -299,6 +311,11 @@ FROM attachment_blobs WHERE length > 0 AND NOT regexp_matches(path, '/[_.]')
 
 FINGERPRINT_FILES_SQL = "SELECT path, sha256(content) AS sha256 FROM attachment_blobs WHERE length > 0"
 
+PACK_STORE_SQL = """
+SELECT sha256(content) AS content_sha256, any_value(octet_length(content)) AS size_bytes, count(*) AS files, min(path) AS first_path
+FROM attachment_blobs WHERE octet_length(content) > 0 GROUP BY 1
+"""
+
 LATEST_ATTRIBUTES_SQL = (
     f"SELECT a.* FROM attributes a JOIN ({LATEST_KEYS_SQL}) k ON a.id = k.id AND a.run_id = k.run_id"
 )
@@ -351,9 +368,14 @@ WHERE rn = 1
 """
 
 
+def _collapse_sql(x: str) -> str:
+    """SQL text of the white-space collapse of expression `x`."""
+    return f"trim(regexp_replace({x}, '[\\s\\x{{0B}}\\x{{85}}\\p{{Z}}\\x{{1C}}-\\x{{1F}}]+', ' ', 'g'))"
+
+
 def _norm_sql(x: str) -> str:
-    """SQL text of the white-space collapse with 'nan' as null, applied to expression `x`."""
-    return f"nullif(trim(regexp_replace({x}, '[\\s\\x{{0B}}\\x{{85}}\\p{{Z}}\\x{{1C}}-\\x{{1F}}]+', ' ', 'g')), 'nan')"
+    """The same with 'nan' as null."""
+    return f"nullif({_collapse_sql(x)}, 'nan')"
 
 
 def _date_sql(x: str, as_timestamp: bool = False) -> str:
@@ -416,12 +438,15 @@ chosen AS (
       stored_filename, stored_path, sha256) AS rn FROM s2)
   WHERE rn = 1)"""
 
-DATAMART_SQL = CHOSEN_WITH_META_CTES + f""",
+PICKED_CTES = CHOSEN_WITH_META_CTES + """,
 raw AS (
   SELECT c.id, c.run_id, c.stored_filename, c.stored_path, c.sha256, c.size_bytes, c.published, c.redaction,
     c.number, f.*
     EXCLUDE (id), f.lower_pick.v AS sum_lower, f.lower_pick.l AS currency_label
   FROM chosen c LEFT JOIN fields f ON f.id = c.id)
+"""
+
+DATAMART_SQL = PICKED_CTES + f"""
 SELECT id, run_id, bank_inn, {_norm_sql("bank_name")} AS bank_name, pcpl_inn, {_norm_sql("pcpl_name")} AS pcpl_name,
   nullif(regexp_replace({_norm_sql("pcpl_region")}, '\\s*\\([^)]*\\)\\s*$', ''), '') AS pcpl_region,
   nullif(regexp_replace({_norm_sql("pcpl_city")}, '\\s*\\([^)]*\\)\\s*$', ''), '') AS pcpl_city,
@@ -440,6 +465,13 @@ SELECT id, run_id, bank_inn, {_norm_sql("bank_name")} AS bank_name, pcpl_inn, {_
 FROM raw
 """
 
+SOURCE_CONFLICTS_SQL = PICKED_CTES + "UNION ALL".join(f"""
+SELECT id, '{field}' AS field, {_collapse_sql(first)} AS first_value, {_collapse_sql(second)} AS second_value FROM raw
+WHERE {_collapse_sql(first)} <> '' AND {_collapse_sql(second)} <> '' AND {read(first)} <> {read(second)}
+""" for field, first, second, read in (
+    ("guarantee_number", "guarantee_number", "number", _collapse_sql), ("sum", "sum_summary", "sum_lower", _amount_sql),
+    ("end_date", "end_date", "end_date_fallback", _date_sql)))
+
 BUILD_WIDE_TABLE_SQL = f"SELECT * EXCLUDE (_size_bytes) FROM ({DATAMART_SQL})"
 
 APPLY_FALLBACKS_SQL = f"SELECT id, guarantee_number, sum, end_date FROM ({DATAMART_SQL})"

@@ -51,6 +51,9 @@ FILES = T.StructType(
 #: Which run each landed fetch went into.
 FETCH_LOG = T.StructType([T.StructField(name, T.LongType()) for name in ("run_id", "fetch_id", "id")])
 
+FETCH_HOURS = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("hour", T.TimestampType())] + [
+    T.StructField(name, T.LongType()) for name in ("fetches", "timeouts", "errors", "empty", "missing", "usable")])
+
 BLOBS = T.StructType(
     [
         T.StructField("path", T.StringType()),

@@ -24,7 +24,8 @@ from bgmart.sources.tables import hadoop_path, path_exists
 
 RUN_TABLES = ("attributes", "guarantee_files", "guarantees")
 TABLE_SCHEMAS = {"guarantees": schemas.GUARANTEES, "attributes": schemas.ATTRIBUTES, "guarantee_files": schemas.FILES,
-                 "fetch_log": schemas.FETCH_LOG, "datamart": schemas.KEPT_DATAMART, "datamart_ids": schemas.KEPT_IDS}
+                 "fetch_log": schemas.FETCH_LOG, "fetch_hours": schemas.FETCH_HOURS,
+                 "datamart": schemas.KEPT_DATAMART, "datamart_ids": schemas.KEPT_IDS}
 COMMITS = "_commits"
 
 

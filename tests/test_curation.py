@@ -68,3 +68,17 @@ def test_approximate_quartiles_stay_within_their_rank_error(spark):
         assert xs[max(target - slack, 0)] <= row[name] <= xs[min(target + slack, n - 1)]
     iqr = row["q3"] - row["q1"]
     assert row["lower"] == row["q1"] - 1.5 * iqr and row["upper"] == row["q3"] + 1.5 * iqr
+
+
+def test_filters_count_what_they_remove_in_one_pass(spark):
+    from bgmart.session import materialize
+
+    rows = [(k, k % 50) for k in range(500)] + [(1000, 9000), (1001, -1), (1002, 20_000), (1003, None)]
+    df = spark.createDataFrame(rows, "id long, duration_days int").repartition(3)
+    kept, range_report, iqr_report = CU.outlier_filtered(df)
+    found, filters = CU.counted_filters(df)
+    assert sorted(materialize(found, "test-filters").collect()) == sorted(kept.collect())
+    expected = [(name, *map(float, report.first()[:2]), report.first()[2]) for name, report in (("range", range_report), ("iqr", iqr_report))]
+    assert [each.report() for each in filters] == expected and [x[3] for x in expected] == [2, 1]
+    empty, filters = CU.counted_filters(df.where("duration_days is null"))
+    assert materialize(empty, "test-filters").count() == 1 and filters[1].report() == ("iqr", None, None, 0)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import os
 
 from bgmart import schemas
+from bgmart.plans import analysis, consolidate
 from bgmart.sources.store import hashes_of, refresh_fingerprints
 
 
@@ -28,3 +30,14 @@ def test_only_new_and_changed_files_are_read(spark, tmp_path):
             "new.pdf": hashlib.sha256(b"/Type /Page %%EOF").hexdigest()}
         assert found["new.pdf"]["pdf_pages"] == 1 and found["a"]["pdf_pages"] is None
     assert spark.read.parquet(location).count() == 5
+
+
+def test_audits_with_kept_fingerprints_read_no_content(spark, data_dir, tmp_path):
+    """A second run over an unchanged store gives the same results from the kept table."""
+    root = os.path.join(data_dir, "sf0.001")
+    for job in (consolidate.unique_content, analysis.capped_counts):
+        location = str(tmp_path / job.__name__)
+        plain, _, again = (sorted(map(tuple, found.collect())) for found in (job(spark, root), job(spark, root, location), job(spark, root, location)))
+        assert plain == again
+        plan = job(spark, root, location)._jdf.queryExecution().executedPlan().toString()
+        assert "content:binary" not in plan

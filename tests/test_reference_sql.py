@@ -9,6 +9,7 @@ import pytest
 from bgmart.plans import analysis as AN
 from bgmart.plans import collection as CL
 from bgmart.plans import consolidate as CO
+from bgmart.plans import monitoring as MO
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -68,6 +69,10 @@ CASES = {
     "warnings_json": (CL.warnings_json, CL.WARNINGS_JSON_SQL),
     "selected_document_meta": (CO.selected_document_meta, CO.SELECTED_DOCUMENT_META_SQL),
     "parse_local_timestamp": (CL.parse_local_timestamp, CL.PARSE_LOCAL_TIMESTAMP_SQL),
+    "pack_store": (CO.pack_store, CO.PACK_STORE_SQL),
+    "party_register": (MO.party_register, MO.PARTY_REGISTER_SQL),
+    "source_conflicts": (MO.source_conflicts, CO.SOURCE_CONFLICTS_SQL),
+    "explain_dataset": (AN.explain_dataset, AN.EXPLAIN_DATASET_SQL),
     "normalize_legal_form": (CL.normalize_legal_form, CL.NORMALIZE_LEGAL_FORM_SQL),
 }
 
