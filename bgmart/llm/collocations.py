@@ -36,6 +36,8 @@ BREAK = np.zeros(256, dtype=bool)
 BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 IN_WORD = ~BREAK
 IN_WORD[[0x20, 0x09]] = False
+#: Set in every key, so that no key is also a rank.
+KEY = np.uint64(1 << 63)
 
 
 class Texts(NamedTuple):
@@ -57,32 +59,39 @@ def read_words(texts: pa.Array, langs: pa.Array) -> Texts:
     codes = langs.dictionary_encode()
     salts = np.array([int.from_bytes(blake2b(x.encode(), digest_size=8).digest(), "little")
                       for x in codes.dictionary.to_pylist()], dtype=np.uint64)
-    return Texts(data, starts, ends, piece, row, mix(hash_spans(data, starts, ends) ^ salts[np.asarray(codes.indices)][row]))
+    return Texts(data, starts, ends, piece, row, mix(hash_spans(data, starts, ends) ^ salts[np.asarray(codes.indices)][row]) | KEY)
 
 
 def join_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The keys of pairs of symbols."""
-    return mix(left * np.uint64(BASE) + right)
+    return mix(left * np.uint64(BASE) + right) | KEY
 
 
 def word_counts(documents: DataFrame) -> DataFrame:
-    """How often each word occurs in each language: lang, word, key, n."""
+    """How often each word occurs in each language: lang, word, n."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             text = read_words(batch["text"], batch["lang"])
-            keys, example, n = np.unique(text.keys, return_index=True, return_counts=True)
+            _, example, n = np.unique(text.keys, return_index=True, return_counts=True)
             size = (text.ends - text.starts)[example]
             ends = np.cumsum(size)
             letters = text.data[np.repeat(text.starts[example] - (ends - size), size) + np.arange(size.sum())]
             letters = np.where((letters >= 0x41) & (letters <= 0x5A), letters + 0x20, letters).astype(np.uint8)
             words = pa.LargeStringArray.from_buffers(
-                len(keys), pa.py_buffer(np.append(0, ends).astype(np.int64)), pa.py_buffer(letters))
+                len(n), pa.py_buffer(np.append(0, ends).astype(np.int64)), pa.py_buffer(letters))
             yield pa.RecordBatch.from_arrays(
-                [batch["lang"].take(pa.array(text.row[example])), words.cast(pa.string()), pa.array(keys.view(np.int64)), pa.array(n)],
-                ["lang", "word", "key", "n"])
+                [batch["lang"].take(pa.array(text.row[example])), words.cast(pa.string()), pa.array(n)], ["lang", "word", "n"])
 
-    return documents.mapInArrow(counted, "lang string, word string, key long, n long").groupBy("lang", "word", "key").agg(
-        F.sum("n").alias("n"))
+    return documents.mapInArrow(counted, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+
+
+def with_keys(words: DataFrame) -> DataFrame:
+    """The rows of `words` (lang, word, n) with the key of each word."""
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("key", pa.array(read_words(batch["word"], batch["lang"]).keys.view(np.int64)))
+
+    return words.select("lang", "word", "n").mapInArrow(keyed, "lang string, word string, n long, key long")
 
 
 class Symbols(NamedTuple):
@@ -156,22 +165,24 @@ def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def pair_counts(documents: DataFrame, found: DataFrame, size: int) -> DataFrame:
-    """How often each phrase of `size` words occurs if both phrases of one word less in it are in `found`: key, left, right, n."""
+def frequent_pairs(documents: DataFrame, found: DataFrame, size: int, least: int) -> DataFrame:
+    """Phrases of `size` words that occur `least` times: key, left, right (the phrases of one word less in them, in `found`), n.
+
+    Until they are summed up, pairs are of ranks where there are any, which take less room than keys.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(frequent_symbols(found))
 
     def rows(left: np.ndarray, right: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        columns = [join_keys(left, right).view(np.int64), left.view(np.int64), right.view(np.int64), n.astype(np.int64)]
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["key", "left", "right", "n"])
+        return pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in (left, right, n)], ["left", "right", "n"])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = held(shared.value, Ranks)
         gathered: list = []
 
         def tally() -> pa.RecordBatch:
-            left, right, n = count_pairs(*map(np.concatenate, zip(*gathered)))
+            found = rows(*count_pairs(*map(np.concatenate, zip(*gathered))))
             gathered.clear()
-            return rows(ranks.ranked[left], ranks.ranked[right], n)
+            return found
 
         for batch in slices(batches, "text"):
             text = read_words(batch["text"], batch["lang"])
@@ -186,14 +197,23 @@ def pair_counts(documents: DataFrame, found: DataFrame, size: int) -> DataFrame:
             others = both[~ranked]
             if len(others):
                 _, example, n = np.unique(join_keys(keys[others], keys[others + 1]), return_index=True, return_counts=True)
-                yield rows(keys[others[example]], keys[others[example] + 1], n)
+                code = np.where(rank >= 0, rank, keys.view(np.int64))
+                yield rows(code[others[example]], code[others[example] + 1], n)
             if sum(len(x) for x, _ in gathered) >= GATHERED:
                 yield tally()
         if gathered:
             yield tally()
 
-    return documents.mapInArrow(counted, "key long, left long, right long, n long").groupBy("key", "left", "right").agg(
-        F.sum("n").alias("n"))
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranked = shared.value.ranked.view(np.int64)
+        for batch in batches:
+            codes = [np.asarray(batch[side]) for side in ("left", "right")]
+            left, right = (np.where(x < 0, x, ranked[np.maximum(x, 0)]) for x in codes)
+            key = join_keys(left.view(np.uint64), right.view(np.uint64)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (key, left, right)), batch["n"]], ["key", "left", "right", "n"])
+
+    pairs = documents.mapInArrow(counted, "left long, right long, n long").groupBy("left", "right").agg(F.sum("n").alias("n"))
+    return pairs.where(F.col("n") >= least).mapInArrow(keyed, "key long, left long, right long, n long")
 
 
 def _extend(pairs: DataFrame, found: DataFrame) -> DataFrame:
@@ -230,12 +250,12 @@ def collocations(documents: DataFrame, least: int = LEAST_COUNT, longest: int =
     documents = documents.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
     words = materialize(word_counts(documents), "words")
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
-    found = materialize(words.where(F.col("n") >= least).select(
+    found = materialize(with_keys(words.where(F.col("n") >= least)).select(
         "key", "lang", F.col("word").alias("phrase"), "n", F.array("n").alias("firsts"), F.array("n").alias("lasts")), "phrases")
     levels = []
     for size in range(2, longest + 1):
-        pairs = pair_counts(documents, found, size).where(F.col("n") >= least)
-        found = materialize(_extend(materialize(pairs, "pairs"), found), "phrases")
+        pairs = materialize(frequent_pairs(documents, found, size, least), "pairs")
+        found = materialize(_extend(pairs, found), "phrases")
         levels.append(found)
 
     scored = []

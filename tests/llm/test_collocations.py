@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from bgmart.llm.collocations import DENSE, TILE, TILES, Ranks, Symbols, collocations, count_pairs
+from bgmart.llm.collocations import DENSE, KEY, TILE, TILES, Ranks, Symbols, collocations, count_pairs
 
 
 def brute_force(rows, least, reported):
@@ -73,7 +73,7 @@ def test_tiles_and_sorted_pairs_agree():
 
 def test_ranks_of_keys():
     draw = np.random.default_rng(4)
-    keys = draw.integers(0, 2**64, 5000, dtype=np.uint64, endpoint=False)
+    keys = draw.integers(0, 2**64, 5000, dtype=np.uint64, endpoint=False) | KEY
     rank, known = Ranks(Symbols(keys[:3000], None)).find(keys)
     assert rank.tolist() == [*range(3000), *[-1] * 2000] and known.tolist() == [True] * 3000 + [False] * 2000
     assert not Ranks(Symbols(keys[:0], None)).find(keys)[1].any()
