@@ -17,8 +17,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bgmart.llm.tables import materialize
 from bgmart.llm.tokens import encoder
-from bgmart.llm.words import slices
+from bgmart.llm.words import slices, utf8_bytes
 
 LONGEST = 16
 STRIDE = 512
@@ -96,21 +97,42 @@ def _with_ends(ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.insert(ids, np.cumsum(sizes), END)
 
 
+def _encoded(documents: DataFrame, tokenizer: str) -> DataFrame:
+    """Each document's ids, with END: doc_id, low and high, the halves of 16 bits of all ids on end.
+
+    Few vocabularies use the high halves, which are then zeros that take hardly any room.
+    """
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            ids, sizes = encoder(tokenizer).encode(batch["text"])
+            ids, offsets = _with_ends(ids, sizes), pa.py_buffer(np.concatenate([[0], np.cumsum(sizes + 1)]) * 2)
+            low, high = (pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, offsets, pa.py_buffer(half.astype("<u2"))]).cast(pa.binary())
+                         for half in (ids & 0xFFFF, ids >> 16))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], low, high], ["doc_id", "low", "high"])
+
+    return documents.select("doc_id", "text").mapInArrow(encoded, "doc_id long, low binary, high binary")
+
+
+def _ids(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all documents on end, and how many each has."""
+    (low, offsets), (high, _) = utf8_bytes(batch["low"]), utf8_bytes(batch["high"])
+    return low.view("<u2") | high.view("<u2").astype(np.uint32) << 16, np.diff(offsets) // 2
+
+
 def write_token_files(documents: DataFrame, path: str, tokenizer: str) -> None:
     """Encodes every row of `documents` (doc_id, text) and writes token files to the new folder `path`.
 
     Each document ends with the id END; null texts have that alone. Repeated rows are all written.
     """
     spark = documents.sparkSession
-    documents = documents.select("doc_id", "text")
+    documents = materialize(_encoded(documents, tokenizer), "ids")  # encoding costs most, so it is done once
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(END + 1, np.int64)
-        for batch in slices(batches, "text"):
-            found = np.bincount(encoder(tokenizer).encode(batch["text"])[0], minlength=len(total))
+        for batch in slices(batches, "low"):
+            found = np.bincount(_ids(batch)[0], minlength=len(total))
             found[:len(total)] += total
             total = found
-            total[END] += len(batch)
         ids = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], ["id", "count"])
 
@@ -124,12 +146,11 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str) -> None:
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = 0
-        for number, batch in enumerate(slices(batches, "text")):
-            found, sizes = encoder(tokenizer).encode(batch["text"])
-            found = _with_ends(found, sizes)
+        for number, batch in enumerate(slices(batches, "low")):
+            found, sizes = _ids(batch)
             payload, offsets = pack_bits(code.value[0][found], code.value[1][found])
             row = {"part": TaskContext.get().partitionId(), "block": number, "start": start, "payload": payload,
-                   "offsets": offsets, "doc_ids": batch["doc_id"].to_pylist(), "sizes": sizes + 1}
+                   "offsets": offsets, "doc_ids": batch["doc_id"].to_pylist(), "sizes": sizes}
             start += len(found)
             yield pa.RecordBatch.from_pylist([row], schema=blocks)
 

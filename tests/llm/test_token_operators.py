@@ -7,6 +7,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -24,6 +25,13 @@ def tokenizer():
     return Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
 
 
+def test_ids_beyond_16_bits_survive_in_halves():
+    ids = np.array([70_000, 2, 5, 2, 2], dtype=np.uint32)
+    halves = [pa.array([x[:2].tobytes(), x[2:4].tobytes(), x[4:].tobytes()]) for x in ((ids & 0xFFFF).astype("<u2"), (ids >> 16).astype("<u2"))]
+    found, sizes = token_files._ids(pa.RecordBatch.from_arrays(halves, ["low", "high"]))
+    assert found.tolist() == ids.tolist() and sizes.tolist() == [2, 2, 1]
+
+
 def test_token_files_round_trip(spark, tokenizer, odd_documents):
     path = scratch_dir(spark, "round-trip")
     documents = spark.createDataFrame([(9 - k, t) for k, t in enumerate(TEXTS)], "doc_id long, text string")
