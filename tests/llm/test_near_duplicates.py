@@ -66,3 +66,20 @@ def test_odd_rows(spark, odd_documents):
     assert all(r["kept"] == (r["doc_id"] is not None) for r in found)
     assert keep_one_of_each(odd_documents).columns == odd_documents.columns
     assert near_duplicates(odd_documents.limit(0)).count() == 0
+
+
+def test_links_that_pass_every_centre_by(spark, monkeypatch):
+    """Texts that change step by step link with their neighbours only, so most links lie outside any centre's reach."""
+    monkeypatch.setattr("bgmart.llm.near_duplicates.PART_SHINGLES", 400)
+    words = [f"w{k}" for k in range(700)]
+    texts = {k * 7 % 101: " ".join(words[k * 6:k * 6 + 60]) for k in range(100)}  # overlaps of 54 words: 50 of 62 shingles
+    texts |= {200 + k: " ".join([*words[:60], f"end{k}"]) for k in range(30)}
+    found = near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: tuple(r)[1:] for r in found} == brute_force(texts)
+
+
+def test_rows_that_repeat_an_id_are_one_document(spark):
+    one, two = (" ".join(f"{x}{k}" for k in range(20)) for x in "vw")
+    rows = [(3, one), (5, one), (5, two), (5, two), (8, two), (9, None), (9, one + " " + two)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in found) == [(3, 3), (5, 3), (5, 3), (5, 3), (8, 3), (9, 9), (9, 9)]
