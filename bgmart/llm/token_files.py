@@ -1,7 +1,7 @@
 """Token files: ids of a corpus under one canonical Huffman code.
 
 The files are a folder with two Parquet tables. `codebook` has the code length of each id, at most
-LONGEST bits, computed from the counts of the whole corpus; the codes follow from the lengths. `blocks` has the documents in
+LONGEST bits or what the number of distinct ids needs, computed from the counts of the whole corpus; the codes follow from the lengths. `blocks` has the documents in
 ascending order of doc_id. Each block can be read alone, and holds the bit offset of every STRIDE-th id, so that
 many places of it are decoded in step.
 """
@@ -51,9 +51,10 @@ def code_lengths(counts: np.ndarray, longest: int = LONGEST) -> np.ndarray:
 def canonical_codes(lengths: np.ndarray) -> np.ndarray:
     """Codes in ascending order of length, then of position."""
     order = np.argsort(lengths, kind="stable")
-    steps = np.int64(1) << (LONGEST - lengths[order])
+    unused = lengths.max(initial=1) - lengths[order]
+    steps = np.int64(1) << unused
     codes = np.zeros(len(lengths), np.int64)
-    codes[order] = (np.cumsum(steps) - steps) >> (LONGEST - lengths[order])
+    codes[order] = (np.cumsum(steps) - steps) >> unused
     return codes
 
 
@@ -73,21 +74,22 @@ def pack_bits(codes: np.ndarray, lengths: np.ndarray) -> tuple[bytes, np.ndarray
 
 
 def decoding_table(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """For any LONGEST bits: the id whose code they begin with, times 32, plus its length."""
-    order = np.argsort(lengths, kind="stable")
-    entries = np.repeat(ids[order].astype(np.int64) * 32 + lengths[order], 1 << (LONGEST - lengths[order]))
-    return np.concatenate([entries, np.zeros((1 << LONGEST) - len(entries), np.int64)])
+    """For any bits as long as the longest code: the id whose code they begin with, times 32, plus its length."""
+    order, width = np.argsort(lengths, kind="stable"), int(lengths.max(initial=1))
+    entries = np.repeat(ids[order].astype(np.int64) * 32 + lengths[order], 1 << (width - lengths[order]))
+    return np.concatenate([entries, np.zeros((1 << width) - len(entries), np.int64)])
 
 
 def unpack_bits(payload: bytes, offsets: np.ndarray, n: int, table: np.ndarray) -> np.ndarray:
-    """The n ids of a payload, decoded from all its checkpoints in step."""
-    data = np.frombuffer(payload + b"\0\0\0", np.uint8).astype(np.int64)
-    windows = (data[:-2] << 16) | (data[1:-1] << 8) | data[2:]
+    """The n ids of a payload, decoded from all its checkpoints in step. Codes have at most 25 bits."""
+    data = np.frombuffer(payload + b"\0\0\0\0", np.uint8).astype(np.int64)
+    windows = (data[:-3] << 24) | (data[1:-2] << 16) | (data[2:-1] << 8) | data[3:]
+    unread = 32 - (len(table).bit_length() - 1)
     out, at = np.empty((STRIDE, len(offsets)), np.uint32), offsets.astype(np.int64)
     for step in range(min(STRIDE, n)):
         if step == n - (len(offsets) - 1) * STRIDE:
             at = at[:-1]  # the last checkpoint has fewer ids
-        entry = table[(windows[at >> 3] >> (8 - (at & 7))) & 0xFFFF]
+        entry = table[(windows[at >> 3] >> (unread - (at & 7))) & (len(table) - 1)]
         out[step, :len(at)] = entry >> 5
         at = at + (entry & 31)
     return out.T.ravel()[:n]
@@ -138,7 +140,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str) -> None:
 
     counts = documents.mapInArrow(counted, "id long, count long").groupBy("id").agg(
         F.sum("count").alias("count")).toArrow().sort_by("id")  # a row for each id of the vocabulary
-    ids, lengths = counts["id"].to_numpy(), code_lengths(counts["count"].to_numpy())
+    ids = counts["id"].to_numpy()
+    lengths = code_lengths(counts["count"].to_numpy(), max(LONGEST, (len(ids) - 1).bit_length()))
     spark.createDataFrame(pa.table({"id": ids, "bits": lengths})).coalesce(1).write.parquet(f"{path}/codebook")
     by_id = np.zeros((2, int(ids.max(initial=0)) + 1), np.int64)
     by_id[:, ids] = canonical_codes(lengths), lengths

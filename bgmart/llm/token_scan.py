@@ -2,8 +2,8 @@
 
 The files hold ids of a fixed width and nothing else; an id ends each document, and documents may run across files.
 Files are read in blocks of a fixed size, each by itself, so a file may be of any size. One pass sums up each block: its ids, its document ends and the ids after the last
-end. A prefix scan over these few numbers gives what each block continues, and a second
-pass returns the documents.
+end. A prefix scan over these few numbers, first within each file and then over the files, gives what each block continues,
+and a second pass returns the documents.
 """
 
 from __future__ import annotations
@@ -14,9 +14,11 @@ from urllib.parse import quote
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bgmart.llm.tables import materialize
+
 #: Ids that a task reads at once.
 BLOCK = 1 << 19
 
@@ -38,6 +40,20 @@ def _read(path: str, offset: int, size: int) -> bytes:
         return file.read_at(size, offset)
 
 
+def _placed(files: pa.Table) -> pa.Table:
+    """What comes before each file, given the files' sums in order: documents, ids, and where the document that it continues began.
+
+    `final` is the offset of the last block of all, and null for the other files.
+    """
+    ids, ends = files["ids"].to_numpy(), files["ends"].to_numpy()
+    starts = np.cumsum(ids) - ids
+    after = np.where(ends > 0, starts + files["after"].fill_null(0).to_numpy(), 0)
+    opened = np.maximum.accumulate(np.concatenate([[0], after]))[:-1]
+    final = [None] * (len(files) - 1) + files["last"].to_pylist()[-1:]
+    return pa.table({"path": files["path"], "file_document": np.cumsum(ends) - ends, "file_start": starts, "file_open": opened,
+                     "final": pa.array(final, pa.int64())})
+
+
 def count_tokens(spark: SparkSession, path: str, separator: int, kind: str = "<u2", block: int = BLOCK) -> DataFrame:
     """The documents in the token files of the folder `path`, in the order of the files' names.
 
@@ -49,7 +65,8 @@ def count_tokens(spark: SparkSession, path: str, separator: int, kind: str = "<u
     size = block * np.dtype(kind).itemsize
     blocks = spark.read.format("binaryFile").load(path).where("length > 0").select(
         "path", F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(size).cast("long"))).alias("offset"))
-    blocks = blocks.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "path", "offset")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = blocks.repartition(partitions, "path", "offset")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], int, np.ndarray]]:
         for key in (key for b in batches for key in zip(b["path"].to_pylist(), b["offset"].to_pylist())):
@@ -57,27 +74,30 @@ def count_tokens(spark: SparkSession, path: str, separator: int, kind: str = "<u
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (name, offset), n, ends in read(batches):
-            yield pa.RecordBatch.from_pydict({"path": [name], "offset": [offset], "ids": [n], "ends": [len(ends)],
-                                              "tail": [n - 1 - int(ends[-1]) if len(ends) else n]})
-
-    sums = blocks.mapInArrow(summed, "path string, offset long, ids long, ends long, tail long").toArrow()
-    before, document, start, carried = {}, 0, 0, 0
-    for row in sums.sort_by([("path", "ascending"), ("offset", "ascending")]).to_pylist():  # three numbers for each block
-        before[row["path"], row["offset"]] = (document, start, carried)
-        document, start = document + row["ends"], start + row["ids"]
-        carried = row["tail"] + (0 if row["ends"] else carried)
-    last = max(before, default=None)
-    shared = spark.sparkContext.broadcast(before)
+            yield pa.RecordBatch.from_pydict(
+                {"path": [name], "offset": [offset], "ids": [n], "ends": [len(ends)], "after": [int(ends[-1]) + 1 if len(ends) else None]},
+                schema=pa.schema([("path", pa.string()), *((k, pa.int64()) for k in ("offset", "ids", "ends", "after"))]))
+
+    sums = materialize(blocks.mapInArrow(summed, "path string, offset long, ids long, ends long, after long"), "block-sums")
+    earlier = Window.partitionBy("path").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    within = sums.withColumn("start", F.coalesce(F.sum("ids").over(earlier), F.lit(0))).withColumn(
+        "document", F.coalesce(F.sum("ends").over(earlier), F.lit(0))).withColumn("after", F.col("start") + F.col("after"))
+    within = materialize(within.withColumn("open", F.max("after").over(earlier)), "block-places")
+    files = _placed(within.groupBy("path").agg(F.sum("ids").alias("ids"), F.sum("ends").alias("ends"), F.max("after").alias("after"),
+                                               F.max("offset").alias("last")).toArrow().sort_by("path"))  # a row for each file
+    placed = within.join(spark.createDataFrame(files), "path").select(
+        "path", "offset", (F.col("document") + F.col("file_document")).alias("document"), (F.col("start") + F.col("file_start")).alias("start"),
+        F.coalesce(F.col("open") + F.col("file_start"), "file_open").alias("open"), (F.col("offset") == F.col("final")).alias("final"))
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, n, ends in read(batches):
-            first, base, carry = shared.value[key]
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            n, ends = _ends(_read(row["path"], row["offset"], size), separator, kind)
             stops = ends + 1
-            if key == last and (stops[-1] < n if len(stops) else n + carry):
+            if row["final"] and (not len(stops) or stops[-1] < n):
                 stops = np.append(stops, n)
-            starts = np.concatenate([[-carry], stops[:-1]]) if len(stops) else stops
+            starts = np.concatenate([[row["open"] - row["start"]], stops[:-1]]) if len(stops) else stops
             yield pa.RecordBatch.from_arrays(
-                [pa.array(first + np.arange(len(stops))), pa.array(base + starts, pa.int64()), pa.array(stops - starts, pa.int64())],
-                ["document", "start", "n_tokens"])
+                [pa.array(row["document"] + np.arange(len(stops))), pa.array(row["start"] + starts, pa.int64()),
+                 pa.array(stops - starts, pa.int64())], ["document", "start", "n_tokens"])
 
-    return blocks.mapInArrow(found, "document long, start long, n_tokens long")
+    return placed.repartition(partitions, "path", "offset").mapInArrow(found, "document long, start long, n_tokens long")

@@ -76,6 +76,33 @@ def test_scan_stitches_documents_across_files(spark, tmp_path):
         assert token_scan.count_tokens(spark, str(tmp_path), 2, block=block).orderBy("document").collect() == found
 
 
+def test_scan_equals_a_plain_count(spark, tmp_path):
+    draw, documents, at = np.random.default_rng(8), [], 0
+    files = [draw.choice([2, 5, 6, 7], size, p=[p, 1 - p - 0.02, 0.01, 0.01]) for size, p in zip([40, 0, 9, 25, 1, 60, 12], [.1, .1, 0, 0, 0, .3, 0])]
+    for k, ids in enumerate(files):
+        (tmp_path / f"part-{k}.bin").write_bytes(ids.astype("<u4").tobytes())
+    whole = np.concatenate(files)
+    for end in [*(np.flatnonzero(whole == 2) + 1), len(whole)]:
+        if end > at:
+            documents.append((len(documents), at, end - at))
+        at = end
+    for block in (4, 11):
+        found = token_scan.count_tokens(spark, str(tmp_path), 2, "<u4", block).collect()
+        assert sorted(map(tuple, found)) == documents
+    (tmp_path / "none").mkdir()
+    (tmp_path / "none" / "part-0.bin").write_bytes(b"")
+    assert token_scan.count_tokens(spark, str(tmp_path / "none"), 2).count() == 0
+
+
+def test_vocabularies_beyond_16_bits_get_longer_codes():
+    counts = np.random.default_rng(2).zipf(1.3, 70_000).clip(1, 10**9)
+    lengths = token_files.code_lengths(counts, 17)
+    ids = np.random.default_rng(3).permutation(np.arange(70_000))
+    payload, offsets = token_files.pack_bits(token_files.canonical_codes(lengths)[ids], lengths[ids])
+    table = token_files.decoding_table(np.arange(70_000), lengths)
+    assert lengths.max() == 17 and token_files.unpack_bits(payload, offsets, len(ids), table).tolist() == ids.tolist()
+
+
 def test_best_fit_keeps_every_token_in_one_place(spark):
     sizes = np.random.default_rng(1).integers(1, 65, 500)
     bins, starts, capacities = packing.best_fit(sizes, (16, 32, 64))
