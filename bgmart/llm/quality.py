@@ -1,7 +1,7 @@
 """Quality filter: perplexity under an interpolated modified Kneser-Ney model of trusted text.
 
 The model predicts each character's symbol from the three before it. Its n-grams are counted
-over a bounded sample of trusted documents; discounted probabilities and back-off weights come from joins
+over all trusted documents; discounted probabilities and back-off weights come from joins
 of the count tables with their contexts' totals. There are 64**4 n-grams at most,
 so the finished tables have a fixed bound and travel to every task. A document is rejected if its
 perplexity, its worst stretch or its longest run of one word lies above its language's limit: a quantile of what
@@ -25,8 +25,6 @@ from bgmart.llm.words import hash_words, slices
 from bgmart.session import materialize
 
 ORDER = 4
-#: Trusted documents that the model is fitted on, chosen by a hash of their ids. Thresholds come from all of them.
-FITTED_DOCUMENTS = 20_000
 QUANTILE = 0.99
 #: Characters of a stretch. Every stretch of a text is looked at.
 STRETCH = 16
@@ -168,8 +166,8 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
 def _fit(documents: DataFrame, labels: DataFrame) -> tuple[Model, DataFrame, dict[str, dict]]:
     """The model, every document's measures under it, and for each measure the limit of each language code."""
     trusted = materialize(trusted_ids(labels).join(documents.select("doc_id"), "doc_id", "left_semi"), "trusted")
-    fitted = trusted.orderBy(F.xxhash64("doc_id")).limit(FITTED_DOCUMENTS)  # few enough to go to every task
-    model = train(documents.select("doc_id", "text").join(F.broadcast(fitted), "doc_id", "left_semi"))
+    # Ids are hashed within each task, so that texts need no sorting.
+    model = train(documents.select("doc_id", "text").join(trusted.hint("shuffle_hash"), "doc_id", "left_semi"))
     scores = materialize(score(documents, model), "perplexities")
     rows = thresholds(scores, trusted).collect()
     return model, scores, {x: {r["lang"]: r[x] for r in rows} for x in TOLERANCES}

@@ -100,6 +100,15 @@ def test_insults_and_repeated_words_are_rejected_in_normal_prose(spark, document
     assert [r["doc_id"] for r in kept] == [2002]
 
 
+def test_the_model_learns_from_every_trusted_document(spark):
+    # Made-up texts of letters that differ from document to document.
+    many = spark.range(25_000).selectExpr("id as doc_id", "translate(sha1(string(id)), '0123456789', 'ghijklmnop') as text", "'en' as lang")
+    labels = many.selectExpr("doc_id", "1 as quality", "0 as toxic")
+    expected = {r["doc_id"]: r["perplexity"] for r in quality.score(many, quality.train(many)).collect()}
+    found = {r["doc_id"]: r["perplexity"] for r in quality.classify_quality(many, labels).collect()}
+    assert found == pytest.approx(expected, rel=1e-6)
+
+
 def test_model_is_a_distribution(documents):
     table = np.exp(quality.train(documents).log_probabilities().astype(np.float64))
     assert np.allclose(table.reshape(-1, 64).sum(axis=1), 1, atol=1e-3)
