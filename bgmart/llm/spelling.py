@@ -50,7 +50,8 @@ def _blocks(words: DataFrame) -> DataFrame:
     rows = materialize(rows, "blocks")
     block = ["side", "m", "half"]
     most = F.greatest(F.lit(64), F.floor(F.lit(PART_LETTERS) / F.col("m")))
-    large = rows.groupBy(*block).count().withColumn("parts", F.ceil(F.col("count") / most).cast("int")).where("parts > 1").drop("count")
+    # Few blocks are large. Written out, their size is known, so that they are sent to the rows while they are small enough for it.
+    large = materialize(rows.groupBy(*block).count().withColumn("parts", F.ceil(F.col("count") / most).cast("int")).where("parts > 1").drop("count"), "large-blocks")
     buckets = rows.count() // (4 * PART) + 1  # each holds one group for each m
     rows = rows.join(large, block, "left")
     own = F.pmod(F.xxhash64("word"), F.coalesce("parts", F.lit(1))).cast("int")

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from bgmart.llm.spelling import spelling_variants
+from bgmart.llm.spelling import _blocks, spelling_variants
 
 LETTERS = "abcßÉ"
 
@@ -44,6 +44,21 @@ def test_variants_match_brute_force(spark, monkeypatch, part_letters):
     assert {tuple(r) for r in found} == brute_force(texts) and len(found) == len(set(found))
 
 
+def test_blocks_are_not_shuffled_to_find_the_large_ones(spark, monkeypatch):
+    monkeypatch.setattr("bgmart.llm.spelling.PART_LETTERS", 100)
+    same_half = spark.range(200).selectExpr("concat('aaaaa', lpad(conv(id, 10, 2), 8, '0')) as word", "id + 3 as n")
+    words = same_half.union(spark.range(20_000).selectExpr("translate(sha2(string(id), 256), '0123456789', 'ghijklmnop')", "id + 3"))
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")  # less than the blocks take, as in a large vocabulary
+    try:
+        blocks = _blocks(words)
+        plan = blocks._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+        assert blocks.where("i != j").count() > 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
 def test_odd_rows(spark, odd_documents):
     long = spark.createDataFrame([("x" * 49_999,)] * 3 + [("x" * 50_000,)] * 5, "text string")
     rows = spelling_variants(odd_documents.select("text").unionByName(long)).collect()
